@@ -7,7 +7,7 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import facts, marts
+from supplyscope.plans import facts, kpi, marts
 
 QUERIES = {
     "shipment_scores": facts.shipment_scores,
@@ -20,4 +20,31 @@ QUERIES = {
     "mart_lead_time": marts.mart_lead_time,
     "mart_fill_rate": marts.mart_fill_rate,
     "mart_revenue_at_risk": marts.mart_revenue_at_risk,
+    "kpi_otif_by_definition": kpi.kpi_otif_by_definition,
+    "kpi_headline": kpi.kpi_headline,
+    "kpi_sliced": kpi.kpi_sliced,
+    "kpi_long": kpi.kpi_long,
+    "top_suppliers_risk": kpi.top_suppliers_risk,
+    "risk_by_type": kpi.risk_by_type,
+    "trend_lead_time": kpi.trend_lead_time,
+    "trend_conflict": kpi.trend_conflict,
+    "worst_region": kpi.worst_region,
+    "risk_concentration": kpi.risk_concentration,
+    "conflict_headline": kpi.conflict_headline,
+    "definition_trend_long": kpi.definition_trend_long,
+    "conflict_by_supplier": kpi.conflict_by_supplier,
+    "conflict_by_region": kpi.conflict_by_region,
+    "reliability_vs_spread": kpi.reliability_vs_spread,
+    "spread_quartiles": kpi.spread_quartiles,
+    "supplier_risk_profile": kpi.supplier_risk_profile,
+    "risk_trend_long": kpi.risk_trend_long,
+    "region_risk_profile": kpi.region_risk_profile,
+    "risk_heatmap": kpi.risk_heatmap,
+    "value_vs_risk": kpi.value_vs_risk,
+    "lead_time_by_region": kpi.lead_time_by_region,
+    "supplier_otif_league": kpi.supplier_otif_league,
+    "otif_detail": kpi.otif_detail,
+    "fill_detail": kpi.fill_detail,
+    "lead_time_range": kpi.lead_time_range,
+    "portfolio_totals": kpi.portfolio_totals,
 }
