@@ -7,7 +7,7 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import facts, kpi, marts
+from supplyscope.plans import facts, governance, kpi, lineage, marts, rules
 
 QUERIES = {
     "shipment_scores": facts.shipment_scores,
@@ -47,4 +47,34 @@ QUERIES = {
     "fill_detail": kpi.fill_detail,
     "lead_time_range": kpi.lead_time_range,
     "portfolio_totals": kpi.portfolio_totals,
+    "filter_options": governance.filter_options,
+    "table_counts": governance.table_counts,
+    "column_profile": governance.column_profile,
+    "approx_column_profile": governance.approx_column_profile,
+    "glossary": governance.glossary,
+    "canonical_metric": governance.canonical_metric,
+    "metric_eval": governance.metric_eval,
+    "definition_drift": governance.definition_drift,
+    "key_checks": governance.key_checks,
+    "ref_checks": governance.ref_checks,
+    "cardinality_checks": governance.cardinality_checks,
+    "ontology_search": governance.ontology_search,
+    "table_search": governance.table_search,
+    "lineage_summary": lineage.lineage_summary,
+    "layer_flows": lineage.layer_flows,
+    "upstream": lineage.upstream,
+    "impact_closure": lineage.impact_closure,
+    "lineage_depth": lineage.lineage_depth,
+    "orphans": lineage.orphans,
+    "kpi_status": rules.kpi_status,
+    "entity_status": rules.entity_status,
+    "threshold_alerts": rules.threshold_alerts,
+    "entity_alerts": rules.entity_alerts,
+    "alert_counts": rules.alert_counts,
+    "dashboard_alerts": rules.dashboard_alerts,
+    "dominant_risk_driver": rules.dominant_risk_driver,
+    "question_intents": rules.question_intents,
+    "question_answers": rules.question_answers,
+    "scenario_projection": rules.scenario_projection,
+    "insights": rules.insights,
 }
