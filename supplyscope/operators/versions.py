@@ -7,9 +7,12 @@ column by column in table order.
 
 Implemented as ``groupBy(id).agg(max(struct(updated_at, every column)))``:
 Spark compares structs field by field with nulls smallest, which is exactly the
-rule above, and the aggregate runs partially on the map side so repeated rows
-collapse before the shuffle on the id. An id carries a handful of versions, so
-no group can grow large even when one supplier or customer dominates the data.
+rule above. The rows are hash-partitioned on the id first, so the aggregate
+runs in parallel on the shuffled partitions rather than in the scan tasks
+(repeats are a few percent of the rows, so a map-side combine would save
+little), and the result stays partitioned by the id for the joins that
+follow. An id carries a handful of versions, so no group can grow large even
+when one supplier or customer dominates the data.
 """
 
 from __future__ import annotations
@@ -23,6 +26,6 @@ def latest_version(df: DataFrame, key: str, version: str = "updated_at") -> Data
     cols = df.columns
     ordering = [version] + cols
     packed = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(ordering)])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
+    best = df.repartition(key).groupBy(key).agg(F.max(packed).alias("_best"))
     return best.select(*[F.col(f"_best._{i + 1}").alias(c) for i, c in enumerate(cols)])
 

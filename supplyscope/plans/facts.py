@@ -61,18 +61,13 @@ def score_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     log = _true(F.col("delivery_date") <= F.col("carrier_eta"))
     sup = _true(F.col("ship_date") <= F.col("supplier_commitment_date"))
     full = _true(F.col("quantity_shipped") >= F.col("quantity_ordered"))
-    return (j.withColumn("on_time_erp", erp)
-             .withColumn("on_time_logistics", log)
-             .withColumn("on_time_supplier", sup)
-             .withColumn("in_full", full)
-             .withColumn("otif_erp", F.col("on_time_erp") & F.col("in_full"))
-             .withColumn("otif_logistics", F.col("on_time_logistics") & F.col("in_full"))
-             .withColumn("otif_supplier", F.col("on_time_supplier") & F.col("in_full"))
-             .withColumn("conflicted",
-                         (F.col("on_time_erp") != F.col("on_time_logistics"))
-                         | (F.col("on_time_erp") != F.col("on_time_supplier")))
-             .withColumn("lead_time_days", F.datediff("delivery_date", "order_date"))
-             .withColumn("order_month", month_of("order_date")))
+    return j.select(
+        "*", erp.alias("on_time_erp"), log.alias("on_time_logistics"),
+        sup.alias("on_time_supplier"), full.alias("in_full"),
+        (erp & full).alias("otif_erp"), (log & full).alias("otif_logistics"),
+        (sup & full).alias("otif_supplier"), ((erp != log) | (erp != sup)).alias("conflicted"),
+        F.datediff("delivery_date", "order_date").alias("lead_time_days"),
+        month_of("order_date").alias("order_month"))
 
 
 def scored_for_marts(inputs: Inputs) -> DataFrame:
@@ -112,9 +107,10 @@ def order_fill_from(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     o = orders.filter(F.col("order_status").isin("SHIPPED", "DELIVERED"))
     j = o.join(per_order, "order_id", "inner")
     shortfall = F.col("quantity_ordered").cast("bigint") - F.col("total_shipped")
-    return (j.withColumn("order_month", month_of("order_date"))
-             .withColumn("is_fully_filled", F.col("total_shipped") >= F.col("quantity_ordered"))
-             .withColumn("shortfall_qty", F.greatest(shortfall, F.lit(0).cast("bigint"))))
+    return j.select(
+        "*", month_of("order_date").alias("order_month"),
+        (F.col("total_shipped") >= F.col("quantity_ordered")).alias("is_fully_filled"),
+        F.greatest(shortfall, F.lit(0).cast("bigint")).alias("shortfall_qty"))
 
 
 ORDER_FILL_COLUMNS = ["order_id", "supplier_id", "plant_id", "customer_id", "order_month",
@@ -141,15 +137,14 @@ def order_risk_from(orders: DataFrame, shipments: DataFrame,
                  & (F.col("latest_delivery_date") > F.col("promised_delivery_date")))
     short = _true(status.isin("SHIPPED", "DELIVERED") & (shipped < F.col("quantity_ordered")))
     overdue = _true((status == "OPEN") & (F.lit(as_of) > F.col("promised_delivery_date")))
-    return (j.withColumn("order_month", month_of("order_date"))
-             .withColumn("order_value",
-                         (F.col("quantity_ordered") * F.col("unit_price")).cast("decimal(38,2)"))
-             .withColumn("shipment_count", F.coalesce(F.col("shipment_count"), F.lit(0).cast("bigint")))
-             .withColumn("total_shipped", shipped)
-             .withColumn("is_late_delivery", late)
-             .withColumn("is_short_shipped", short)
-             .withColumn("is_overdue_open", overdue)
-             .withColumn("is_at_risk", late | short | overdue))
+    rest = [c for c in j.columns if c not in ("shipment_count", "total_shipped")]
+    return j.select(
+        *rest, month_of("order_date").alias("order_month"),
+        (F.col("quantity_ordered") * F.col("unit_price")).cast("decimal(38,2)").alias("order_value"),
+        F.coalesce(F.col("shipment_count"), F.lit(0).cast("bigint")).alias("shipment_count"),
+        shipped.alias("total_shipped"), late.alias("is_late_delivery"),
+        short.alias("is_short_shipped"), overdue.alias("is_overdue_open"),
+        (late | short | overdue).alias("is_at_risk"))
 
 
 ORDER_RISK_COLUMNS = ["order_id", "supplier_id", "plant_id", "customer_id", "order_month",

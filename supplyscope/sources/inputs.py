@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyscope.operators.versions import latest_version
 from supplyscope.sources.tables import VERSIONED, read_table
 
 
+# Dimension tables whose size decides whether a join broadcasts them.
+DIMENSIONS = ["suppliers", "customers", "plants", "parts"]
+
+
 class Inputs:
     """Lazily built DataFrames over one folder of input tables.
 
@@ -28,10 +33,15 @@ class Inputs:
     def stored_rows(self, name: str) -> int:
         """Stored row count of a table: an upper bound of its current rows.
 
-        Parquet answers this from file footers, so the check costs no scan.
+        The dimension tables are counted together in one job on first use;
+        parquet answers counts from file footers, so no data is scanned.
         """
         if name not in self._rows:
-            self._rows[name] = self.raw(name).count()
+            names = [name] + [t for t in DIMENSIONS if t != name and t not in self._rows]
+            parts = [self.raw(t).agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(t).alias("t"), "n") for t in names]
+            for r in reduce(DataFrame.unionByName, parts).collect():
+                self._rows[r["t"]] = r["n"]
         return self._rows[name]
 
     def raw(self, name: str) -> DataFrame:
