@@ -569,3 +569,57 @@ def supplier_otif_league_of(marts) -> DataFrame:
 def supplier_otif_league(spark, data_dir: str) -> DataFrame:
     """Suppliers ranked by ERP OTIF, worst first."""
     return supplier_otif_league_of(MartSet.of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- large-group estimates
+
+def approx_lead_time_percentiles_of(inputs, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and p95 lead days per supplier.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group (its size
+    depends on ``accuracy``, not on the group), so a supplier holding a third
+    of all shipments costs no more memory than a small one; the returned
+    values are actual lead days whose rank is within ``1/accuracy`` of the
+    target rank.
+    """
+    from supplyscope.plans.facts import ORDER_COLUMNS, score_shipments
+    scored = score_shipments(inputs.orders.select(*ORDER_COLUMNS), inputs.shipments)
+    delivered = scored.filter((F.col("order_status") == "DELIVERED")
+                              & F.col("delivery_date").isNotNull())
+    q = F.percentile_approx("lead_time_days", [0.5, 0.95], accuracy)
+    agg = delivered.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("shipments"), q.alias("q"))
+    return agg.select("supplier_id", "shipments", F.col("q")[0].cast("int").alias("approx_median"),
+                      F.col("q")[1].cast("int").alias("approx_p95"))
+
+
+def approx_lead_time_percentiles(spark, data_dir: str) -> DataFrame:
+    """Approximate median and 95th-percentile lead days per supplier."""
+    from supplyscope.sources.inputs import Inputs
+    return approx_lead_time_percentiles_of(Inputs(spark, data_dir))
+
+
+def late_arrivals_of(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Rows stamped on or after the first day of the second month after their own.
+
+    Stored rows, repeats included; a null stamp is never late.
+    """
+    def per(df, name, date_col):
+        month = F.trunc(F.col(date_col), "MM")
+        cutoff = F.add_months(month, 2).cast("timestamp_ntz")
+        late = (F.coalesce(F.col("created_at") >= cutoff, F.lit(False))
+                | F.coalesce(F.col("updated_at") >= cutoff, F.lit(False)))
+        return (df.select(month.alias("month"), late.alias("_late"))
+                  .groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
+                                        F.count_if("_late").cast("bigint").alias("late_rows"))
+                  .select(F.lit(name).alias("table_name"), "month", "rows", "late_rows",
+                          pct("late_rows", "rows", 2).alias("late_pct")))
+
+    return (per(orders, "purchase_orders", "order_date")
+            .unionByName(per(shipments, "shipments", "ship_date")))
+
+
+def late_arrivals(spark, data_dir: str) -> DataFrame:
+    """Order and shipment rows that arrived or changed after their month closed."""
+    from supplyscope.sources.inputs import Inputs
+    inp = Inputs(spark, data_dir)
+    return late_arrivals_of(inp.raw("purchase_orders"), inp.raw("shipments"))

@@ -264,7 +264,8 @@ class StoredMarts:
         self.build_dir = build_dir.rstrip("/")
 
     def by_name(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.build_dir}/{name}")
+        df = self.spark.read.parquet(f"{self.build_dir}/{name}")
+        return df.select("order_month", *[c for c in df.columns if c != "order_month"])
 
     erp_otif = property(lambda self: self.by_name("mart_erp_otif"))
     logistics_otif = property(lambda self: self.by_name("mart_logistics_otif"))

@@ -7,7 +7,7 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import facts, governance, kpi, lineage, marts, rules
+from supplyscope.plans import facts, governance, jobs, kpi, lineage, marts, rules
 
 QUERIES = {
     "shipment_scores": facts.shipment_scores,
@@ -77,4 +77,11 @@ QUERIES = {
     "question_answers": rules.question_answers,
     "scenario_projection": rules.scenario_projection,
     "insights": rules.insights,
+    "approx_lead_time_percentiles": kpi.approx_lead_time_percentiles,
+    "late_arrivals": kpi.late_arrivals,
+    "ingest_raw_tables": jobs.ingest_raw_tables,
+    "upsert_orders": jobs.upsert_orders,
+    "upsert_shipments": jobs.upsert_shipments,
+    "refresh_marts": jobs.refresh_marts,
+    "export_extracts": jobs.export_extracts,
 }

@@ -23,11 +23,14 @@ class Inputs:
     property is a logical plan that Catalyst prunes and pushes down into.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 current: dict[str, DataFrame] | None = None):
+        """``current`` optionally supplies tables already cut to current rows
+        (for example the output of an upsert store); they replace the files."""
         self.spark = spark
         self.data_dir = data_dir
         self._raw: dict[str, DataFrame] = {}
-        self._current: dict[str, DataFrame] = {}
+        self._current: dict[str, DataFrame] = dict(current or {})
         self._rows: dict[str, int] = {}
 
     def stored_rows(self, name: str) -> int:
@@ -45,11 +48,15 @@ class Inputs:
         return self._rows[name]
 
     def raw(self, name: str) -> DataFrame:
+        if name in self._current and name not in self._raw:
+            return self._current[name]
         if name not in self._raw:
             self._raw[name] = read_table(self.spark, self.data_dir, name)
         return self._raw[name]
 
     def current(self, name: str) -> DataFrame:
+        if name in self._current:
+            return self._current[name]
         if name not in VERSIONED:
             return self.raw(name)
         if name not in self._current:
