@@ -8,6 +8,7 @@ runs one of them.
 from __future__ import annotations
 
 from supplyscope.plans import facts, governance, jobs, kpi, lineage, marts, rules
+from supplyscope.streaming import pipelines
 
 QUERIES = {
     "shipment_scores": facts.shipment_scores,
@@ -84,4 +85,7 @@ QUERIES = {
     "upsert_shipments": jobs.upsert_shipments,
     "refresh_marts": jobs.refresh_marts,
     "export_extracts": jobs.export_extracts,
+    "stream_shipment_scores": pipelines.stream_shipment_scores,
+    "stream_monthly_otif": pipelines.stream_monthly_otif,
+    "stream_question_routing": pipelines.stream_question_routing,
 }

@@ -118,8 +118,9 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 buckets: int = 64):
+                 buckets: int = 64, version: str = "updated_at"):
         self.key = key
+        self.version = version
         self.buckets = buckets
         self.table = PartitionedTable(spark, root, schema)
 
@@ -139,7 +140,7 @@ class VersionedTable:
         if not touched:
             return []
         current = self.table.read(touched) if self.table.exists() else batch.limit(0)
-        merged = latest_version(current.unionByName(batch), self.key)
+        merged = latest_version(current.unionByName(batch), self.key, self.version)
         self.table.commit(merged, self.bucket_of(), replaced=touched)
         return touched
 
