@@ -7,7 +7,7 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import facts, governance, jobs, kpi, lineage, marts, rules
+from supplyscope.plans import facts, governance, jobs, kpi, lineage, marts, model, rules
 from supplyscope.streaming import pipelines
 
 QUERIES = {
@@ -88,4 +88,5 @@ QUERIES = {
     "stream_shipment_scores": pipelines.stream_shipment_scores,
     "stream_monthly_otif": pipelines.stream_monthly_otif,
     "stream_question_routing": pipelines.stream_question_routing,
+    "late_delivery_model": model.late_delivery_model,
 }
