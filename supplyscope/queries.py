@@ -7,7 +7,8 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import facts, governance, jobs, kpi, lineage, marts, model, rules
+from supplyscope.plans import (facts, governance, jobs, kpi, lineage, marts, model, network,
+                               rules)
 from supplyscope.streaming import pipelines
 
 QUERIES = {
@@ -89,4 +90,6 @@ QUERIES = {
     "stream_monthly_otif": pipelines.stream_monthly_otif,
     "stream_question_routing": pipelines.stream_question_routing,
     "late_delivery_model": model.late_delivery_model,
+    "network_edges": network.network_edges,
+    "network_slice": network.network_slice,
 }
