@@ -120,9 +120,9 @@ mart_supplier_otif AS (
   LEFT JOIN dim_plant p ON a.plant_id = p.plant_id
 ),
 canonical AS (
-  SELECT arg_min(metric_id, metric_id) AS canonical_metric_id,
-         arg_min(metric_variant, metric_id) AS canonical_definition,
-         arg_min(owner_team, metric_id) AS canonical_owner
+  SELECT arg_min_null(metric_id, metric_id) AS canonical_metric_id,
+         arg_min_null(metric_variant, metric_id) AS canonical_definition,
+         arg_min_null(owner_team, metric_id) AS canonical_owner
   FROM cur_registry WHERE metric_name = 'On-Time In-Full' AND is_canonical
   HAVING COUNT(*) > 0
 ),
