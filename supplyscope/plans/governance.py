@@ -216,8 +216,10 @@ def key_checks(spark, data_dir: str) -> DataFrame:
 
 def _relationship_sides(inputs: Inputs):
     """Each relationship row with its resolved (table, column) on both sides."""
-    ents = {r["entity_type_id"]: r["source_table"]
-            for r in inputs.raw("entity_types").select("entity_type_id", "source_table").collect()}
+    # An entity id listed twice resolves to its smallest table name, so the
+    # choice does not depend on row order.
+    ents = {r["entity_type_id"]: r["t"] for r in inputs.raw("entity_types")
+            .groupBy("entity_type_id").agg(F.min("source_table").alias("t")).collect()}
     for r in inputs.raw("relationship_types").collect():
         f_table = ents.get(r["from_entity_type_id"])
         t_table = ents.get(r["to_entity_type_id"])
