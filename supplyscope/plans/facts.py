@@ -80,14 +80,24 @@ def shipment_scores_from(inputs: Inputs) -> DataFrame:
     return score_shipments(orders, inputs.shipments).select(*SCORE_COLUMNS)
 
 
-def shipment_scores(spark, data_dir: str) -> DataFrame:
-    """Every current shipment matched to its current order, scored once.
+def write_shipment_scores(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Write the scored shipments as a table partitioned by order month and
+    return it read back (month filters then prune whole folders)."""
+    shipment_scores_from(inputs).write.partitionBy("order_month").parquet(out_dir)
+    return inputs.spark.read.parquet(out_dir).select(*SCORE_COLUMNS)
+
+
+def shipment_scores(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current shipment matched to its current order, scored once and
+    stored as a reusable table partitioned by order month.
 
     Three on-time verdicts (ERP promise, carrier ETA, supplier commitment),
     in-full, the three OTIF flags, whether the on-time verdicts disagree and
     the order-to-delivery lead days.
     """
-    return shipment_scores_from(Inputs(spark, data_dir))
+    from supplyscope.session import new_work_dir
+    target = out_dir or f"{new_work_dir(spark, 'shipment_scores')}/shipment_scores"
+    return write_shipment_scores(Inputs(spark, data_dir), target)
 
 
 def _shipments_per_order(shipments: DataFrame) -> DataFrame:

@@ -1,7 +1,3 @@
 -- fill_detail: portfolio fill rate and perfect-order rate.
 WITH @BASE@
-SELECT CAST(COALESCE(SUM(total_qty_ordered), 0) AS BIGINT) AS total_qty_ordered,
-       CAST(COALESCE(SUM(total_qty_shipped), 0) AS BIGINT) AS total_qty_shipped,
-       CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS fill_rate,
-       CAST(ROUND(CAST(100.0 * SUM(fully_filled_orders) / NULLIF(SUM(total_orders), 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS perfect_order_rate
-FROM mart_fill_rate
+SELECT * FROM fill_detail_v

@@ -1,13 +1,3 @@
 -- kpi_headline: one-row executive KPI set over the seven marts.
 WITH @BASE@
-SELECT
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_erp_otif), 0.0) AS erp_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_logistics_otif), 0.0) AS logistics_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_supplier_otif), 0.0) AS supplier_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(conflicted_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_canonical_otif), 0.0) AS conflict_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_fill_rate), 0.0) AS fill_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_lead_time), 0.0) AS avg_lead_time,
-  COALESCE((SELECT CAST(SUM(revenue_at_risk) AS DECIMAL(38,2)) FROM mart_revenue_at_risk), 0) AS revenue_at_risk,
-  COALESCE((SELECT CAST(SUM(total_order_value) AS DECIMAL(38,2)) FROM mart_revenue_at_risk), 0) AS total_order_value,
-  COALESCE((SELECT 100.0 * CAST(SUM(revenue_at_risk) AS DOUBLE) / NULLIF(CAST(SUM(total_order_value) AS DOUBLE), 0) FROM mart_revenue_at_risk), 0.0) AS risk_pct,
-  (SELECT COUNT(DISTINCT supplier_id) FROM mart_revenue_at_risk) AS active_suppliers
+SELECT * FROM kpi_headline_v

@@ -1,18 +1,3 @@
 -- kpi_long: KPIs per scope (overall, supplier, supplier region) in long form.
-WITH @BASE@,
-m AS (
-  SELECT 'erp_otif' AS metric, supplier_id, supplier_region, otif_count * 1.0 AS n, total_shipments * 1.0 AS d, 100.0 AS k FROM mart_erp_otif
-  UNION ALL SELECT 'logistics_otif', supplier_id, supplier_region, otif_count, total_shipments, 100.0 FROM mart_logistics_otif
-  UNION ALL SELECT 'supplier_otif', supplier_id, supplier_region, otif_count, total_shipments, 100.0 FROM mart_supplier_otif
-  UNION ALL SELECT 'conflict_rate', supplier_id, supplier_region, conflicted_shipments, total_shipments, 100.0 FROM mart_canonical_otif
-  UNION ALL SELECT 'fill_rate', supplier_id, supplier_region, total_qty_shipped, total_qty_ordered, 100.0 FROM mart_fill_rate
-  UNION ALL SELECT 'lead_time', supplier_id, supplier_region, avg_lead_time_days * total_shipments, total_shipments, 1.0 FROM mart_lead_time
-  UNION ALL SELECT 'risk_pct', supplier_id, supplier_region, CAST(revenue_at_risk AS DOUBLE), CAST(total_order_value AS DOUBLE), 100.0 FROM mart_revenue_at_risk
-),
-s AS (
-  SELECT 'overall' AS scope, 'ALL' AS entity, metric, SUM(n) AS n, SUM(d) AS d, MAX(k) AS k FROM m GROUP BY metric
-  UNION ALL SELECT 'supplier', supplier_id, metric, SUM(n), SUM(d), MAX(k) FROM m GROUP BY supplier_id, metric
-  UNION ALL SELECT 'region', supplier_region, metric, SUM(n), SUM(d), MAX(k) FROM m GROUP BY supplier_region, metric
-)
-SELECT scope, entity, metric, CAST(ROUND(CAST(k * n / d AS DECIMAL(18,6)), 1) AS DOUBLE) AS value
-FROM s WHERE entity IS NOT NULL AND d <> 0
+WITH @BASE@
+SELECT * FROM kpi_long_v

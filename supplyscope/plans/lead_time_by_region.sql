@@ -1,15 +1,3 @@
 -- lead_time_by_region: weighted lead time per supplier region with slowest and fastest.
-WITH @BASE@,
-a AS (
-  SELECT supplier_region, CAST(SUM(total_shipments) AS BIGINT) AS shipments,
-         CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS avg_lead_time
-  FROM mart_lead_time GROUP BY supplier_region
-),
-b AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY avg_lead_time IS NOT NULL ORDER BY avg_lead_time DESC, supplier_region ASC NULLS LAST) AS rs,
-            ROW_NUMBER() OVER (PARTITION BY avg_lead_time IS NOT NULL ORDER BY avg_lead_time ASC, supplier_region ASC NULLS LAST) AS rf
-  FROM a
-)
-SELECT supplier_region, shipments, avg_lead_time,
-       avg_lead_time IS NOT NULL AND rs = 1 AS is_slowest, avg_lead_time IS NOT NULL AND rf = 1 AS is_fastest
-FROM b
+WITH @BASE@
+SELECT * FROM lead_time_by_region_v

@@ -1,5 +1,3 @@
 -- lead_time_range: portfolio weighted lead time, shortest and longest.
 WITH @BASE@
-SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS avg_lead_time,
-       MIN(min_lead_time_days) AS min_lead_time, MAX(max_lead_time_days) AS max_lead_time
-FROM mart_lead_time
+SELECT * FROM lead_time_range_v

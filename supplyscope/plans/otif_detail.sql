@@ -1,10 +1,3 @@
 -- otif_detail: passed, total and OTIF rate to two decimals per definition.
-WITH @BASE@,
-d AS (
-  SELECT 'ERP' AS definition, SUM(otif_count) AS passed, SUM(total_shipments) AS total FROM mart_erp_otif
-  UNION ALL SELECT 'LOGISTICS', SUM(otif_count), SUM(total_shipments) FROM mart_logistics_otif
-  UNION ALL SELECT 'SUPPLIER', SUM(otif_count), SUM(total_shipments) FROM mart_supplier_otif
-)
-SELECT definition, CAST(COALESCE(passed, 0) AS BIGINT) AS passed, CAST(COALESCE(total, 0) AS BIGINT) AS total,
-       CAST(ROUND(CAST(100.0 * passed / NULLIF(total, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate
-FROM d
+WITH @BASE@
+SELECT * FROM otif_detail_v

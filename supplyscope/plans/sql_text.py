@@ -19,8 +19,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "base_views")
 
 
-def sql_for(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+def expand(text: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """Fill the shared views and the as-of date into SQL text."""
     base = (_HERE / "base_views.sql").read_text()
     base = "\n".join(line for line in base.splitlines() if not line.startswith("--"))
-    text = (_HERE / f"{name}.sql").read_text()
     return text.replace("@BASE@", base).replace("@AS_OF@", as_of.isoformat())
+
+
+def sql_for(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    return expand((_HERE / f"{name}.sql").read_text(), as_of)

@@ -1,10 +1,3 @@
 -- supplier_otif_league: suppliers by ERP OTIF, worst first.
-WITH @BASE@,
-a AS (
-  SELECT supplier_name, supplier_region, CAST(SUM(total_shipments) AS BIGINT) AS shipments,
-         CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS otif
-  FROM mart_erp_otif GROUP BY ALL
-)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY otif ASC NULLS LAST, supplier_name ASC NULLS LAST, supplier_region ASC NULLS LAST) AS INTEGER) AS rank,
-       supplier_name, supplier_region, shipments, otif
-FROM a
+WITH @BASE@
+SELECT * FROM supplier_otif_league_v

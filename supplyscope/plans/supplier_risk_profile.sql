@@ -1,14 +1,3 @@
 -- supplier_risk_profile: per supplier risk sums, risk percentage and safe revenue.
-WITH @BASE@,
-a AS (
-  SELECT supplier_id, supplier_name, supplier_region,
-         CAST(SUM(total_orders) AS BIGINT) AS total_orders, CAST(SUM(total_order_value) AS DECIMAL(38,2)) AS total_order_value,
-         CAST(SUM(at_risk_orders) AS BIGINT) AS at_risk_orders, CAST(SUM(revenue_at_risk) AS DECIMAL(38,2)) AS revenue_at_risk,
-         CAST(SUM(late_delivery_orders) AS BIGINT) AS late_delivery_orders, CAST(SUM(late_delivery_revenue) AS DECIMAL(38,2)) AS late_delivery_revenue,
-         CAST(SUM(short_shipped_orders) AS BIGINT) AS short_shipped_orders, CAST(SUM(short_shipped_revenue) AS DECIMAL(38,2)) AS short_shipped_revenue,
-         CAST(SUM(overdue_open_orders) AS BIGINT) AS overdue_open_orders, CAST(SUM(overdue_open_revenue) AS DECIMAL(38,2)) AS overdue_open_revenue
-  FROM mart_revenue_at_risk GROUP BY ALL
-)
-SELECT *, COALESCE(CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(18,6)), 1) AS DOUBLE), 0.0) AS risk_pct,
-       CAST(total_order_value - revenue_at_risk AS DECIMAL(38,2)) AS safe_revenue
-FROM a
+WITH @BASE@
+SELECT * FROM supplier_risk_profile_v

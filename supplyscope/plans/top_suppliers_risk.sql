@@ -1,10 +1,3 @@
 -- top_suppliers_risk: ten supplier names with the most revenue at risk.
-WITH @BASE@,
-a AS (
-  SELECT supplier_name, CAST(SUM(revenue_at_risk) AS DECIMAL(38,2)) AS revenue_at_risk,
-         CAST(SUM(total_order_value) AS DECIMAL(38,2)) AS total_order_value
-  FROM mart_revenue_at_risk GROUP BY supplier_name
-)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue_at_risk DESC, supplier_name ASC NULLS LAST) AS INTEGER) AS rank,
-       supplier_name, revenue_at_risk, total_order_value
-FROM a ORDER BY revenue_at_risk DESC, supplier_name ASC NULLS LAST LIMIT 10
+WITH @BASE@
+SELECT * FROM top_suppliers_risk_v
