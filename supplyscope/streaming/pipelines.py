@@ -72,7 +72,11 @@ class ShipmentScoring:
         self.monthly = PartitionedTable(spark, f"{self.root}/monthly", self.MONTHLY_SCHEMA)
 
     def _score(self, ships: DataFrame) -> DataFrame:
-        return score_shipments(self.orders, ships).select(*SCORE_COLUMNS)
+        return self._score_with(self.orders, ships)
+
+    @staticmethod
+    def _score_with(orders: DataFrame, ships: DataFrame) -> DataFrame:
+        return score_shipments(orders, ships).select(*SCORE_COLUMNS)
 
     def _monthly_delta(self, scored: DataFrame, sign: int) -> DataFrame:
         d = scored.filter((F.col("order_status") == "DELIVERED")
@@ -83,28 +87,42 @@ class ShipmentScoring:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = set(self.shipments.merge(batch))
+        ids = batch.select("shipment_id")
         if self.pending.exists():
-            waiting = self.pending.read().join(self.orders.select("order_id"), "order_id",
-                                               "left_semi")
-            touched |= set(self.shipments.touched(waiting))
+            ready = self.pending.read().join(self.orders.select("order_id"), "order_id",
+                                             "left_semi")
+            touched |= set(self.shipments.touched(ready))
+            ids = ids.unionByName(ready.select("shipment_id"))
         if not touched:
             return
         buckets = sorted(touched)
-        current = self.shipments.read(buckets)
-        new_scores = self._score(current)
-        old_scores = self.scored.read(buckets) if self.scored.exists() else new_scores.limit(0)
+        ids = ids.distinct()
+        # Only the shipments of this batch (and those whose order has appeared)
+        # are scored again; the rest of each touched bucket is carried over.
+        current = self.shipments.read(buckets).join(ids, "shipment_id", "left_semi")
+        orders = self.orders.join(current.select("order_id").distinct(), "order_id", "left_semi")
+        new_scores = self._score_with(orders, current)
+        if self.scored.exists():
+            bucket_scores = self.scored.read(buckets)
+            old_scores = bucket_scores.join(ids, "shipment_id", "left_semi")
+            kept = bucket_scores.join(ids, "shipment_id", "left_anti")
+        else:
+            old_scores = kept = new_scores.limit(0)
         delta = (self._monthly_delta(new_scores, 1)
                  .unionByName(self._monthly_delta(old_scores, -1))
                  .groupBy("order_month", "supplier_id")
                  .agg(F.sum("total_shipments").alias("total_shipments"),
                       F.sum("otif_count").alias("otif_count"))
                  .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
-        # Old score folders are never removed, so ``old_scores`` stays readable
-        # after the commit below and the delta can be evaluated lazily.
+        # Old folders are never removed, so ``old_scores`` stays readable after
+        # the commit below and the delta can be evaluated lazily.
         bucket = self.shipments.bucket_of()
-        self.scored.commit(new_scores, bucket, replaced=buckets)
-        lost = current.join(self.orders.select("order_id"), "order_id", "left_anti")
-        self.pending.commit(lost.select("shipment_id", "order_id"), bucket, replaced=buckets)
+        self.scored.commit(kept.unionByName(new_scores), bucket, replaced=buckets)
+        waiting = current.join(self.orders.select("order_id"), "order_id", "left_anti")
+        still = (self.pending.read(buckets).join(ids, "shipment_id", "left_anti")
+                 if self.pending.exists() else waiting.limit(0).select("shipment_id", "order_id"))
+        self.pending.commit(still.unionByName(waiting.select("shipment_id", "order_id")), bucket,
+                            replaced=buckets)
         self._apply_monthly(delta)
 
     def _apply_monthly(self, delta: DataFrame) -> None:
@@ -132,7 +150,9 @@ def run_shipment_scoring(spark: SparkSession, source_dir: str, orders: DataFrame
                          glob: str | None = None, files_per_trigger: int | None = None,
                          buckets: int = 64) -> ShipmentScoring:
     """Process every shipment file available in ``source_dir``; resumable from ``root``."""
-    handler = ShipmentScoring(spark, orders, f"{root}/state", buckets)
+    # Current orders are resolved once per run (a reliable checkpoint), not
+    # once per micro-batch.
+    handler = ShipmentScoring(spark, orders.checkpoint(), f"{root}/state", buckets)
     stream = file_stream(spark, source_dir, "shipments", glob, files_per_trigger)
     _run(stream, handler, f"{root}/checkpoint")
     return handler
