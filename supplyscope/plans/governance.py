@@ -434,5 +434,57 @@ def table_search(spark, data_dir: str, pattern: str = r"gmbh|k\.k\.",
     from supplyscope.session import new_work_dir
     hits = table_search_of(Inputs(spark, data_dir).raw("suppliers"), pattern)
     target = out_dir or new_work_dir(spark, "table_search")
-    hits.write.mode("errorifexists").option("header", True).csv(f"{target}/matches")
+    hits.write.mode("errorifexists").options(header=True, ignoreLeadingWhiteSpace=False,
+                                             ignoreTrailingWhiteSpace=False).csv(f"{target}/matches")
     return hits
+
+
+# ---------------------------------------------------------------- registry filters and checks
+
+def filter_metrics(registry: DataFrame, owners=(), units=(), status: str | None = None) -> DataFrame:
+    """Registry rows of the chosen owner teams and units; ``status`` 'canonical'
+    keeps canonical definitions only, 'variants' the others. Empty = all."""
+    out = registry
+    if owners:
+        out = out.filter(F.col("owner_team").isin(list(owners)))
+    if units:
+        out = out.filter(F.col("unit").isin(list(units)))
+    if status == "canonical":
+        out = out.filter(F.col("is_canonical"))
+    elif status == "variants":
+        out = out.filter(~F.col("is_canonical"))
+    return out
+
+
+def registry_checks_of(inputs: Inputs) -> DataFrame:
+    """Per current registry row: source tables and columns that no input has.
+
+    The comma lists are split into rows and matched (case ignored) against
+    the column catalogue of the input tables, which is built from their
+    schemas without reading data.
+    """
+    spark = inputs.spark
+    catalog = spark.createDataFrame(
+        [(t.lower(), c.lower()) for t in INPUT_TABLES for c in inputs.raw(t).columns],
+        "t string, c string")
+    reg = inputs.registry.select("metric_id", "source_tables", "source_columns")
+    tables = reg.select("metric_id", F.explode(F.split("source_tables", ",")).alias("t")) \
+                .select("metric_id", F.lower(F.trim("t")).alias("t"))
+    cols = reg.select("metric_id", F.explode(F.split("source_columns", ",")).alias("c")) \
+              .select("metric_id", F.lower(F.trim("c")).alias("c"))
+    bad_t = tables.join(F.broadcast(catalog.select("t").distinct()), "t", "left_anti")
+    offered = tables.join(F.broadcast(catalog), "t").select("metric_id", "c")
+    bad_c = cols.join(offered, ["metric_id", "c"], "left_anti")
+    missing_t = bad_t.groupBy("metric_id").agg(
+        F.array_join(F.array_sort(F.collect_set("t")), ",").alias("missing_tables"))
+    missing_c = bad_c.groupBy("metric_id").agg(
+        F.array_join(F.array_sort(F.collect_set("c")), ",").alias("missing_columns"))
+    out = reg.select("metric_id").join(missing_t, "metric_id", "left").join(missing_c, "metric_id", "left")
+    ok = F.col("missing_tables").isNull() & F.col("missing_columns").isNull()
+    return out.select("metric_id", "missing_tables", "missing_columns",
+                      F.when(ok, "ok").otherwise("failed").alias("status"))
+
+
+def registry_checks(spark, data_dir: str) -> DataFrame:
+    """Registered metrics whose source tables or columns do not exist."""
+    return registry_checks_of(Inputs(spark, data_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.rates import (pct, pct_or_zero, ratio, round_half_up,
                                          weighted_mean)
+from supplyscope.operators.joins import join_dimension
 from supplyscope.plans.facts import DEFAULT_AS_OF
 from supplyscope.plans.marts import MartSet
 
@@ -623,3 +624,39 @@ def late_arrivals(spark, data_dir: str) -> DataFrame:
     from supplyscope.sources.inputs import Inputs
     inp = Inputs(spark, data_dir)
     return late_arrivals_of(inp.raw("purchase_orders"), inp.raw("shipments"))
+
+
+# ---------------------------------------------------------------- scorecard
+
+SCORECARD_METRICS = ["erp_otif", "logistics_otif", "supplier_otif", "conflict_rate",
+                     "fill_rate", "lead_time", "risk_pct"]
+
+
+def supplier_scorecard_of(marts) -> DataFrame:
+    """One row per supplier with every headline KPI side by side.
+
+    The supplier rows of the long KPI table are pivoted on a fixed metric list
+    (no pass over the data to discover pivot values); revenue at risk and
+    order value come from the risk mart, names from the current suppliers.
+    """
+    long = kpi_long_of(marts).filter(F.col("scope") == "supplier")
+    wide = (long.groupBy(F.col("entity").alias("supplier_id"))
+                .pivot("metric", SCORECARD_METRICS).agg(F.first("value")))
+    risk = (marts.revenue_at_risk.filter(F.col("supplier_id").isNotNull())
+            .groupBy("supplier_id").agg(_sum_dec("revenue_at_risk").alias("revenue_at_risk"),
+                                        _sum_dec("total_order_value").alias("total_order_value")))
+    names = marts.inputs.suppliers.select("supplier_id", "supplier_name",
+                                          F.col("region").alias("supplier_region"))
+    out = wide.join(risk, "supplier_id", "full")
+    out = join_dimension(out, names, "supplier_id", marts.inputs.stored_rows("suppliers"))
+    return out.select("supplier_id", "supplier_name", "supplier_region",
+                      *[F.col(m).alias("avg_lead_time" if m == "lead_time" else m)
+                        for m in SCORECARD_METRICS],
+                      F.coalesce("revenue_at_risk", F.lit(0).cast(DEC)).alias("revenue_at_risk"),
+                      F.coalesce("total_order_value", F.lit(0).cast(DEC)).alias("total_order_value"))
+
+
+def supplier_scorecard(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per supplier: OTIF under the three definitions, conflict rate, fill rate,
+    weighted lead time, risk percentage and revenue at risk in one row."""
+    return supplier_scorecard_of(MartSet.of(spark, data_dir, as_of))

@@ -397,7 +397,10 @@ def insights_of(marts) -> DataFrame:
     return reduce(DataFrame.unionByName, [cards, drv, region, top, slow])
 
 
-def insights(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Generated insight cards (definition gap, risk, lead time, supplier) with level."""
-    return insights_of(MartSet.of(spark, data_dir, as_of))
+def insights(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+             category: str | None = None) -> DataFrame:
+    """Generated insight cards (definition gap, risk, lead time, supplier) with
+    level; ``category`` keeps one kind of card."""
+    cards = insights_of(MartSet.of(spark, data_dir, as_of))
+    return cards if category is None else cards.filter(F.col("category") == category)
 

@@ -92,4 +92,6 @@ QUERIES = {
     "late_delivery_model": model.late_delivery_model,
     "network_edges": network.network_edges,
     "network_slice": network.network_slice,
+    "supplier_scorecard": kpi.supplier_scorecard,
+    "registry_checks": governance.registry_checks,
 }
