@@ -660,3 +660,26 @@ def supplier_scorecard(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) ->
     """Per supplier: OTIF under the three definitions, conflict rate, fill rate,
     weighted lead time, risk percentage and revenue at risk in one row."""
     return supplier_scorecard_of(MartSet.of(spark, data_dir, as_of))
+
+
+def supplier_otif_trend_of(marts) -> DataFrame:
+    """Monthly ERP OTIF per supplier with the change against the supplier's
+    previous month present.
+
+    The window is partitioned by supplier over already aggregated monthly
+    rows, so a partition holds one row per month however many shipments a
+    supplier has.
+    """
+    monthly = marts.erp_otif.groupBy("supplier_id", "order_month").agg(
+        _sum_long("total_shipments").alias("shipments"),
+        pct(F.sum("otif_count"), F.sum("total_shipments"), 1).alias("otif"))
+    w = Window.partitionBy("supplier_id").orderBy("order_month")
+    prev = F.lag("otif").over(w)
+    return monthly.select("supplier_id", "order_month", "shipments", "otif",
+                          prev.alias("previous_otif"),
+                          round_half_up(F.col("otif") - prev, 1).alias("change_pts"))
+
+
+def supplier_otif_trend(spark, data_dir: str) -> DataFrame:
+    """Month-over-month ERP OTIF per supplier, to show direction next to level."""
+    return supplier_otif_trend_of(MartSet.of(spark, data_dir))

@@ -94,4 +94,6 @@ QUERIES = {
     "network_slice": network.network_slice,
     "supplier_scorecard": kpi.supplier_scorecard,
     "registry_checks": governance.registry_checks,
+    "supplier_otif_trend": kpi.supplier_otif_trend,
+    "open_order_risk_scores": model.open_order_risk_scores,
 }
