@@ -164,7 +164,22 @@ def test_answers_carry_one_fact(marts):
             assert a["value"] == facts[a["intent"]]["value"]
 
 
-def test_insights_have_levels(marts):
+def test_insights_have_levels(marts, head):
     rows = rules.insights_of(marts).collect()
     assert {r["category"] for r in rows} >= {"definition_gap", "risk", "lead_time", "supplier"}
     assert {r["level"] for r in rows} <= {"danger", "warning", "success"}
+    cards = {r["insight"]: r for r in rows}
+    spread = head["supplier_otif"] - head["erp_otif"]
+    assert cards["otif_spread"]["value"] == pytest.approx(spread)
+    assert cards["otif_spread"]["level"] == ("danger" if spread > 30 else "warning")
+    e = head["erp_otif"]
+    assert cards["erp_otif"]["level"] == ("danger" if e < 30 else "warning" if e < 70 else "success")
+    lead = head["avg_lead_time"]
+    assert cards["avg_lead_time"]["level"] == ("success" if lead < 15 else "warning")
+    top = kpi.risk_concentration_of(marts, 3).collect()
+    for r in top:
+        card = cards[f"at_risk_supplier_{r['rank']}"]
+        assert card["level"] == ("danger" if r["risk_pct"] is not None and r["risk_pct"] > 80
+                                 else "warning")
+    slow = [r for r in kpi.lead_time_by_region_of(marts).collect() if r["is_slowest"]]
+    assert cards["slowest_region"]["value"] == slow[0]["avg_lead_time"]
