@@ -57,6 +57,11 @@ class PartitionedTable:
         latest = rec.groupBy("part").agg(F.max_by("path", "seq").alias("path"))
         return {r["part"]: r["path"] for r in latest.collect() if r["path"] is not None}
 
+    def recorded(self) -> set[str]:
+        """Every partition value ever committed, including ones now empty."""
+        rec = self._records()
+        return set() if rec is None else {r["part"] for r in rec.select("part").distinct().collect()}
+
     def _next_seq(self) -> int:
         rec = self._records()
         if rec is None:

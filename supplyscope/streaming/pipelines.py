@@ -9,8 +9,9 @@ stream checkpoint; because every store write is an idempotent merge committed
 before the checkpoint advances, a restart neither loses nor repeats rows.
 
 State is kept in tables rather than in executor memory, so it grows with the
-data on storage, and each micro-batch only rewrites the buckets (and months)
-it touches.
+data on storage; each micro-batch rewrites only the buckets it touches and
+records its monthly change under its batch id, so the work per batch follows
+the batch, and a replay after a stop at any point changes nothing.
 """
 
 from __future__ import annotations
@@ -48,10 +49,10 @@ class ShipmentScoring:
     """foreachBatch handler: current shipments, their scores and monthly ERP OTIF.
 
     Per micro-batch: merge the batch into the shipment store; re-score the
-    touched buckets (plus buckets holding shipments whose order has since
-    appeared) against the current orders; apply the difference between old
-    and new scores of those buckets to the monthly OTIF table, rewriting only
-    the months that changed.
+    batch's shipments (plus those whose order has since appeared) against the
+    current orders and replace them in their buckets of the scored table;
+    record the batch's change to monthly ERP OTIF (new scores minus the scores
+    they replace), so late rows update their earlier months.
     """
 
     MONTHLY_SCHEMA = T.StructType([
@@ -69,7 +70,9 @@ class ShipmentScoring:
         self.pending = PartitionedTable(spark, f"{self.root}/pending",
                                         T.StructType([T.StructField("shipment_id", T.StringType()),
                                                       T.StructField("order_id", T.StringType())]))
-        self.monthly = PartitionedTable(spark, f"{self.root}/monthly", self.MONTHLY_SCHEMA)
+        # Per-batch changes of monthly ERP OTIF, one partition per batch id;
+        # the monthly table is their sum (rows are months x suppliers, small).
+        self.deltas = PartitionedTable(spark, f"{self.root}/monthly_changes", self.MONTHLY_SCHEMA)
 
     def _score(self, ships: DataFrame) -> DataFrame:
         return self._score_with(self.orders, ships)
@@ -78,13 +81,6 @@ class ShipmentScoring:
     def _score_with(orders: DataFrame, ships: DataFrame) -> DataFrame:
         return score_shipments(orders, ships).select(*SCORE_COLUMNS)
 
-    def _monthly_delta(self, scored: DataFrame, sign: int) -> DataFrame:
-        d = scored.filter((F.col("order_status") == "DELIVERED")
-                          & F.col("lead_time_days").isNotNull())
-        return d.groupBy("order_month", "supplier_id").agg(
-            (F.count(F.lit(1)) * sign).cast("bigint").alias("total_shipments"),
-            (F.count_if("otif_erp") * sign).cast("bigint").alias("otif_count"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = set(self.shipments.merge(batch))
         ids = batch.select("shipment_id")
@@ -102,20 +98,23 @@ class ShipmentScoring:
         current = self.shipments.read(buckets).join(ids, "shipment_id", "left_semi")
         orders = self.orders.join(current.select("order_id").distinct(), "order_id", "left_semi")
         new_scores = self._score_with(orders, current)
-        if self.scored.exists():
-            bucket_scores = self.scored.read(buckets)
-            old_scores = bucket_scores.join(ids, "shipment_id", "left_semi")
-            kept = bucket_scores.join(ids, "shipment_id", "left_anti")
-        else:
-            old_scores = kept = new_scores.limit(0)
-        delta = (self._monthly_delta(new_scores, 1)
-                 .unionByName(self._monthly_delta(old_scores, -1))
-                 .groupBy("order_month", "supplier_id")
-                 .agg(F.sum("total_shipments").alias("total_shipments"),
-                      F.sum("otif_count").alias("otif_count"))
-                 .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
-        # Old folders are never removed, so ``old_scores`` stays readable after
-        # the commit below and the delta can be evaluated lazily.
+        bucket_scores = (self.scored.read(buckets) if self.scored.exists()
+                         else new_scores.limit(0))
+        old_scores = bucket_scores.join(ids, "shipment_id", "left_semi")
+        kept = bucket_scores.join(ids, "shipment_id", "left_anti")
+        # The monthly change of this batch is recorded under its batch id
+        # before the scores move on. A replayed batch finds its record and
+        # keeps it: recomputing after the scores were replaced would see no
+        # change. Old score folders are never removed, so the lazy
+        # ``old_scores`` still reads the previous state here.
+        key = str(batch_id)
+        if key not in self.deltas.recorded():
+            delta = (self._monthly(new_scores, 1).unionByName(self._monthly(old_scores, -1))
+                     .groupBy("order_month", "supplier_id")
+                     .agg(F.sum("total_shipments").alias("total_shipments"),
+                          F.sum("otif_count").alias("otif_count"))
+                     .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
+            self.deltas.commit(delta, F.lit(key), replaced=[key])
         bucket = self.shipments.bucket_of()
         self.scored.commit(kept.unionByName(new_scores), bucket, replaced=buckets)
         waiting = current.join(self.orders.select("order_id"), "order_id", "left_anti")
@@ -123,25 +122,23 @@ class ShipmentScoring:
                  if self.pending.exists() else waiting.limit(0).select("shipment_id", "order_id"))
         self.pending.commit(still.unionByName(waiting.select("shipment_id", "order_id")), bucket,
                             replaced=buckets)
-        self._apply_monthly(delta)
 
-    def _apply_monthly(self, delta: DataFrame) -> None:
-        months = sorted({r["order_month"].isoformat()
-                         for r in delta.select("order_month").distinct().collect()})
-        if not months:
-            return
-        old = self.monthly.read(months) if self.monthly.exists() else delta.limit(0)
-        new = (old.unionByName(delta).groupBy("order_month", "supplier_id")
-                  .agg(F.sum("total_shipments").alias("total_shipments"),
-                       F.sum("otif_count").alias("otif_count"))
-                  .filter(F.col("total_shipments") > 0))
-        self.monthly.commit(new, F.col("order_month"), replaced=months)
+    @staticmethod
+    def _monthly(scored: DataFrame, sign: int) -> DataFrame:
+        d = scored.filter((F.col("order_status") == "DELIVERED")
+                          & F.col("lead_time_days").isNotNull())
+        return d.groupBy("order_month", "supplier_id").agg(
+            (F.count(F.lit(1)) * sign).cast("bigint").alias("total_shipments"),
+            (F.count_if("otif_erp") * sign).cast("bigint").alias("otif_count"))
 
     def scores(self) -> DataFrame:
         return self.scored.read().select(*SCORE_COLUMNS)
 
     def monthly_otif(self) -> DataFrame:
-        m = self.monthly.read()
+        m = (self.deltas.read().groupBy("order_month", "supplier_id")
+             .agg(F.sum("total_shipments").cast("bigint").alias("total_shipments"),
+                  F.sum("otif_count").cast("bigint").alias("otif_count"))
+             .filter(F.col("total_shipments") > 0))
         return m.select("order_month", "supplier_id", "total_shipments", "otif_count",
                         pct("otif_count", "total_shipments", 2).alias("otif_rate"))
 

@@ -55,3 +55,18 @@ def test_question_stream(spark, odd_dir, tmp_path):
     h = pipelines.run_question_routing(spark, f"{src}/*", str(tmp_path / "run"), glob="*.parquet",
                                        files_per_trigger=1)
     _same(h.result(), rules.question_intents(spark, odd_dir))
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
+    ships = read_table(spark, odd_dir, "shipments")
+    parts = _split(ships, 2, "r")
+    orders = pipelines._current_orders(spark, odd_dir)
+    h = pipelines.ShipmentScoring(spark, orders, str(tmp_path / "state"), buckets=4)
+    h(parts[0], 0)
+    h(parts[1], 1)
+    first = h.monthly_otif()
+    scores = h.scores()
+    h(parts[1], 1)  # the same batch id again, as after a stop before the checkpoint
+    _same(h.monthly_otif(), first)
+    _same(h.scores(), scores)
+    _same(h.scores(), facts.shipment_scores(spark, odd_dir))
