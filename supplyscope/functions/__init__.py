@@ -1,0 +1 @@
+"""Column expressions: rates, half-up rounding, weighting and labels."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: version resolution, size-checked joins, graph walks."""

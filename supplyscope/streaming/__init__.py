@@ -1,0 +1 @@
+"""Structured Streaming pipelines."""
