@@ -100,3 +100,20 @@ class Inputs:
     @cached_property
     def registry(self) -> DataFrame:
         return self.current("metric_registry")
+
+    @classmethod
+    def from_ingested(cls, spark: SparkSession, data_dir: str, store_dir: str) -> "Inputs":
+        """Inputs whose current tables are the ones ``ingest_raw_tables`` published.
+
+        Reports then skip the per-report version resolution (a shuffle of
+        every fact row keyed by id): it ran once per load instead. Metadata
+        tables are still read from ``data_dir``.
+        """
+        from supplyscope.sources.store import PartitionedTable
+        run = PartitionedTable(spark, f"{store_dir}/published").read().collect()[0]["run"]
+        names = ["purchase_orders", "shipments", "suppliers", "parts", "customers", "plants",
+                 "questions"]
+        current = {n: spark.read.schema(read_table(spark, data_dir, n).schema)
+                   .parquet(f"{run}/current/{n}") for n in names}
+        return cls(spark, data_dir, current=current)
+
