@@ -157,42 +157,48 @@ def otif_detail(spark, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- long KPI frame
 
-def _scoped(df: DataFrame, metric: str, num: F.Column, den: F.Column,
-            scale: float = 100.0) -> DataFrame:
-    """One metric per scope (overall, supplier, supplier region) via grouping sets."""
-    g = df.groupingSets([["supplier_id"], ["supplier_region"], []],
-                        "supplier_id", "supplier_region")
-    agg = g.agg(num.alias("_n"), den.alias("_d"),
-                F.grouping_id("supplier_id", "supplier_region").alias("_g"))
+def _metric_rows(df: DataFrame, metric: str, num: F.Column, den: F.Column,
+                 scale: float = 100.0) -> DataFrame:
+    """Mart rows as (metric, supplier, region, numerator, denominator, scale)."""
+    return df.select(F.lit(metric).alias("metric"), "supplier_id", "supplier_region",
+                     num.cast("double").alias("_n"), den.cast("double").alias("_d"),
+                     F.lit(scale).alias("_k"))
+
+
+def kpi_long_of(marts) -> DataFrame:
+    """All metrics of all scopes in one grouping-sets aggregate over the
+    marts' numerator and denominator rows (one aggregation stage, not one
+    per metric)."""
+    rows = reduce(DataFrame.unionByName, [
+        _metric_rows(marts.erp_otif, "erp_otif", F.col("otif_count"), F.col("total_shipments")),
+        _metric_rows(marts.logistics_otif, "logistics_otif", F.col("otif_count"),
+                     F.col("total_shipments")),
+        _metric_rows(marts.supplier_otif, "supplier_otif", F.col("otif_count"),
+                     F.col("total_shipments")),
+        _metric_rows(marts.canonical_otif, "conflict_rate", F.col("conflicted_shipments"),
+                     F.col("total_shipments")),
+        _metric_rows(marts.fill_rate, "fill_rate", F.col("total_qty_shipped"),
+                     F.col("total_qty_ordered")),
+        _metric_rows(marts.lead_time, "lead_time",
+                     F.col("avg_lead_time_days") * F.col("total_shipments"),
+                     F.col("total_shipments"), scale=1.0),
+        _metric_rows(marts.revenue_at_risk, "risk_pct", F.col("revenue_at_risk"),
+                     F.col("total_order_value")),
+    ])
+    g = rows.groupingSets([["metric", "supplier_id"], ["metric", "supplier_region"], ["metric"]],
+                          "metric", "supplier_id", "supplier_region")
+    agg = g.agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"), F.max("_k").alias("_k"),
+                F.grouping_id("metric", "supplier_id", "supplier_region").alias("_g"))
     scope = (F.when(F.col("_g") == 1, "supplier").when(F.col("_g") == 2, "region")
              .otherwise("overall"))
     entity = (F.when(F.col("_g") == 1, F.col("supplier_id"))
               .when(F.col("_g") == 2, F.col("supplier_region")).otherwise(F.lit("ALL")))
-    return (agg.select(scope.alias("scope"), entity.alias("entity"), F.lit(metric).alias("metric"),
-                       round_half_up(ratio("_n", "_d", scale), 1).alias("value"))
+    value = round_half_up(F.when(F.col("_d") != 0, F.col("_k") * F.col("_n") / F.col("_d")), 1)
+    return (agg.select(scope.alias("scope"), entity.alias("entity"), "metric",
+                       value.alias("value"))
                .filter(F.col("entity").isNotNull() & F.col("value").isNotNull()))
 
 
-def kpi_long_of(marts) -> DataFrame:
-    parts = [
-        _scoped(marts.erp_otif, "erp_otif", F.sum("otif_count"), F.sum("total_shipments")),
-        _scoped(marts.logistics_otif, "logistics_otif", F.sum("otif_count"),
-                F.sum("total_shipments")),
-        _scoped(marts.supplier_otif, "supplier_otif", F.sum("otif_count"),
-                F.sum("total_shipments")),
-        _scoped(marts.canonical_otif, "conflict_rate", F.sum("conflicted_shipments"),
-                F.sum("total_shipments")),
-        _scoped(marts.fill_rate, "fill_rate", F.sum("total_qty_shipped"),
-                F.sum("total_qty_ordered")),
-        _scoped(marts.lead_time, "lead_time",
-                F.sum(F.col("avg_lead_time_days") * F.col("total_shipments")),
-                F.sum("total_shipments"), scale=1.0),
-        _scoped(marts.revenue_at_risk, "risk_pct", F.sum("revenue_at_risk"),
-                F.sum("total_order_value")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def kpi_long(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """KPIs per scope and entity (overall, each supplier, each supplier region)
     in long form: the input of status bands, alerts and insights."""
