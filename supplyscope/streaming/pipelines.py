@@ -55,6 +55,9 @@ class ShipmentScoring:
     they replace), so late rows update their earlier months.
     """
 
+    # Fold the per-batch monthly changes once more than this many are live.
+    COMPACT_AFTER = 32
+
     MONTHLY_SCHEMA = T.StructType([
         T.StructField("order_month", T.DateType()), T.StructField("supplier_id", T.StringType()),
         T.StructField("total_shipments", T.LongType()), T.StructField("otif_count", T.LongType())])
@@ -122,6 +125,24 @@ class ShipmentScoring:
                  if self.pending.exists() else waiting.limit(0).select("shipment_id", "order_id"))
         self.pending.commit(still.unionByName(waiting.select("shipment_id", "order_id")), bucket,
                             replaced=buckets)
+        if len(self.deltas.state()) > self.COMPACT_AFTER:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recorded monthly changes into one partition.
+
+        One commit replaces all folded batch partitions at once, so a stop
+        leaves either the old or the new layout; folded batch ids stay
+        recorded, so a replay of one of them still does not count it twice.
+        """
+        live = sorted(self.deltas.state())
+        if len(live) <= 1:
+            return
+        total = (self.deltas.read().groupBy("order_month", "supplier_id")
+                 .agg(F.sum("total_shipments").cast("bigint").alias("total_shipments"),
+                      F.sum("otif_count").cast("bigint").alias("otif_count"))
+                 .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
+        self.deltas.commit(total, F.lit(f"folded-{len(self.deltas.recorded())}"), replaced=live)
 
     @staticmethod
     def _monthly(scored: DataFrame, sign: int) -> DataFrame:

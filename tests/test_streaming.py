@@ -68,5 +68,9 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     scores = h.scores()
     h(parts[1], 1)  # the same batch id again, as after a stop before the checkpoint
     _same(h.monthly_otif(), first)
+    h.compact()
+    assert len(h.deltas.state()) == 1
+    h(parts[1], 1)  # a replay after folding still counts nothing twice
+    _same(h.monthly_otif(), first)
     _same(h.scores(), scores)
     _same(h.scores(), facts.shipment_scores(spark, odd_dir))
