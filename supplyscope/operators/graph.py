@@ -2,8 +2,9 @@
 
 Each round joins the frontier to the edges, drops nodes already reached
 (``left_anti``) and stops when the frontier is empty, so cycles terminate
-after at most (number of nodes) rounds. The reached set is checkpointed every
-few rounds to keep the query plan from growing with the depth of the graph.
+after at most (number of nodes) rounds. Every frontier is checkpointed and the
+reached set every few rounds, so the plan does not grow with the depth of the
+graph.
 """
 
 from __future__ import annotations
@@ -32,11 +33,12 @@ def reachable(edges: DataFrame, start: DataFrame, start_hops: int,
     hops = start_hops
     while True:
         hops += 1
+        # Each round's frontier is written once (eager checkpoint), so the
+        # emptiness test and the next round read it instead of recomputing
+        # every earlier round.
         nxt = (frontier.join(links, frontier["node"] == links["src"])
                        .select(F.col("tgt").alias("node")).distinct()
-                       .join(reached, "node", "left_anti"))
-        if hops % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
+                       .join(reached, "node", "left_anti")).checkpoint()
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(hops)))

@@ -46,3 +46,15 @@ def test_depth_orphans_and_flows(spark):
     up = rows(lineage.upstream_of(nodes, edges, "b"), "src_node")
     assert up == {"a": {"src_node": "a", "layer": "Bronze", "weight": 4},
                   "c": {"src_node": "c", "layer": "Gold", "weight": 1}}
+
+
+def test_long_chain_walk_cuts_lineage(spark):
+    # Made-up chain n0 -> n1 -> ... -> n19 with a loop back to n5: deeper than
+    # the checkpoint interval of the walk.
+    edges = spark.createDataFrame(
+        [(i, f"n{i}", f"n{i + 1}", 1) for i in range(19)] + [(99, "n19", "n5", 1)],
+        "edge_id long, src_node string, tgt_node string, weight int")
+    nodes = spark.createDataFrame([(f"n{i}", "Gold", None) for i in range(20)],
+                                  "node_id string, layer string, schema_name string")
+    got = {r["node_id"]: r["hops"] for r in lineage.impact_closure_of(nodes, edges, "n0").collect()}
+    assert got == {f"n{i}": i for i in range(1, 20)}
