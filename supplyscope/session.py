@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,8 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/supplyscope/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A name for a fresh folder for one run of ``job`` below the checkpoint root.
+
+    Spark creates it with the first table written there.
+    """
+    return f"{checkpoint_root(spark)}/supplyscope/{job}/{uuid.uuid4().hex}"
