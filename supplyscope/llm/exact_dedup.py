@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 
 from supplyscope.session import new_work_dir
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition of the state reserves some megabytes, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def bare_text() -> Column:
@@ -43,15 +47,17 @@ def update_groups(spark: SparkSession, arrivals: str, path: str) -> DataFrame:
         # A replayed batch writes its folder again.
         groups.write.mode("overwrite").parquet(f"{path}/groups/batch={batch}")
 
-    before = spark.conf.get(STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE}
     schema = spark.read.parquet(arrivals).schema
-    spark.conf.set(STORE, ROCKSDB)
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         (spark.readStream.schema(schema).parquet(arrivals).groupBy("digest").agg(*best())
          .writeStream.outputMode("update").option("checkpointLocation", f"{path}/state")
          .trigger(availableNow=True).foreachBatch(publish).start().awaitTermination())
     finally:
-        spark.conf.set(STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     groups = f"digest binary, group_size long, rank {schema['rank'].dataType.simpleString()}, batch long"
     return (spark.read.schema(groups).parquet(f"{path}/groups").groupBy("digest")
             .agg(F.max_by(F.struct("group_size", "rank"), "batch").alias("g"))
