@@ -8,22 +8,23 @@ text. The tokenizer's own word splitting starts afresh there, so pieces also
 split into words as they do inside the whole text. If a vocabulary has a token
 that crosses such a place, texts of that vocabulary are encoded whole.
 
-Pieces repeat far more often than texts, so each worker keeps the ids of recent
-pieces. The store is emptied when it holds ``KEPT_PIECES``; that bounds memory
-and changes no result.
+Pieces repeat far more often than texts, so each worker keeps the ids of the first
+``KEPT_PIECES`` pieces that it meets, the frequent ones among them. The bound limits
+memory and changes no result.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-KEPT_PIECES = 300_000
+KEPT_PIECES = 400_000
 WORDS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
@@ -72,9 +73,9 @@ class PieceEncoder(dict):
             ids = self.core._core_bpe.encode_single_piece(piece.encode())
         else:
             ids = self.core.encode_ordinary(piece)
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        self[piece] = packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < KEPT_PIECES:
+            self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:

@@ -41,7 +41,7 @@ BLOCKS = "shard int, block long, planes array<binary>, doc_ids array<long>, doc_
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """The four byte planes of unsigned 32-bit ids, each compressed."""
     rows = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
-    pack = zstandard.ZstdCompressor(level=3)
+    pack = zstandard.ZstdCompressor(level=1)
     return [pack.compress(np.ascontiguousarray(rows[:, k]).tobytes()) for k in range(4)]
 
 
