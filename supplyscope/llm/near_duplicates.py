@@ -99,6 +99,18 @@ def sketch_keys(shingles: np.ndarray, bands: list[tuple[int, int]]) -> np.ndarra
     return np.concatenate(keys)
 
 
+def whole_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of at least four bits per shingle, a power of two long."""
+    size = 1 << max(6, int(4 * len(shingles)).bit_length())
+    bits = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The same set's sketch with fewer bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def sketch_documents(docs: DataFrame, width: int, sizes: Sizes) -> DataFrame:
     """``doc_id``, ``n``, ``node`` (hash of the set) and ``keys`` of each document.
 
@@ -132,7 +144,7 @@ def differences(members: DataFrame, width: int, keep_far: bool) -> DataFrame:
     ``members`` has ``pivot``, ``node``, ``text``, the pivot's own row included.
     Rows stream past sorted by pivot, so only the pivot's set is held. Unless
     ``keep_far``, ``diff`` is null for members far from the pivot (over a third of
-    their size).
+    their size), and members that aren't close to it (over a fifth) have a ``sketch``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, base = None, None
@@ -144,32 +156,32 @@ def differences(members: DataFrame, width: int, keep_far: bool) -> DataFrame:
                     pivot, base = p, found
                 diff = np.setxor1d(found, base, assume_unique=True)
                 near = keep_far or 3 * len(diff) <= len(found)
+                apart = not keep_far and 5 * len(diff) > len(found)
                 out.append((p, node, len(found), len(base), len(diff),
-                            diff.view(np.int64) if near else None))
+                            diff.view(np.int64) if near else None,
+                            whole_sketch(found).tobytes() if apart else None))
             if out:
-                kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+                kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                    names=["pivot", "node", "n", "n_pivot", "d", "diff"])
+                    names=["pivot", "node", "n", "n_pivot", "d", "diff", "sketch"])
 
     ordered = (members.withColumn("later", F.col("node") != F.col("pivot"))
                .repartition("pivot").sortWithinPartitions("pivot", "later", "node"))
     return ordered.select("pivot", "node", "text").mapInArrow(
-        run, "pivot long, node long, n long, n_pivot long, d long, diff array<long>")
+        run, "pivot long, node long, n long, n_pivot long, d long, diff array<long>, sketch binary")
 
 
-def leaders(members: DataFrame, width: int, sizes: Sizes) -> DataFrame:
-    """Split buckets (``key``, ``node``, ``text``) into families (``pivot``, ``node``).
+def leaders(members: DataFrame, sizes: Sizes) -> DataFrame:
+    """Split buckets (``key``, ``node``, ``n``, ``sketch``) into families (``pivot``, ``node``).
 
     Any two linked sets of a bucket share a family. Only the sketches of one
     bucket are held at a time.
     """
-    def families(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        n = np.array([len(x) for x in sets])
-        words = int(n.max()) // 16 + 1
-        sketches = np.stack([np.packbits((np.bincount(
-            (x % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1).astype(np.uint8)
-        ).view(np.uint64) for x in sets])
+    def families(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+        nodes, n = [r[0] for r in rows], np.array([r[1] for r in rows])
+        words = min(len(r[2]) for r in rows) // 8
+        sketches = np.stack([folded(np.frombuffer(r[2], np.uint64), words) for r in rows])
         # Most differing shingles between a set and any partner.
         reach = sizes.allowed(n + n * sizes.den / sizes.num)
         led, out = np.zeros(len(n), bool), []
@@ -182,24 +194,24 @@ def leaders(members: DataFrame, width: int, sizes: Sizes) -> DataFrame:
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+        def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+            pairs = families(rows)
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], names=["pivot", "node"])
+                [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["pivot", "node"])
 
-        key, nodes, sets = None, [], []
+        key, rows = None, []
         for batch in batches:
-            for k, node, text in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "text"))):
-                if k != key and nodes:
-                    yield packed(families(nodes, sets))
-                    nodes, sets = [], []
+            for k, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "n", "sketch"))):
+                if k != key and rows:
+                    yield found(rows)
+                    rows = []
                 key = k
-                nodes.append(node)
-                sets.append(shingle_set(text, width))
-        if nodes:
-            yield packed(families(nodes, sets))
+                rows.append(row)
+        if rows:
+            yield found(rows)
 
-    return (members.select("key", "node", "text").repartition("key").sortWithinPartitions("key", "node")
-            .mapInArrow(run, "pivot long, node long").distinct())
+    return (members.select("key", "node", "n", "sketch").repartition("key")
+            .sortWithinPartitions("key", "node").mapInArrow(run, "pivot long, node long").distinct())
 
 
 def family_links(near: DataFrame, sizes: Sizes) -> DataFrame:
@@ -268,10 +280,10 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
 
     near = compared(buckets.select("pivot", "node"), "near", keep_far=False)
     # A member far from the pivot links only with members that aren't close to it.
-    left = (buckets.join(near.select("pivot", "node", F.expr("5 * d > n").alias("apart"),
-                                     F.col("diff").isNull().alias("far")), ["pivot", "node"])
-            .withColumn("open", F.max("far").over(key)).filter("open and apart").select("key", "node"))
-    far = compared(leaders(left.join(texts, "node"), width, sizes), "far", keep_far=True)
+    left = (buckets.join(near.select("pivot", "node", "n", "sketch", F.col("diff").isNull().alias("far")),
+                         ["pivot", "node"])
+            .withColumn("open", F.max("far").over(key)).filter("open and sketch is not null"))
+    far = compared(leaders(left, sizes), "far", keep_far=True)
     links = None
     for found in (near, far):
         star = found.filter("linked and node != pivot").select(F.col("pivot").alias("a"),
