@@ -1,9 +1,9 @@
 """Rate, rounding and weighting expressions shared by every report.
 
-All rounding is half-up on the decimal value: the ratio is first fixed to six
-decimals (``DECIMAL(18,6)``), then rounded. Rounding a binary double directly
-would turn 0.285 into 0.28 in some engines because 0.285 is stored as
-0.28499999...; the decimal step removes that representation error.
+All rounding is half-up and happens once. Percentages are rounded from the exact
+counts or amounts by whole-number division. Other values come as doubles, whose
+last digits are noise (0.285 is stored as 0.28499999...), so they are first read to
+``READ`` decimals, far beyond any digit that is reported.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+READ = "decimal(28,12)"
+
+
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def round_half_up(x: Column | str, digits: int) -> Column:
     """Round half-up to ``digits`` decimals and return a double."""
-    return F.round(col_(x).cast("decimal(18,6)"), digits).cast("double")
+    return F.round(col_(x).cast(READ), digits).cast("double")
 
 
 def ratio(part: Column | str, whole: Column | str, scale: float = 100.0) -> Column:
@@ -28,8 +31,12 @@ def ratio(part: Column | str, whole: Column | str, scale: float = 100.0) -> Colu
 
 
 def pct(part: Column | str, whole: Column | str, digits: int) -> Column:
-    """Percentage rounded half-up, null on a zero or null denominator."""
-    return round_half_up(ratio(part, whole), digits)
+    """Percentage of exact numbers rounded half-up, null on a zero or null denominator."""
+    p, w = (col_(c).cast("decimal(22,4)") for c in (part, whole))
+    # Half of the last digit is added before dividing: (2 * p * 10**n + w) div (2 * w).
+    steps = F.call_function("div", F.abs(p) * F.lit(200 * 10 ** digits) + F.abs(w), F.abs(w) * F.lit(2))
+    signed = F.when((p < 0) != (w < 0), -steps).otherwise(steps)
+    return F.when(w != 0, signed.cast("double") / F.lit(float(10 ** digits)))
 
 
 def pct_or_zero(part: Column | str, whole: Column | str, digits: int) -> Column:

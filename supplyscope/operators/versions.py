@@ -11,7 +11,9 @@ rule above. The rows are hash-partitioned on the id first, so the aggregate
 runs in parallel on the shuffled partitions rather than in the scan tasks
 (repeats are a few percent of the rows, so a map-side combine would save
 little), and the result stays partitioned by the id for the joins that
-follow. An id carries a handful of versions, so no group can grow large even
+follow (``partitioned``; the key is then returned as grouped, by which Spark knows
+the partitioning). Dimensions are joined on keys that repeat in the other table; they
+go without, so that such a join shuffles both sides and can split a hot key. An id carries a handful of versions, so no group can grow large even
 when one supplier or customer dominates the data.
 """
 
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: str, version: str = "updated_at") -> DataFrame:
+def latest_version(df: DataFrame, key: str, version: str = "updated_at",
+                   partitioned: bool = True) -> DataFrame:
     """One row per ``key``: the newest version, ties to the largest row."""
     cols = df.columns
     ordering = [version] + cols
     packed = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(ordering)])
     best = df.repartition(key).groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._{i + 1}").alias(c) for i, c in enumerate(cols)])
+    return best.select(*[F.col(key) if partitioned and c == key else F.col(f"_best._{i + 1}").alias(c)
+                         for i, c in enumerate(cols)])
 

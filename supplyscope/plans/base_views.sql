@@ -76,9 +76,9 @@ mart_erp_otif AS (
          d.reliability_score, a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, a.total_orders, a.total_shipments,
          a.on_time_count, a.in_full_count, a.otif_count,
-         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate,
-         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS in_full_rate,
-         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate
+         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate,
+         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS in_full_rate,
+         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS otif_rate
   FROM (SELECT order_month, supplier_id, plant_id, customer_segment, customer_country,
                COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_shipments,
                COUNT_IF(on_time_erp) AS on_time_count, COUNT_IF(in_full) AS in_full_count,
@@ -92,9 +92,9 @@ mart_logistics_otif AS (
          d.reliability_score, a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, a.carrier, a.total_orders, a.total_shipments,
          a.on_time_count, a.in_full_count, a.otif_count,
-         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate,
-         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS in_full_rate,
-         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate
+         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate,
+         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS in_full_rate,
+         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS otif_rate
   FROM (SELECT order_month, supplier_id, plant_id, customer_segment, customer_country, carrier,
                COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_shipments,
                COUNT_IF(on_time_logistics) AS on_time_count, COUNT_IF(in_full) AS in_full_count,
@@ -108,9 +108,9 @@ mart_supplier_otif AS (
          d.reliability_score, a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, a.total_orders, a.total_shipments,
          a.on_time_count, a.in_full_count, a.otif_count,
-         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate,
-         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS in_full_rate,
-         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate
+         CAST(ROUND(CAST(100.0 * on_time_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate,
+         CAST(ROUND(CAST(100.0 * in_full_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS in_full_rate,
+         CAST(ROUND(CAST(100.0 * otif_count / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS otif_rate
   FROM (SELECT order_month, supplier_id, plant_id, customer_segment, customer_country,
                COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_shipments,
                COUNT_IF(on_time_supplier) AS on_time_count, COUNT_IF(in_full) AS in_full_count,
@@ -131,13 +131,13 @@ mart_canonical_otif AS (
          d.reliability_score, a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, k.canonical_metric_id, k.canonical_definition,
          k.canonical_owner, a.total_orders, a.total_shipments,
-         CAST(ROUND(CAST(100.0 * n_otif / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate_canonical,
-         CAST(ROUND(CAST(100.0 * n_erp / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate_erp,
-         CAST(ROUND(CAST(100.0 * n_log / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate_logistics,
-         CAST(ROUND(CAST(100.0 * n_sup / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS on_time_rate_supplier,
-         CAST(ROUND(CAST(100.0 * n_full / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS in_full_rate,
+         CAST(ROUND(CAST(100.0 * n_otif / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS otif_rate_canonical,
+         CAST(ROUND(CAST(100.0 * n_erp / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate_erp,
+         CAST(ROUND(CAST(100.0 * n_log / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate_logistics,
+         CAST(ROUND(CAST(100.0 * n_sup / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS on_time_rate_supplier,
+         CAST(ROUND(CAST(100.0 * n_full / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS in_full_rate,
          a.conflicted_shipments,
-         CAST(ROUND(CAST(100.0 * conflicted_shipments / NULLIF(total_shipments, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS conflict_rate
+         CAST(ROUND(CAST(100.0 * conflicted_shipments / NULLIF(total_shipments, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS conflict_rate
   FROM (SELECT order_month, supplier_id, plant_id, customer_segment, customer_country,
                COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_shipments,
                COUNT_IF(otif_erp) AS n_otif, COUNT_IF(on_time_erp) AS n_erp,
@@ -152,11 +152,11 @@ mart_lead_time AS (
   SELECT a.order_month, a.supplier_id, d.supplier_name, d.supplier_country, d.supplier_region,
          d.reliability_score, a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, a.total_orders, a.total_shipments,
-         CAST(ROUND(CAST(a_avg AS DECIMAL(18,6)), 1) AS DOUBLE) AS avg_lead_time_days,
-         CAST(ROUND(CAST(a_med AS DECIMAL(18,6)), 1) AS DOUBLE) AS median_lead_time_days,
+         CAST(ROUND(CAST(a_avg AS DECIMAL(28,12)), 1) AS DOUBLE) AS avg_lead_time_days,
+         CAST(ROUND(CAST(a_med AS DECIMAL(28,12)), 1) AS DOUBLE) AS median_lead_time_days,
          a.min_lead_time_days, a.max_lead_time_days,
-         CAST(ROUND(CAST(a_p95 AS DECIMAL(18,6)), 1) AS DOUBLE) AS p95_lead_time_days,
-         CAST(ROUND(CAST(a_sd AS DECIMAL(18,6)), 1) AS DOUBLE) AS stddev_lead_time_days
+         CAST(ROUND(CAST(a_p95 AS DECIMAL(28,12)), 1) AS DOUBLE) AS p95_lead_time_days,
+         CAST(ROUND(CAST(a_sd AS DECIMAL(28,12)), 1) AS DOUBLE) AS stddev_lead_time_days
   FROM (SELECT order_month, supplier_id, plant_id, customer_segment, customer_country,
                COUNT(DISTINCT order_id) AS total_orders, COUNT(*) AS total_shipments,
                AVG(lead_time_days) AS a_avg,
@@ -204,8 +204,8 @@ mart_fill_rate AS (
          a.plant_id, p.plant_name, p.plant_country, p.plant_region,
          a.customer_segment, a.customer_country, a.total_orders, a.total_shipments,
          a.total_qty_ordered, a.total_qty_shipped, a.total_shortfall_qty, a.fully_filled_orders,
-         CAST(ROUND(CAST(100.0 * total_qty_shipped / NULLIF(total_qty_ordered, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS fill_rate,
-         CAST(ROUND(CAST(100.0 * fully_filled_orders / NULLIF(total_orders, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS perfect_order_rate,
+         CAST(ROUND(CAST(100.0 * total_qty_shipped / NULLIF(total_qty_ordered, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS fill_rate,
+         CAST(ROUND(CAST(100.0 * fully_filled_orders / NULLIF(total_orders, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS perfect_order_rate,
          a.shortfall_revenue
   FROM (SELECT f.order_month, f.supplier_id, f.plant_id, c.segment AS customer_segment,
                c.country AS customer_country, COUNT(*) AS total_orders,
@@ -227,8 +227,8 @@ mart_revenue_at_risk AS (
          a.at_risk_orders, a.revenue_at_risk, a.late_delivery_orders, a.late_delivery_revenue,
          a.short_shipped_orders, a.short_shipped_revenue, a.overdue_open_orders,
          a.overdue_open_revenue,
-         CAST(ROUND(CAST(100.0 * at_risk_orders / NULLIF(total_orders, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS at_risk_rate,
-         CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS revenue_at_risk_pct
+         CAST(ROUND(CAST(100.0 * at_risk_orders / NULLIF(total_orders, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS at_risk_rate,
+         CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS revenue_at_risk_pct
   FROM (SELECT r.order_month, r.supplier_id, r.plant_id, c.segment AS customer_segment,
                c.country AS customer_country, COUNT(*) AS total_orders,
                CAST(SUM(order_value) AS DECIMAL(38,2)) AS total_order_value,
@@ -247,12 +247,12 @@ mart_revenue_at_risk AS (
 ),
 kpi_headline_v AS (
 SELECT
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_erp_otif), 0.0) AS erp_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_logistics_otif), 0.0) AS logistics_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_supplier_otif), 0.0) AS supplier_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(conflicted_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_canonical_otif), 0.0) AS conflict_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_fill_rate), 0.0) AS fill_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM mart_lead_time), 0.0) AS avg_lead_time,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_erp_otif), 0.0) AS erp_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_logistics_otif), 0.0) AS logistics_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_supplier_otif), 0.0) AS supplier_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(conflicted_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_canonical_otif), 0.0) AS conflict_rate,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_fill_rate), 0.0) AS fill_rate,
+  COALESCE((SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM mart_lead_time), 0.0) AS avg_lead_time,
   COALESCE((SELECT CAST(SUM(revenue_at_risk) AS DECIMAL(38,2)) FROM mart_revenue_at_risk), 0) AS revenue_at_risk,
   COALESCE((SELECT CAST(SUM(total_order_value) AS DECIMAL(38,2)) FROM mart_revenue_at_risk), 0) AS total_order_value,
   COALESCE((SELECT 100.0 * CAST(SUM(revenue_at_risk) AS DOUBLE) / NULLIF(CAST(SUM(total_order_value) AS DOUBLE), 0) FROM mart_revenue_at_risk), 0.0) AS risk_pct,
@@ -273,7 +273,7 @@ s AS (
   UNION ALL SELECT 'supplier', supplier_id, metric, SUM(n), SUM(d), MAX(k) FROM m GROUP BY supplier_id, metric
   UNION ALL SELECT 'region', supplier_region, metric, SUM(n), SUM(d), MAX(k) FROM m GROUP BY supplier_region, metric
 )
-SELECT scope, entity, metric, CAST(ROUND(CAST(k * n / d AS DECIMAL(18,6)), 1) AS DOUBLE) AS value
+SELECT scope, entity, metric, CAST(ROUND(CAST(k * n / d AS DECIMAL(28,12)), 1) AS DOUBLE) AS value
 FROM s WHERE entity IS NOT NULL AND d <> 0
 ),
 top_suppliers_risk_v AS (
@@ -293,25 +293,25 @@ otif_detail_v AS (
   UNION ALL SELECT 'SUPPLIER', SUM(otif_count), SUM(total_shipments) FROM mart_supplier_otif
 )
 SELECT definition, CAST(COALESCE(passed, 0) AS BIGINT) AS passed, CAST(COALESCE(total, 0) AS BIGINT) AS total,
-       CAST(ROUND(CAST(100.0 * passed / NULLIF(total, 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS otif_rate
+       CAST(ROUND(CAST(100.0 * passed / NULLIF(total, 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS otif_rate
 FROM d
 ),
 fill_detail_v AS (
 SELECT CAST(COALESCE(SUM(total_qty_ordered), 0) AS BIGINT) AS total_qty_ordered,
        CAST(COALESCE(SUM(total_qty_shipped), 0) AS BIGINT) AS total_qty_shipped,
-       CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS fill_rate,
-       CAST(ROUND(CAST(100.0 * SUM(fully_filled_orders) / NULLIF(SUM(total_orders), 0) AS DECIMAL(18,6)), 2) AS DOUBLE) AS perfect_order_rate
+       CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS fill_rate,
+       CAST(ROUND(CAST(100.0 * SUM(fully_filled_orders) / NULLIF(SUM(total_orders), 0) AS DECIMAL(28,12)), 2) AS DOUBLE) AS perfect_order_rate
 FROM mart_fill_rate
 ),
 lead_time_range_v AS (
-SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS avg_lead_time,
+SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) AS avg_lead_time,
        MIN(min_lead_time_days) AS min_lead_time, MAX(max_lead_time_days) AS max_lead_time
 FROM mart_lead_time
 ),
 supplier_otif_league_v AS (
   WITH a AS (
   SELECT supplier_name, supplier_region, CAST(SUM(total_shipments) AS BIGINT) AS shipments,
-         CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS otif
+         CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) AS otif
   FROM mart_erp_otif GROUP BY ALL
 )
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY otif ASC NULLS LAST, supplier_name ASC NULLS LAST, supplier_region ASC NULLS LAST) AS INTEGER) AS rank,
@@ -321,7 +321,7 @@ FROM a
 lead_time_by_region_v AS (
   WITH a AS (
   SELECT supplier_region, CAST(SUM(total_shipments) AS BIGINT) AS shipments,
-         CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS avg_lead_time
+         CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) AS avg_lead_time
   FROM mart_lead_time GROUP BY supplier_region
 ),
 b AS (
@@ -343,7 +343,7 @@ supplier_risk_profile_v AS (
          CAST(SUM(overdue_open_orders) AS BIGINT) AS overdue_open_orders, CAST(SUM(overdue_open_revenue) AS DECIMAL(38,2)) AS overdue_open_revenue
   FROM mart_revenue_at_risk GROUP BY ALL
 )
-SELECT *, COALESCE(CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(18,6)), 1) AS DOUBLE), 0.0) AS risk_pct,
+SELECT *, COALESCE(CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(28,12)), 1) AS DOUBLE), 0.0) AS risk_pct,
        CAST(total_order_value - revenue_at_risk AS DECIMAL(38,2)) AS safe_revenue
 FROM a
 )

@@ -70,6 +70,22 @@ def formula_to_spark(text: str, as_of: dt.date) -> str:
                   flags=re.IGNORECASE)
 
 
+def null_on_zero(text: str) -> str:
+    """Formula text whose divisors are null instead of zero."""
+    parts = re.split(r"('[^']*')|(/)", text)
+    parts = [x for x in parts if x]
+    for k in range(len(parts) - 2, -1, -1):
+        if parts[k] == "/":
+            rest = "".join(parts[k + 1:])
+            end = re.match(r"\s*[\w.]*", rest).end()
+            depth = 0
+            while end < len(rest) and (depth or rest[end] == "("):
+                depth += {"(": 1, ")": -1}.get(rest[end], 0)
+                end += 1
+            parts[k + 1:] = [f" NULLIF({rest[:end].strip()}, 0)", rest[end:]]
+    return "".join(parts)
+
+
 def formula_rows(inputs: Inputs) -> DataFrame:
     """Current orders (alias ``o``) left-joined to current shipments (alias ``s``)."""
     o = inputs.orders.alias("o")
@@ -89,7 +105,7 @@ def metric_eval_of(inputs: Inputs, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     valid: list[tuple[str, str, str]] = []
     status: dict[str, str] = {}
     for r in reg:
-        expr_text = formula_to_spark(r["metric_sql"] or "", as_of)
+        expr_text = null_on_zero(formula_to_spark(r["metric_sql"] or "", as_of))
         try:
             rows.agg(F.expr(expr_text).cast("double")).schema
             valid.append((r["metric_id"], f"_m{len(valid)}", expr_text))

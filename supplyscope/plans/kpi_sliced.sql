@@ -8,12 +8,12 @@ f AS (SELECT * FROM mart_fill_rate WHERE supplier_region IN ('APAC', 'NA') AND c
 t AS (SELECT * FROM mart_lead_time WHERE supplier_region IN ('APAC', 'NA') AND customer_segment IN ('Enterprise')),
 r AS (SELECT * FROM mart_revenue_at_risk WHERE supplier_region IN ('APAC', 'NA') AND customer_segment IN ('Enterprise'))
 SELECT
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM e), 0.0) AS erp_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM l), 0.0) AS logistics_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM s), 0.0) AS supplier_otif,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(conflicted_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM c), 0.0) AS conflict_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM f), 0.0) AS fill_rate,
-  COALESCE((SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) FROM t), 0.0) AS avg_lead_time,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM e), 0.0) AS erp_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM l), 0.0) AS logistics_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(otif_count) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM s), 0.0) AS supplier_otif,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(conflicted_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM c), 0.0) AS conflict_rate,
+  COALESCE((SELECT CAST(ROUND(CAST(100.0 * SUM(total_qty_shipped) / NULLIF(SUM(total_qty_ordered), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM f), 0.0) AS fill_rate,
+  COALESCE((SELECT CAST(ROUND(CAST(SUM(avg_lead_time_days * total_shipments) / NULLIF(SUM(total_shipments), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) FROM t), 0.0) AS avg_lead_time,
   COALESCE((SELECT CAST(SUM(revenue_at_risk) AS DECIMAL(38,2)) FROM r), 0) AS revenue_at_risk,
   COALESCE((SELECT CAST(SUM(total_order_value) AS DECIMAL(38,2)) FROM r), 0) AS total_order_value,
   COALESCE((SELECT 100.0 * CAST(SUM(revenue_at_risk) AS DOUBLE) / NULLIF(CAST(SUM(total_order_value) AS DOUBLE), 0) FROM r), 0.0) AS risk_pct,

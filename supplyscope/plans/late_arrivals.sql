@@ -16,5 +16,5 @@ u AS (
          OR COALESCE(updated_at >= CAST(month + INTERVAL 2 MONTH AS TIMESTAMP), FALSE) FROM s
 )
 SELECT table_name, month, COUNT(*) AS rows, COUNT_IF(late) AS late_rows,
-       CAST(ROUND(CAST(100.0 * COUNT_IF(late) / COUNT(*) AS DECIMAL(18,6)), 2) AS DOUBLE) AS late_pct
+       CAST(ROUND(CAST(100.0 * COUNT_IF(late) / COUNT(*) AS DECIMAL(28,12)), 2) AS DOUBLE) AS late_pct
 FROM u GROUP BY table_name, month

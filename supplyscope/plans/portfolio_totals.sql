@@ -11,6 +11,6 @@ a AS (
          CAST(COALESCE(SUM(overdue_open_revenue), 0) AS DECIMAL(38,2)) AS overdue_open_revenue
   FROM mart_revenue_at_risk
 )
-SELECT *, COALESCE(CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(18,6)), 1) AS DOUBLE), 0.0) AS risk_pct,
+SELECT *, COALESCE(CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(28,12)), 1) AS DOUBLE), 0.0) AS risk_pct,
        CAST(total_order_value - revenue_at_risk AS DECIMAL(38,2)) AS safe_revenue
 FROM a

@@ -10,5 +10,5 @@ a AS (
   FROM mart_revenue_at_risk GROUP BY supplier_region
 )
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue_at_risk DESC, supplier_region ASC NULLS LAST) AS INTEGER) AS rank, *,
-       CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS risk_pct
+       CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(CAST(total_order_value AS DOUBLE), 0) AS DECIMAL(28,12)), 1) AS DOUBLE) AS risk_pct
 FROM a

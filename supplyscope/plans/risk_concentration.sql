@@ -13,7 +13,7 @@ r AS (
   FROM a CROSS JOIN t
 )
 SELECT CAST(rn AS INTEGER) AS rank, supplier_id, supplier_name, supplier_region, revenue_at_risk,
-       CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(tov, 0) AS DECIMAL(18,6)), 1) AS DOUBLE) AS risk_pct,
-       CAST(ROUND(CAST(share AS DECIMAL(18,6)), 1) AS DOUBLE) AS share_pct,
-       CAST(ROUND(CAST(SUM(share) OVER (ORDER BY rn) AS DECIMAL(18,6)), 1) AS DOUBLE) AS cumulative_share_pct
+       CAST(ROUND(CAST(100.0 * CAST(revenue_at_risk AS DOUBLE) / NULLIF(tov, 0) AS DECIMAL(28,12)), 1) AS DOUBLE) AS risk_pct,
+       CAST(ROUND(CAST(share AS DECIMAL(28,12)), 1) AS DOUBLE) AS share_pct,
+       CAST(ROUND(CAST(SUM(share) OVER (ORDER BY rn) AS DECIMAL(28,12)), 1) AS DOUBLE) AS cumulative_share_pct
 FROM r WHERE rn <= 5

@@ -14,9 +14,6 @@ from supplyscope.sources.tables import VERSIONED, read_table
 # Dimension tables whose size decides whether a join broadcasts them.
 DIMENSIONS = ["suppliers", "customers", "plants", "parts"]
 
-# Stored row counts by the exact list of files they were counted from.
-_COUNTS: dict[tuple[str, ...], int] = {}
-
 
 class Inputs:
     """Lazily built DataFrames over one folder of input tables.
@@ -41,20 +38,14 @@ class Inputs:
 
         The dimension tables are counted together in one job on first use;
         parquet answers counts from file footers, so no data is scanned.
-        Counts are remembered per list of input files for the process, so
-        repeated reports over unchanged files do not count again.
+        Counts are remembered for this object only: a table may be replaced under
+        the same path later.
         """
         if name not in self._rows:
             names = [name] + [t for t in DIMENSIONS if t != name and t not in self._rows]
-            files = {t: tuple(sorted(self.raw(t).inputFiles())) for t in names}
-            todo = [t for t in names if files[t] not in _COUNTS]
-            if todo:
-                parts = [self.raw(t).agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(t).alias("t"), "n") for t in todo]
-                for r in reduce(DataFrame.unionByName, parts).collect():
-                    _COUNTS[files[r["t"]]] = r["n"]
-            for t in names:
-                self._rows[t] = _COUNTS[files[t]]
+            parts = [self.raw(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+                     for t in names]
+            self._rows |= {r["t"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
         return self._rows[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -70,7 +61,8 @@ class Inputs:
         if name not in VERSIONED:
             return self.raw(name)
         if name not in self._current:
-            self._current[name] = latest_version(self.raw(name), VERSIONED[name])
+            self._current[name] = latest_version(self.raw(name), VERSIONED[name],
+                                                 partitioned=name not in DIMENSIONS)
         return self._current[name]
 
     @cached_property

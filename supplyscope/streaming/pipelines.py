@@ -8,10 +8,10 @@ the arrival order, and a replayed batch changes nothing. Progress lives in the
 stream checkpoint; because every store write is an idempotent merge committed
 before the checkpoint advances, a restart neither loses nor repeats rows.
 
-State is kept in tables rather than in executor memory, so it grows with the
-data on storage; each micro-batch rewrites only the buckets it touches and
-records its monthly change under its batch id, so the work per batch follows
-the batch, and a replay after a stop at any point changes nothing.
+State is kept in tables rather than in executor memory. A micro-batch rewrites the
+buckets that it touches. Orders are fixed for one run: every run first scores the stored
+shipments again with the current orders, which covers orders that changed or arrived
+after their shipments. Monthly figures are computed from the scores, so both always agree.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ from supplyscope.sources.tables import SCHEMAS, VERSIONED, read_table
 def file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
     """A table's files in ``source_dir`` read as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter",
-                                                            glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    # The pattern names files or folders of part files.
+    return reader.parquet(f"{source_dir}/{glob or table + '*.parquet'}")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -46,122 +46,48 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class ShipmentScoring:
-    """foreachBatch handler: current shipments, their scores and monthly ERP OTIF.
+    """foreachBatch handler: current shipments and their scores.
 
-    Per micro-batch: merge the batch into the shipment store; re-score the
-    batch's shipments (plus those whose order has since appeared) against the
-    current orders and replace them in their buckets of the scored table;
-    record the batch's change to monthly ERP OTIF (new scores minus the scores
-    they replace), so late rows update their earlier months.
+    Merges each micro-batch into the shipment store, scores its shipments against the
+    current orders and replaces them in their buckets of the scored table. Both steps
+    give the same tables when a batch is replayed.
     """
 
-    # Fold the per-batch monthly changes once more than this many are live.
-    COMPACT_AFTER = 32
-
-    MONTHLY_SCHEMA = T.StructType([
-        T.StructField("order_month", T.DateType()), T.StructField("supplier_id", T.StringType()),
-        T.StructField("total_shipments", T.LongType()), T.StructField("otif_count", T.LongType())])
-
     def __init__(self, spark: SparkSession, orders: DataFrame, root: str, buckets: int = 64):
-        self.spark = spark
         self.orders = orders.select(*ORDER_COLUMNS)
-        self.root = root.rstrip("/")
-        self.shipments = VersionedTable(spark, f"{self.root}/shipments", "shipment_id",
+        root = root.rstrip("/")
+        self.shipments = VersionedTable(spark, f"{root}/shipments", "shipment_id",
                                         SCHEMAS["shipments"], buckets)
         no_rows = spark.createDataFrame([], SCHEMAS["shipments"])
-        self.scored = PartitionedTable(spark, f"{self.root}/scored", self._score(no_rows).schema)
-        self.pending = PartitionedTable(spark, f"{self.root}/pending",
-                                        T.StructType([T.StructField("shipment_id", T.StringType()),
-                                                      T.StructField("order_id", T.StringType())]))
-        # Per-batch changes of monthly ERP OTIF, one partition per batch id;
-        # the monthly table is their sum (rows are months x suppliers, small).
-        self.deltas = PartitionedTable(spark, f"{self.root}/monthly_changes", self.MONTHLY_SCHEMA)
+        self.scored = PartitionedTable(spark, f"{root}/scored", self._score(no_rows).schema)
 
     def _score(self, ships: DataFrame) -> DataFrame:
-        return self._score_with(self.orders, ships)
+        return score_shipments(self.orders, ships).select(*SCORE_COLUMNS)
 
-    @staticmethod
-    def _score_with(orders: DataFrame, ships: DataFrame) -> DataFrame:
-        return score_shipments(orders, ships).select(*SCORE_COLUMNS)
+    def score_again(self) -> None:
+        """Score all stored shipments against the current orders."""
+        if buckets := sorted(self.shipments.table.state()):
+            self.scored.commit(self._score(self.shipments.read()), self.shipments.bucket_of(),
+                               replaced=buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        touched = set(self.shipments.merge(batch))
-        ids = batch.select("shipment_id")
-        if self.pending.exists():
-            ready = self.pending.read().join(self.orders.select("order_id"), "order_id",
-                                             "left_semi")
-            touched |= set(self.shipments.touched(ready))
-            ids = ids.unionByName(ready.select("shipment_id"))
-        if not touched:
-            return
-        buckets = sorted(touched)
-        ids = ids.distinct()
-        # Only the shipments of this batch (and those whose order has appeared)
-        # are scored again; the rest of each touched bucket is carried over.
-        current = self.shipments.read(buckets).join(ids, "shipment_id", "left_semi")
-        orders = self.orders.join(current.select("order_id").distinct(), "order_id", "left_semi")
-        new_scores = self._score_with(orders, current)
-        bucket_scores = (self.scored.read(buckets) if self.scored.exists()
-                         else new_scores.limit(0))
-        old_scores = bucket_scores.join(ids, "shipment_id", "left_semi")
-        kept = bucket_scores.join(ids, "shipment_id", "left_anti")
-        # The monthly change of this batch is recorded under its batch id
-        # before the scores move on. A replayed batch finds its record and
-        # keeps it: recomputing after the scores were replaced would see no
-        # change. Old score folders are never removed, so the lazy
-        # ``old_scores`` still reads the previous state here.
-        key = str(batch_id)
-        if key not in self.deltas.recorded():
-            delta = (self._monthly(new_scores, 1).unionByName(self._monthly(old_scores, -1))
-                     .groupBy("order_month", "supplier_id")
-                     .agg(F.sum("total_shipments").alias("total_shipments"),
-                          F.sum("otif_count").alias("otif_count"))
-                     .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
-            self.deltas.commit(delta, F.lit(key), replaced=[key])
-        bucket = self.shipments.bucket_of()
-        self.scored.commit(kept.unionByName(new_scores), bucket, replaced=buckets)
-        waiting = current.join(self.orders.select("order_id"), "order_id", "left_anti")
-        still = (self.pending.read(buckets).join(ids, "shipment_id", "left_anti")
-                 if self.pending.exists() else waiting.limit(0).select("shipment_id", "order_id"))
-        self.pending.commit(still.unionByName(waiting.select("shipment_id", "order_id")), bucket,
-                            replaced=buckets)
-        if len(self.deltas.state()) > self.COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the recorded monthly changes into one partition.
-
-        One commit replaces all folded batch partitions at once, so a stop
-        leaves either the old or the new layout; folded batch ids stay
-        recorded, so a replay of one of them still does not count it twice.
-        """
-        live = sorted(self.deltas.state())
-        if len(live) <= 1:
+        buckets = self.shipments.merge(batch)
+        if not buckets:
             return
-        total = (self.deltas.read().groupBy("order_month", "supplier_id")
-                 .agg(F.sum("total_shipments").cast("bigint").alias("total_shipments"),
-                      F.sum("otif_count").cast("bigint").alias("otif_count"))
-                 .filter((F.col("total_shipments") != 0) | (F.col("otif_count") != 0)))
-        self.deltas.commit(total, F.lit(f"folded-{len(self.deltas.recorded())}"), replaced=live)
-
-    @staticmethod
-    def _monthly(scored: DataFrame, sign: int) -> DataFrame:
-        d = scored.filter((F.col("order_status") == "DELIVERED")
-                          & F.col("lead_time_days").isNotNull())
-        return d.groupBy("order_month", "supplier_id").agg(
-            (F.count(F.lit(1)) * sign).cast("bigint").alias("total_shipments"),
-            (F.count_if("otif_erp") * sign).cast("bigint").alias("otif_count"))
+        ids = batch.select("shipment_id").distinct()
+        new = self._score(self.shipments.read(buckets).join(ids, "shipment_id", "left_semi"))
+        kept = self.scored.read(buckets).join(ids, "shipment_id", "left_anti")
+        self.scored.commit(kept.unionByName(new), self.shipments.bucket_of(), replaced=buckets)
 
     def scores(self) -> DataFrame:
         return self.scored.read().select(*SCORE_COLUMNS)
 
     def monthly_otif(self) -> DataFrame:
-        m = (self.deltas.read().groupBy("order_month", "supplier_id")
-             .agg(F.sum("total_shipments").cast("bigint").alias("total_shipments"),
-                  F.sum("otif_count").cast("bigint").alias("otif_count"))
-             .filter(F.col("total_shipments") > 0))
-        return m.select("order_month", "supplier_id", "total_shipments", "otif_count",
-                        pct("otif_count", "total_shipments", 2).alias("otif_rate"))
+        delivered = self.scores().filter((F.col("order_status") == "DELIVERED")
+                                         & F.col("lead_time_days").isNotNull())
+        return (delivered.groupBy("order_month", "supplier_id")
+                .agg(F.count(F.lit(1)).alias("total_shipments"), F.count_if("otif_erp").alias("otif_count"))
+                .withColumn("otif_rate", pct("otif_count", "total_shipments", 2)))
 
 
 def run_shipment_scoring(spark: SparkSession, source_dir: str, orders: DataFrame, root: str,
@@ -171,6 +97,7 @@ def run_shipment_scoring(spark: SparkSession, source_dir: str, orders: DataFrame
     # Current orders are resolved once per run (a reliable checkpoint), not
     # once per micro-batch.
     handler = ShipmentScoring(spark, orders.checkpoint(), f"{root}/state", buckets)
+    handler.score_again()
     stream = file_stream(spark, source_dir, "shipments", glob, files_per_trigger)
     _run(stream, handler, f"{root}/checkpoint")
     return handler

@@ -84,15 +84,20 @@ def test_ref_and_cardinality_checks_match_duckdb(spark, folder):
     con = duck_for(folder)
     ents = dict(con.execute("SELECT entity_type_id, MIN(source_table) FROM entity_types "
                             "GROUP BY 1").fetchall())
-    rels = {r[0]: r for r in con.execute(
-        "SELECT DISTINCT relationship_id, from_entity_type_id, to_entity_type_id, join_column_from, "
-        "join_column_to, cardinality FROM relationship_types").fetchall()}
-    refs = {r["relationship_id"]: r for r in governance.ref_checks(spark, folder).collect()}
-    cards = {r["relationship_id"]: r for r in governance.cardinality_checks(spark, folder).collect()}
-    ids = [r[0] for r in con.execute("SELECT relationship_id FROM relationship_types").fetchall()]
-    if len(set(ids)) != len(rels):
-        pytest.skip("a relationship id carries two different definitions")
-    for rid, (_, fe, te, fc, tc, card) in rels.items():
+    rels = con.execute(
+        "SELECT relationship_id, from_entity_type_id, to_entity_type_id, join_column_from, "
+        "join_column_to, cardinality FROM relationship_types").fetchall()
+    found = {}
+    for kind, check in (("refs", governance.ref_checks), ("cards", governance.cardinality_checks)):
+        for r in check(spark, folder).collect():
+            found.setdefault((kind, r["relationship_id"]), []).append(r)
+    twice = {r[0] for r in rels if len({x for x in rels if x[0] == r[0]}) > 1}
+    for rid in {r[0] for r in rels}:
+        rows = sum(r[0] == rid for r in rels)
+        assert len(found["refs", rid]) == len(found["cards", rid]) == rows
+    # Rows of an id with two definitions can't be told apart in the result.
+    for rid, fe, te, fc, tc, card in (r for r in rels if r[0] not in twice):
+        refs, cards = ({rid: found[kind, rid][0]} for kind in ("refs", "cards"))
         ft, tt = ents.get(fe), ents.get(te)
         cols_f = {c[0] for c in con.execute(f"DESCRIBE {ft}").fetchall()} if ft else set()
         cols_t = {c[0] for c in con.execute(f"DESCRIBE {tt}").fetchall()} if tt else set()

@@ -68,9 +68,22 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, tmp_path):
     scores = h.scores()
     h(parts[1], 1)  # the same batch id again, as after a stop before the checkpoint
     _same(h.monthly_otif(), first)
-    h.compact()
-    assert len(h.deltas.state()) == 1
-    h(parts[1], 1)  # a replay after folding still counts nothing twice
-    _same(h.monthly_otif(), first)
     _same(h.scores(), scores)
     _same(h.scores(), facts.shipment_scores(spark, odd_dir))
+
+
+def test_folder_tables_and_late_orders(spark, odd_dir, tmp_path):
+    """Part files in a table folder are read; shipments are scored once their order arrives,
+    also in a run without new shipments."""
+    ships = read_table(spark, odd_dir, "shipments")
+    ships.repartition(3).write.parquet(str(tmp_path / "in/shipments.parquet"))
+    current = pipelines._current_orders(spark, odd_dir)
+    half = current.filter(F.crc32(F.col("order_id").cast("binary")) % 2 == 0)
+    args = str(tmp_path / "in"), str(tmp_path / "run")
+    first = pipelines.run_shipment_scoring(spark, args[0], half, args[1], buckets=4)
+    seen = first.scores().count()
+    h = pipelines.run_shipment_scoring(spark, args[0], current, args[1], buckets=4)
+    assert 0 < seen < h.scores().count()
+    _same(h.scores(), facts.shipment_scores(spark, odd_dir))
+    assert (h.monthly_otif().agg(F.sum("total_shipments")).first()[0]
+            == h.scores().filter("order_status = 'DELIVERED' and lead_time_days is not null").count())
