@@ -252,6 +252,12 @@ class MartSet:
         }[name]()
 
 
+def read_stored(spark: SparkSession, build_dir: str, name: str) -> DataFrame:
+    """A table of a build with its stored schema; an empty one has no data files."""
+    schema = spark.read.parquet(f"{build_dir}/_schemas/{name}").schema
+    return spark.read.schema(schema).parquet(f"{build_dir}/{name}").select(*schema.names)
+
+
 class StoredMarts:
     """Marts read back from a build written by ``refresh_marts``.
 
@@ -264,7 +270,7 @@ class StoredMarts:
         self.build_dir = build_dir.rstrip("/")
 
     def by_name(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.build_dir}/{name}")
+        df = read_stored(self.spark, self.build_dir, name)
         return df.select("order_month", *[c for c in df.columns if c != "order_month"])
 
     erp_otif = property(lambda self: self.by_name("mart_erp_otif"))

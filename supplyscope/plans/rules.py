@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.plans import kpi
@@ -335,37 +335,36 @@ def insights_of(marts) -> DataFrame:
     """
     h = kpi.headline_of(marts)
     e, lg, s = F.col("erp_otif"), F.col("logistics_otif"), F.col("supplier_otif")
-    spread = s - e
+
+    def said(pattern: str, *values: Column) -> Column:
+        return F.format_string(pattern, *values)
+
+    def level(value: Column, danger: float, warning: float) -> Column:
+        """Level of a value that is better the lower it is."""
+        return F.when(value > danger, "danger").when(value > warning, "warning").otherwise("success")
+
+    conflict, risk, lead, fill = (F.col(c) for c in ("conflict_rate", "risk_pct", "avg_lead_time",
+                                                     "fill_rate"))
     head_rows = [
         ("definition_gap", "otif_spread",
-         F.concat(F.lit("Supplier OTIF is "), F.format_number(spread, 1),
-                  F.lit(" points above ERP OTIF")),
-         F.when(spread > 30, "danger").otherwise("warning"), spread),
+         said("The same shipments score %.1f points better by the supplier's promise than by ours", s - e),
+         level(s - e, 30, 10), s - e),
         ("definition_gap", "erp_otif",
-         F.concat(F.lit("ERP OTIF at "), F.format_number(e, 1), F.lit("% - "),
-                  F.when(e < 50, "below").otherwise("above"), F.lit(" industry average")),
-         F.when(e < 30, "danger").when(e < 70, "warning").otherwise("success"), e),
+         said("%.1f of 100 shipments kept the date promised to the customer, in full", e),
+         level(100 - e, 70, 30), e),
         ("definition_gap", "logistics_otif",
-         F.concat(F.lit("Logistics OTIF at "), F.format_number(lg, 1), F.lit("%")),
-         F.when(lg < 50, "warning").otherwise("success"), lg),
+         said("%.1f of 100 shipments kept the carrier's own date, in full", lg),
+         level(100 - lg, 70, 50), lg),
         ("definition_gap", "conflict_rate",
-         F.concat(F.lit("Conflict rate "), F.format_number(F.col("conflict_rate"), 1),
-                  F.lit("% of delivered shipments")),
-         F.when(F.col("conflict_rate") > 50, "danger").otherwise("warning"),
-         F.col("conflict_rate")),
+         said("For %.1f of 100 deliveries the three definitions disagree on lateness", conflict),
+         level(conflict, 50, 10), conflict),
         ("risk", "revenue_at_risk",
-         F.concat(F.lit("$"), F.format_number(F.col("revenue_at_risk") / 1e6, 1),
-                  F.lit("M revenue at risk ("), F.format_number(F.col("risk_pct"), 1),
-                  F.lit("%)")),
-         F.lit("danger"), F.col("risk_pct")),
+         said("Late, short or overdue orders hold %.1f percent of all order value", risk),
+         level(risk, 40, 15), risk),
         ("lead_time", "avg_lead_time",
-         F.concat(F.lit("Average lead time "), F.format_number(F.col("avg_lead_time"), 1),
-                  F.lit(" days")),
-         F.when(F.col("avg_lead_time") < 15, "success").otherwise("warning"),
-         F.col("avg_lead_time")),
+         said("From order to delivery takes %.1f days on average", lead), level(lead, 30, 15), lead),
         ("supplier", "fill_rate",
-         F.concat(F.lit("Fill rate "), F.format_number(F.col("fill_rate"), 1), F.lit("%")),
-         F.when(F.col("fill_rate") > 95, "success").otherwise("warning"), F.col("fill_rate")),
+         said("%.1f of 100 ordered units were shipped", fill), level(100 - fill, 15, 5), fill),
     ]
     cards = h.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("category"), F.lit(i).alias("insight"), t.alias("title"),
@@ -375,24 +374,23 @@ def insights_of(marts) -> DataFrame:
     drv = dominant_risk_driver_of(marts).filter(F.col("scope_id") == "ALL").select(
         F.lit("risk").alias("category"), F.lit("dominant_driver").alias("insight"),
         F.concat(F.initcap(F.regexp_replace("driver", "_", " ")),
-                 F.lit(" is the main risk driver")).alias("title"),
+                 F.lit(" orders hold most of the value at risk")).alias("title"),
         F.lit("warning").alias("level"), F.col("driver_revenue").cast("double").alias("value"))
     region = kpi.worst_region_of(marts).select(
         F.lit("risk").alias("category"), F.lit("worst_region").alias("insight"),
         F.concat(F.coalesce("supplier_region", F.lit("Unknown")),
-                 F.lit(" leads risk exposure")).alias("title"),
+                 F.lit(" suppliers hold more value at risk than any other region")).alias("title"),
         F.lit("warning").alias("level"), F.col("risk_pct").alias("value"))
     top = kpi.risk_concentration_of(marts, 3).select(
         F.lit("supplier").alias("category"),
         F.concat(F.lit("at_risk_supplier_"), F.col("rank")).alias("insight"),
-        F.concat(F.lit("#"), F.col("rank"), F.lit(" at-risk supplier: "),
-                 F.coalesce("supplier_name", F.lit("Unknown"))).alias("title"),
+        F.concat(F.coalesce("supplier_name", F.lit("Unknown")),
+                 F.lit(" is number "), F.col("rank"), F.lit(" by value at risk")).alias("title"),
         F.when(F.col("risk_pct") > 80, "danger").otherwise("warning").alias("level"),
         F.col("risk_pct").alias("value"))
     slow = kpi.lead_time_by_region_of(marts).filter("is_slowest").select(
         F.lit("lead_time").alias("category"), F.lit("slowest_region").alias("insight"),
-        F.concat(F.lit("Slowest region: "), F.coalesce("supplier_region", F.lit("Unknown"))
-                 ).alias("title"),
+        F.concat(F.lit("Deliveries take longest from "), F.coalesce("supplier_region", F.lit("Unknown"))).alias("title"),
         F.lit("warning").alias("level"), F.col("avg_lead_time").alias("value"))
     return reduce(DataFrame.unionByName, [cards, drv, region, top, slow])
 

@@ -96,7 +96,7 @@ class PartitionedTable:
         if self.schema is None:
             self.schema = df.schema
         txn = f"{self.root}/data/{uuid.uuid4().hex}"
-        (df.withColumn(PART, part_col.cast("string"))
+        (df.withColumn(PART, part_col.cast("string")).hint("rebalance", PART)
            .write.mode("errorifexists").partitionBy(PART).parquet(txn))
         try:
             files = self.spark.read.parquet(txn).inputFiles()
