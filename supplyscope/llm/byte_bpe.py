@@ -71,9 +71,15 @@ class PieceEncoder(dict):
         word = piece[1:] if piece[0] == " " else piece
         if word.isalpha():
             ids = self.core._core_bpe.encode_single_piece(piece.encode())
+        elif word[:-1].isalpha() and not word[-1].isalnum():
+            return self._keep(piece, self[piece[:-1]] + self[piece[-1]])  # a word and its comma
+        elif piece[0] == "\n" and piece[1:].isalpha():
+            return self._keep(piece, self["\n"] + self[piece[1:]])
         else:
             ids = self.core.encode_ordinary(piece)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return self._keep(piece, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _keep(self, piece: str, packed: bytes) -> bytes:
         if len(self) < KEPT_PIECES:
             self[piece] = packed
         return packed
