@@ -3,13 +3,14 @@
 Two documents link when the Jaccard similarity of their sets of word shingles
 is at least ``num / den``. Equal sets are merged first. For the others:
 
-1. **Sketch.** Each shingle toggles one bit, so the Hamming distance of two
-   sketches never exceeds the symmetric difference of the sets.
+1. **Sketch.** A sketch has a number of words. Each shingle picks one and flips the
+   bits of its hash in it. A shingle that two sets don't share changes one word at most,
+   so sketches never differ in more words than the sets differ in shingles.
 2. **Join.** Similar sets have similar sizes, so sizes are split into bands. A
    link in a band allows at most ``d`` differing shingles, hence at most ``d``
-   differing bits: of ``d + 1`` words of the sketch at least one is equal in
-   both. Documents meet on (band, position, word). A document whose partners
-   may lie in the band below is entered there too.
+   differing words: of more than ``d`` words at least one is equal in both. Documents
+   meet on (band, position, word). A document whose partners may lie in the band
+   below is entered there too.
 3. **Verify.** A bucket never emits its pairs. Its smallest member is the pivot
    and each member is compared with the pivot only, which yields the shingles
    in which the two differ. By the triangle inequality, links between members
@@ -89,13 +90,21 @@ class Sizes:
 
 
 def sketch_keys(shingles: np.ndarray, bands: list[tuple[int, int]]) -> np.ndarray:
-    """One key per band and word of the parity sketch."""
+    """One key per band and word of the parity sketch.
+
+    Words without a set bit are equal in many unrelated documents. The sketch has
+    ``spare`` words more than needed, so linked sets agree in more than ``spare`` words,
+    and a set with no more empty words than that also meets its partners elsewhere.
+    """
     keys = [np.zeros(0, np.uint64)]
     for band, words in bands:
-        bits = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
-        sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
+        spare = -(-words // 10)
+        words += spare
+        sketch = np.zeros(words, np.uint64)
+        np.bitwise_xor.at(sketch, (shingles % np.uint64(words)).astype(np.int64), mix(shingles))
         place = np.uint64(band << 40) + np.arange(words, dtype=np.uint64)
-        keys.append(mix(mix(place + np.uint64(1)) ^ sketch))
+        made = mix(mix(place + np.uint64(1)) ^ sketch)
+        keys.append(made if (sketch == 0).sum() > spare else made[sketch != 0])
     return np.concatenate(keys)
 
 
