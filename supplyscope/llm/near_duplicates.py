@@ -70,6 +70,11 @@ class Sizes:
 
     def __init__(self, num: int, den: int, growth: float = 1.25):
         self.num, self.den = num, den
+        # Most differing shingles towards any partner, as a share of a set's size.
+        reach = (den - num) / num
+        # If a set is ``far`` from a pivot, its partners are ``apart`` from it: the pivot
+        # distance of two partners differs by the reach at most.
+        self.far, self.apart = 3 * reach, 2 * reach * num / den
         self.edges = [1]
         while self.edges[-1] < 1 << 40:
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * growth)))
@@ -147,13 +152,13 @@ def sketch_documents(docs: DataFrame, width: int, sizes: Sizes) -> DataFrame:
             .mapInArrow(run, "doc_id long, n long, node long, keys array<long>"))
 
 
-def differences(members: DataFrame, width: int, keep_far: bool) -> DataFrame:
+def differences(members: DataFrame, width: int, sizes: Sizes, keep_far: bool) -> DataFrame:
     """How each member's set differs from its pivot's.
 
     ``members`` has ``pivot``, ``node``, ``text``, the pivot's own row included.
     Rows stream past sorted by pivot, so only the pivot's set is held. Unless
-    ``keep_far``, ``diff`` is null for members far from the pivot (over a third of
-    their size), and members that aren't close to it (over a fifth) have a ``sketch``.
+    ``keep_far``, ``diff`` is null for members far from the pivot, and members that a
+    far one could link with have a ``sketch``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, base = None, None
@@ -164,8 +169,8 @@ def differences(members: DataFrame, width: int, keep_far: bool) -> DataFrame:
                 if p != pivot:
                     pivot, base = p, found
                 diff = np.setxor1d(found, base, assume_unique=True)
-                near = keep_far or 3 * len(diff) <= len(found)
-                apart = not keep_far and 5 * len(diff) > len(found)
+                near = keep_far or len(diff) <= sizes.far * len(found)
+                apart = not keep_far and len(diff) >= sizes.apart * len(found)
                 out.append((p, node, len(found), len(base), len(diff),
                             diff.view(np.int64) if near else None,
                             whole_sketch(found).tobytes() if apart else None))
@@ -284,7 +289,7 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
                    .join(wanted, "doc_id").select("node", "text"), "texts")
 
     def compared(pairs: DataFrame, name: str, keep_far: bool) -> DataFrame:
-        found = stored(differences(pairs.distinct().join(texts, "node"), width, keep_far), name)
+        found = stored(differences(pairs.distinct().join(texts, "node"), width, sizes, keep_far), name)
         return found.withColumn("linked", F.col("d") <= sizes.allowed(F.col("n") + F.col("n_pivot")))
 
     near = compared(buckets.select("pivot", "node"), "near", keep_far=False)
