@@ -45,6 +45,7 @@ from supplyscope.llm.hashing import mix, prefix_sums, span_hashes
 from supplyscope.session import new_work_dir
 
 FAMILY_ROWS = 20_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 IN_WORD = np.ones(256, bool)
@@ -269,16 +270,22 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable by links)."""
     spark, sizes = docs.sparkSession, Sizes(num, den)
     path = path or new_work_dir(spark, "near_duplicates")
-    sketches = sketch_documents(docs, width, sizes)
-    sketches.write.parquet(f"{path}/sketches")
-    sketches = spark.read.schema(sketches.schema).parquet(f"{path}/sketches")
-    sets = (sketches.filter("n > 0").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")))
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{path}/{name}")
+        # Later steps read the written table, so the shuffles behind it can go at once
+        # instead of filling the executors' disks until the driver collects garbage.
+        before = spark.conf.get(SHUFFLE_CLEANUP, None)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            table.write.parquet(f"{path}/{name}")
+        finally:
+            spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.schema(table.schema).parquet(f"{path}/{name}")
 
+    sketches = stored(sketch_documents(docs, width, sizes), "sketches")
+    sets = (sketches.filter("n > 0").groupBy("node")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")))
+
     key = Window.partitionBy("key")
     buckets = stored(sketches.select("node", F.explode("keys").alias("key"))
                      .withColumn("pivot", F.min("node").over(key))
