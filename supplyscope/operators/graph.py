@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyscope.session import checkpoint_root
+
 CHECKPOINT_EVERY = 8
 
 
@@ -24,6 +26,7 @@ def reachable(edges: DataFrame, start: DataFrame, start_hops: int,
     they only appear if a cycle leads back to them, with that cycle's length.
     Returns ``node``, ``hops``.
     """
+    checkpoint_root(edges.sparkSession)
     links = edges.select("src", "tgt").distinct()
     frontier = start.select("node").distinct()
     if include_start:

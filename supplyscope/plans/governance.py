@@ -256,9 +256,11 @@ def ref_checks_of(inputs: Inputs) -> DataFrame:
             continue
         child = inputs.raw(src[0]).select(F.col(src[1]).cast("string").alias("_v"))
         parent = inputs.raw(dst[0]).select(F.col(dst[1]).cast("string").alias("_v")).distinct()
-        lost = child.filter(F.col("_v").isNotNull()).join(parent, "_v", "left_anti")
-        counts = lost.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                          F.countDistinct("_v").alias("orphan_keys"))
+        # Counted per value first, so a frequent value is one row of the join.
+        lost = (child.filter(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("n"))
+                .join(parent, "_v", "left_anti"))
+        counts = lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
+                          F.count(F.lit(1)).alias("orphan_keys"))
         total = child.agg(F.count(F.lit(1)).alias("child_rows"))
         parts.append(total.crossJoin(counts).select(
             F.lit(r["relationship_id"]).alias("relationship_id"),

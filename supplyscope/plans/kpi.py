@@ -563,10 +563,15 @@ def fill_detail(spark, data_dir: str) -> DataFrame:
     return fill_detail_of(MartSet.of(spark, data_dir))
 
 
-def supplier_otif_league_of(marts) -> DataFrame:
-    agg = marts.erp_otif.groupBy("supplier_name", "supplier_region").agg(
+def supplier_otif_of(marts) -> DataFrame:
+    """Shipments and ERP OTIF per supplier name and region, without a ranking."""
+    return marts.erp_otif.groupBy("supplier_name", "supplier_region").agg(
         _sum_long("total_shipments").alias("shipments"),
         pct(F.sum("otif_count"), F.sum("total_shipments"), 1).alias("otif"))
+
+
+def supplier_otif_league_of(marts) -> DataFrame:
+    agg = supplier_otif_of(marts)
     w = Window.orderBy(F.col("otif").asc_nulls_last(), F.col("supplier_name").asc_nulls_last(),
                        F.col("supplier_region").asc_nulls_last())
     return agg.select(F.row_number().over(w).alias("rank"), "supplier_name", "supplier_region",

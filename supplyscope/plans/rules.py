@@ -114,9 +114,11 @@ def threshold_alerts(spark, data_dir: str, conflict: float = 50.0, risk: float =
 
 
 def entity_alerts_of(marts, otif: float = 40.0, lead: float = 15.0) -> DataFrame:
-    league = kpi.supplier_otif_league_of(marts).filter(F.col("otif") < otif)
-    low = league.agg(F.min_by(F.struct("supplier_name", "otif"), "rank").alias("w"),
-                     F.count(F.lit(1)).alias("affected")).filter(F.col("affected") > 0)
+    # The worst supplier comes from an aggregate, in the league's order, names that are null last.
+    worst = F.struct("otif", F.col("supplier_name").isNull(), "supplier_name")
+    low = (kpi.supplier_otif_of(marts).filter(F.col("otif") < otif)
+           .agg(F.min_by(F.struct("supplier_name", "otif"), worst).alias("w"),
+                F.count(F.lit(1)).alias("affected")).filter(F.col("affected") > 0))
     sup = low.select(F.lit("supplier_otif").alias("alert"), F.lit("warning").alias("severity"),
                      F.col("w.supplier_name").alias("entity"), F.col("w.otif").alias("value"),
                      F.col("affected").cast("bigint").alias("affected"))
