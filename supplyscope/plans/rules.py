@@ -139,7 +139,7 @@ def alert_counts_of(marts) -> DataFrame:
     sev = (threshold_alerts_of(marts).select("severity")
            .unionByName(entity_alerts_of(marts).select("severity")))
     counts = sev.groupBy("severity").agg(F.count(F.lit(1)).alias("alerts"))
-    levels = marts.inputs.spark.createDataFrame(
+    levels = sev.sparkSession.createDataFrame(
         [("danger",), ("warning",), ("info",)], "severity string")
     return (levels.join(counts, "severity", "left")
                   .select("severity", F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts")))
