@@ -24,11 +24,13 @@ def reachable(edges: DataFrame, start: DataFrame, start_hops: int,
     ``edges`` has ``src``/``tgt``; ``start`` has ``node``. Start nodes get
     ``start_hops`` when ``include_start`` (multi-source distances); otherwise
     they only appear if a cycle leads back to them, with that cycle's length.
-    Returns ``node``, ``hops``.
+    Further columns of ``start`` tell walks apart: each of their values gets its own
+    distances. Returns these columns, ``node`` and ``hops``.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select("src", "tgt").distinct()
-    frontier = start.select("node").distinct()
+    walk = [c for c in start.columns if c != "node"]
+    frontier = start.select(*walk, "node").distinct()
     if include_start:
         reached = frontier.withColumn("hops", F.lit(start_hops))
     else:
@@ -39,9 +41,9 @@ def reachable(edges: DataFrame, start: DataFrame, start_hops: int,
         # Each round's frontier is written once (eager checkpoint), so the
         # emptiness test and the next round read it instead of recomputing
         # every earlier round.
-        nxt = (frontier.join(links, frontier["node"] == links["src"])
-                       .select(F.col("tgt").alias("node")).distinct()
-                       .join(reached, "node", "left_anti")).checkpoint()
+        nxt = (frontier.withColumnRenamed("node", "src").join(links, "src")
+                       .select(*walk, F.col("tgt").alias("node")).distinct()
+                       .join(reached, [*walk, "node"], "left_anti")).checkpoint()
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(hops)))

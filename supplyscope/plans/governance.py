@@ -474,6 +474,23 @@ def filter_metrics(registry: DataFrame, owners=(), units=(), status: str | None
     return out
 
 
+def registry_overview_of(registry: DataFrame, owners=(), units=()) -> DataFrame:
+    """Metrics, canonical definitions and owner teams: of all kept rows, canonical ones, others."""
+    canon = F.coalesce("is_canonical", F.lit(False))
+    groups = {"All": F.lit(True), "Canonical Only": canon, "Variants Only": ~canon}
+    sums = filter_metrics(registry, owners, units).agg(*[
+        F.struct(F.lit(status).alias("status"), F.count_if(kept).alias("metrics"),
+                 F.count_if(kept & canon).alias("canonical"),
+                 F.countDistinct(F.when(kept, F.col("owner_team"))).alias("owner_teams")).alias(status)
+        for status, kept in groups.items()])
+    return sums.select(F.inline(F.array(*[F.col(f"`{status}`") for status in groups])))
+
+
+def registry_overview(spark, data_dir: str, owners=(), units=()) -> DataFrame:
+    """Size of the metric registry for chosen owner teams and units; empty means all."""
+    return registry_overview_of(Inputs(spark, data_dir).raw("metric_registry"), owners, units)
+
+
 def registry_checks_of(inputs: Inputs) -> DataFrame:
     """Per current registry row: source tables and columns that no input has.
 

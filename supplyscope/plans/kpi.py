@@ -450,9 +450,13 @@ def conflict_by_supplier(spark, data_dir: str) -> DataFrame:
     return conflict_by_supplier_of(MartSet.of(spark, data_dir))
 
 
+def conflict_by_region_of(marts) -> DataFrame:
+    return _conflict_by(marts, ["supplier_region"])
+
+
 def conflict_by_region(spark, data_dir: str) -> DataFrame:
     """Per supplier region: conflict rate, ERP and supplier on-time rates and their spread."""
-    return _conflict_by(MartSet.of(spark, data_dir), ["supplier_region"])
+    return conflict_by_region_of(MartSet.of(spark, data_dir))
 
 
 def reliability_vs_spread_of(marts) -> DataFrame:

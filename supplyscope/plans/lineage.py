@@ -98,6 +98,37 @@ def impact_closure(spark, data_dir: str, node: str = "shipments") -> DataFrame:
     return impact_closure_of(inp.raw("lineage_nodes"), inp.raw("lineage_edges"), node)
 
 
+def impact_severity_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per Bronze or Silver object: what depends on it, and how serious a change is.
+
+    Severity follows the strongest single dependency; without any it is low.
+    """
+    layers = node_layers(nodes)
+    sources = layers.filter(F.col("layer").isin("Bronze", "Silver"))
+    start = sources.select(F.col("node_id").alias("source"), F.col("node_id").alias("node"))
+    hit = (reachable(_links(edges), start, 0, include_start=False).filter("node != source")
+           .join(layers.withColumnRenamed("node_id", "node"), "node", "left"))
+    counts = hit.groupBy(F.col("source").alias("node_id")).agg(
+        F.count(F.lit(1)).alias("downstream"),
+        F.count_if(F.col("layer") == "Gold").alias("gold_objects"),
+        F.count_if(F.col("layer") == "Presentation").alias("reports"))
+    strongest = (edges.filter("src_node != tgt_node").groupBy(F.col("src_node").alias("node_id"))
+                 .agg(F.max("weight").alias("_weight")))
+    severity = (F.when(F.col("downstream").isNull(), "low").when(F.col("_weight") >= 5, "critical")
+                .when(F.col("_weight") >= 2, "high").otherwise("medium"))
+    return (sources.join(counts, "node_id", "left").join(strongest, "node_id", "left")
+            .select("node_id", "layer",
+                    *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+                      for c in ("downstream", "gold_objects", "reports")],
+                    severity.alias("severity")))
+
+
+def impact_severity(spark, data_dir: str) -> DataFrame:
+    """How serious a change to each source table would be for everything built on it."""
+    inp = Inputs(spark, data_dir)
+    return impact_severity_of(inp.raw("lineage_nodes"), inp.raw("lineage_edges"))
+
+
 def lineage_depth_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     layers = node_layers(nodes)
     every = (nodes.select("node_id")

@@ -60,21 +60,15 @@ def attach_names(inputs: Inputs, agg: DataFrame, with_reliability: bool) -> Data
     return join_dimension(out, plant, "plant_id", inputs.stored_rows("plants"))
 
 
-def _otif_mart(inputs: Inputs, scored: DataFrame, on_time: str, otif: str,
-               extra_keys: list[str]) -> DataFrame:
-    keys = KEYS + extra_keys
+def _otif_measures(scored: DataFrame, keys: list[str], on_time: str, otif: str) -> DataFrame:
     agg = scored.groupBy(*keys).agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_shipments"),
         _count_true(on_time).alias("on_time_count"),
         _count_true("in_full").alias("in_full_count"),
         _count_true(otif).alias("otif_count"))
-    out = attach_names(inputs, agg, with_reliability=True)
-    return out.select(
-        "order_month", "supplier_id", *SUPPLIER_ATTRS, "reliability_score",
-        "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country", *extra_keys,
-        "total_orders", "total_shipments", "on_time_count", "in_full_count", "otif_count",
-        pct("on_time_count", "total_shipments", 2).alias("on_time_rate"),
+    return agg.select(
+        "*", pct("on_time_count", "total_shipments", 2).alias("on_time_rate"),
         pct("in_full_count", "total_shipments", 2).alias("in_full_rate"),
         pct("otif_count", "total_shipments", 2).alias("otif_rate"))
 
@@ -122,25 +116,32 @@ class MartSet:
         return order_risk_from(orders_with_customer(self.inputs), self.inputs.shipments,
                                self.as_of)
 
-    @cached_property
-    def erp_otif(self) -> DataFrame:
-        return _otif_mart(self.inputs, _delivered(self.scored), "on_time_erp", "otif_erp", [])
+    def measures(self, name: str, keys: list[str]) -> DataFrame:
+        """The measures of a mart over any grain: ``keys``, then its own columns."""
+        return getattr(self, "_" + name.removeprefix("mart_"))(keys)
 
-    @cached_property
-    def logistics_otif(self) -> DataFrame:
-        return _otif_mart(self.inputs, _delivered(self.scored), "on_time_logistics",
-                          "otif_logistics", ["carrier"])
+    def _mart(self, name: str, extra_keys: tuple[str, ...] = (), with_reliability: bool = True) -> DataFrame:
+        """A mart at its published grain with supplier and plant attributes."""
+        found = self.measures(name, [*KEYS, *extra_keys])
+        return attach_names(self.inputs, found, with_reliability).select(
+            "order_month", "supplier_id", *SUPPLIER_ATTRS, *["reliability_score"] * with_reliability,
+            "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country",
+            *[c for c in found.columns if c not in KEYS])
 
-    @cached_property
-    def supplier_otif(self) -> DataFrame:
-        s = self.scored.filter(F.col("order_status").isin("SHIPPED", "DELIVERED"))
-        return _otif_mart(self.inputs, s, "on_time_supplier", "otif_supplier", [])
+    def _erp_otif(self, keys: list[str]) -> DataFrame:
+        return _otif_measures(_delivered(self.scored), keys, "on_time_erp", "otif_erp")
 
-    @cached_property
-    def canonical_otif(self) -> DataFrame:
+    def _logistics_otif(self, keys: list[str]) -> DataFrame:
+        return _otif_measures(_delivered(self.scored), keys, "on_time_logistics", "otif_logistics")
+
+    def _supplier_otif(self, keys: list[str]) -> DataFrame:
+        sent = self.scored.filter(F.col("order_status").isin("SHIPPED", "DELIVERED"))
+        return _otif_measures(sent, keys, "on_time_supplier", "otif_supplier")
+
+    def _canonical_otif(self, keys: list[str]) -> DataFrame:
         canon = canonical_otif_row(self.inputs.registry).filter(
             F.col("canonical_metric_id").isNotNull())
-        agg = _delivered(self.scored).groupBy(*KEYS).agg(
+        agg = _delivered(self.scored).groupBy(*keys).agg(
             F.countDistinct("order_id").alias("total_orders"),
             F.count(F.lit(1)).alias("total_shipments"),
             _count_true("otif_erp").alias("_otif"),
@@ -149,14 +150,10 @@ class MartSet:
             _count_true("on_time_supplier").alias("_sup"),
             _count_true("in_full").alias("_full"),
             _count_true("conflicted").alias("conflicted_shipments"))
-        out = attach_names(self.inputs, agg, with_reliability=True)
-        # A one-row relation by construction (global aggregate), safe to broadcast.
-        out = out.crossJoin(F.broadcast(canon))
         n = "total_shipments"
-        return out.select(
-            "order_month", "supplier_id", *SUPPLIER_ATTRS, "reliability_score",
-            "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country",
-            "canonical_metric_id", "canonical_definition", "canonical_owner",
+        # A one-row relation by construction (global aggregate), safe to broadcast.
+        return agg.crossJoin(F.broadcast(canon)).select(
+            *keys, "canonical_metric_id", "canonical_definition", "canonical_owner",
             "total_orders", "total_shipments",
             pct("_otif", n, 2).alias("otif_rate_canonical"),
             pct("_erp", n, 2).alias("on_time_rate_erp"),
@@ -166,12 +163,11 @@ class MartSet:
             "conflicted_shipments",
             pct("conflicted_shipments", n, 2).alias("conflict_rate"))
 
-    @cached_property
-    def lead_time(self) -> DataFrame:
+    def _lead_time(self, keys: list[str]) -> DataFrame:
         lead = F.col("lead_time_days")
         # Exact percentiles: the aggregation buffer keeps a count per distinct
         # day value, which stays small because lead days are bounded integers.
-        agg = _delivered(self.scored).groupBy(*KEYS).agg(
+        agg = _delivered(self.scored).groupBy(*keys).agg(
             F.countDistinct("order_id").alias("total_orders"),
             F.count(F.lit(1)).alias("total_shipments"),
             F.avg(lead).alias("_avg"),
@@ -180,20 +176,16 @@ class MartSet:
             F.max(lead).alias("max_lead_time_days"),
             F.percentile(lead, 0.95).alias("_p95"),
             F.stddev_samp(lead).alias("_sd"))
-        out = attach_names(self.inputs, agg, with_reliability=True)
-        return out.select(
-            "order_month", "supplier_id", *SUPPLIER_ATTRS, "reliability_score",
-            "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country",
-            "total_orders", "total_shipments",
+        return agg.select(
+            *keys, "total_orders", "total_shipments",
             round_half_up("_avg", 1).alias("avg_lead_time_days"),
             round_half_up("_median", 1).alias("median_lead_time_days"),
             "min_lead_time_days", "max_lead_time_days",
             round_half_up("_p95", 1).alias("p95_lead_time_days"),
             round_half_up("_sd", 1).alias("stddev_lead_time_days"))
 
-    @cached_property
-    def fill_rate(self) -> DataFrame:
-        agg = self.order_fill.groupBy(*KEYS).agg(
+    def _fill_rate(self, keys: list[str]) -> DataFrame:
+        agg = self.order_fill.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("shipment_count").cast("bigint").alias("total_shipments"),
             F.sum("quantity_ordered").cast("bigint").alias("total_qty_ordered"),
@@ -202,23 +194,18 @@ class MartSet:
             _count_true("is_fully_filled").alias("fully_filled_orders"),
             F.sum(F.col("shortfall_qty") * F.col("unit_price"))
              .cast("decimal(38,2)").alias("shortfall_revenue"))
-        out = attach_names(self.inputs, agg, with_reliability=False)
-        return out.select(
-            "order_month", "supplier_id", *SUPPLIER_ATTRS,
-            "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country",
-            "total_orders", "total_shipments", "total_qty_ordered", "total_qty_shipped",
-            "total_shortfall_qty", "fully_filled_orders",
+        return agg.select(
+            *[c for c in agg.columns if c != "shortfall_revenue"],
             pct("total_qty_shipped", "total_qty_ordered", 2).alias("fill_rate"),
             pct("fully_filled_orders", "total_orders", 2).alias("perfect_order_rate"),
             "shortfall_revenue")
 
-    @cached_property
-    def revenue_at_risk(self) -> DataFrame:
+    def _revenue_at_risk(self, keys: list[str]) -> DataFrame:
         def value_if(flag: str) -> F.Column:
             return F.sum(F.when(F.col(flag), F.col("order_value"))
                          .otherwise(F.lit(0).cast("decimal(38,2)"))).cast("decimal(38,2)")
 
-        agg = self.order_risk.groupBy(*KEYS).agg(
+        agg = self.order_risk.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("order_value").cast("decimal(38,2)").alias("total_order_value"),
             _count_true("is_at_risk").alias("at_risk_orders"),
@@ -229,16 +216,36 @@ class MartSet:
             value_if("is_short_shipped").alias("short_shipped_revenue"),
             _count_true("is_overdue_open").alias("overdue_open_orders"),
             value_if("is_overdue_open").alias("overdue_open_revenue"))
-        out = attach_names(self.inputs, agg, with_reliability=False)
-        return out.select(
-            "order_month", "supplier_id", *SUPPLIER_ATTRS,
-            "plant_id", *PLANT_ATTRS, "customer_segment", "customer_country",
-            "total_orders", "total_order_value", "at_risk_orders", "revenue_at_risk",
-            "late_delivery_orders", "late_delivery_revenue",
-            "short_shipped_orders", "short_shipped_revenue",
-            "overdue_open_orders", "overdue_open_revenue",
-            pct("at_risk_orders", "total_orders", 2).alias("at_risk_rate"),
-            pct("revenue_at_risk", "total_order_value", 2).alias("revenue_at_risk_pct"))
+        return agg.select("*", pct("at_risk_orders", "total_orders", 2).alias("at_risk_rate"),
+                          pct("revenue_at_risk", "total_order_value", 2).alias("revenue_at_risk_pct"))
+
+    @cached_property
+    def erp_otif(self) -> DataFrame:
+        return self._mart("mart_erp_otif")
+
+    @cached_property
+    def logistics_otif(self) -> DataFrame:
+        return self._mart("mart_logistics_otif", extra_keys=("carrier",))
+
+    @cached_property
+    def supplier_otif(self) -> DataFrame:
+        return self._mart("mart_supplier_otif")
+
+    @cached_property
+    def canonical_otif(self) -> DataFrame:
+        return self._mart("mart_canonical_otif")
+
+    @cached_property
+    def lead_time(self) -> DataFrame:
+        return self._mart("mart_lead_time")
+
+    @cached_property
+    def fill_rate(self) -> DataFrame:
+        return self._mart("mart_fill_rate", with_reliability=False)
+
+    @cached_property
+    def revenue_at_risk(self) -> DataFrame:
+        return self._mart("mart_revenue_at_risk", with_reliability=False)
 
     def by_name(self, name: str) -> DataFrame:
         return {
@@ -263,16 +270,21 @@ class StoredMarts:
 
     Offers the same attributes as ``MartSet`` so every report can run on
     stored marts (the production path) or on marts computed on the fly.
+    ``inputs`` serves the few reports that also read dimensions or the registry.
     """
 
-    def __init__(self, spark: SparkSession, build_dir: str):
+    def __init__(self, spark: SparkSession, build_dir: str, inputs: Inputs | None = None):
         self.spark = spark
+        self.inputs = inputs
         self.build_dir = build_dir.rstrip("/")
 
     def by_name(self, name: str) -> DataFrame:
         df = read_stored(self.spark, self.build_dir, name)
         return df.select("order_month", *[c for c in df.columns if c != "order_month"])
 
+    scored = property(lambda self: self.by_name("_facts/shipment_scores"))
+    order_fill = property(lambda self: self.by_name("_facts/order_fill"))
+    order_risk = property(lambda self: self.by_name("_facts/order_risk"))
     erp_otif = property(lambda self: self.by_name("mart_erp_otif"))
     logistics_otif = property(lambda self: self.by_name("mart_logistics_otif"))
     supplier_otif = property(lambda self: self.by_name("mart_supplier_otif"))

@@ -3,6 +3,8 @@ and a bounded slice of it for display."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,25 @@ def network_slice(spark, data_dir: str, supplier_regions=("APAC",),
                   customer_segments=("Enterprise",), cap: int = 20) -> DataFrame:
     """A bounded network view for chosen supplier regions and customer segments."""
     return network_slice_of(Inputs(spark, data_dir), supplier_regions, customer_segments, cap)
+
+
+def network_totals_of(inputs: Inputs, supplier_regions, customer_segments) -> DataFrame:
+    """One row: nodes and links of the chosen part of the network, without a cap."""
+    def chosen(df: DataFrame, column: str, kept) -> DataFrame:
+        return df.filter(F.col(column).isin(list(kept))) if kept else df
+
+    sups = chosen(inputs.suppliers, "region", supplier_regions).select("supplier_id")
+    custs = chosen(inputs.customers, "segment", customer_segments).select("customer_id")
+    links = [inputs.orders.select(a, "plant_id").distinct().join(kept, a, "left_semi")
+             for a, kept in (("supplier_id", sups), ("customer_id", custs))]
+    counts = {"suppliers": sups, "plants": inputs.plants, "customers": custs,
+              "supplier_plant_links": links[0], "plant_customer_links": links[1]}
+    rows = [df.agg(F.count(F.lit(1)).alias(name)) for name, df in counts.items()]
+    return (reduce(DataFrame.crossJoin, rows)
+            .withColumn("connections", F.col("supplier_plant_links") + F.col("plant_customer_links")))
+
+
+def network_totals(spark, data_dir: str, supplier_regions=("APAC",),
+                   customer_segments=("Enterprise",)) -> DataFrame:
+    """Size of the network for chosen supplier regions and customer segments; empty means all."""
+    return network_totals_of(Inputs(spark, data_dir), supplier_regions, customer_segments)

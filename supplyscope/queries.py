@@ -7,8 +7,8 @@ runs one of them.
 
 from __future__ import annotations
 
-from supplyscope.plans import (facts, governance, jobs, kpi, lineage, marts, model, network,
-                               rules)
+from supplyscope.plans import (facts, governance, history, jobs, kpi, lineage, marts, model,
+                               network, reports, rules, suppliers)
 from supplyscope.streaming import pipelines
 
 QUERIES = {
@@ -96,4 +96,14 @@ QUERIES = {
     "registry_checks": governance.registry_checks,
     "supplier_otif_trend": kpi.supplier_otif_trend,
     "open_order_risk_scores": model.open_order_risk_scores,
+    "carrier_scorecard": suppliers.carrier_scorecard,
+    "supplier_outage_impact": suppliers.supplier_outage_impact,
+    "promise_calibration": suppliers.promise_calibration,
+    "mart_history": history.mart_history,
+    "otif_restatement": history.otif_restatement,
+    "impact_severity": lineage.impact_severity,
+    "network_totals": network.network_totals,
+    "registry_overview": governance.registry_overview,
+    "extract_roundtrip": jobs.extract_roundtrip,
+    "publish_reports": reports.publish_reports,
 }

@@ -57,7 +57,7 @@ def test_filter_metrics_and_small_rows(spark, sf001):
     fin = governance.filter_metrics(reg, owners=["Finance"], units=["USD"]).collect()
     assert all(r["owner_team"] == "Finance" and r["unit"] == "USD" for r in fin)
     rows = extracts.to_rows(reg.select("metric_id", F.lit(Decimal("1.50")).alias("d"),
-                                       F.lit("True").alias("b")))
+                                       F.lit("True").alias("b")), limit=1000)
     assert rows[0]["d"] == 1.5 and rows[0]["b"] is True
     with pytest.raises(ValueError):
         extracts.to_rows(reg, limit=1)
