@@ -14,6 +14,10 @@ Replaced are, if they are valid:
 * IPv4 addresses,
 * e-mail addresses (letters and digits before the @; the domain stays).
 
+Values may stand next to each other or to other digits, with one blank or hyphen
+between. Where digits can be read in several ways, the reading that leaves no part of
+a value in clear text counts.
+
 Everything is a column expression. Only matches are taken apart, so documents
 without any pass through unchanged. Null texts stay null, empty ones empty.
 Repeated rows are treated alike. Other columns are kept.
@@ -32,10 +36,25 @@ ADDRESS = rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?!\d)"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-         r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)")
+NATIONAL = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+ABROAD = r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}"
+PHONE = rf"{NATIONAL}|{ABROAD}(?!\d)"
+# A stretch of number characters from the first possible value on. It ends before an
+# address with @, and shows the letter that a last number runs into.
+STRETCH = (rf"(?:(?:(?<=[A-Za-z0-9._%+-])|(?!{EMAIL}))[0-9+()./ -])++(?:(?<=\d)[A-Za-z])?")
 ANY = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
-       rf"|(?<![A-Za-z0-9.])(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE})(?![A-Za-z])")
+       rf"|(?<![A-Za-z0-9.])(?=(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE})(?![A-Za-z])){STRETCH}")
+# Where a value can start in a stretch, and the most such places in a value and the next one.
+START = r"(?<![A-Za-z0-9.])(?=[0-9+(])"
+REACH = 32
+OTHER = rf"[ -](?:{ADDRESS}|{DATE}|{SOCIAL}|{NATIONAL})"
+NEXT = rf"(?:{OTHER}|[ -](?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\d))"
+# Card numbers may run on into other digits: usual groups count first, then numbers that
+# end where the digits end or another value starts, then those that reach into no other value.
+CARDS = [rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?!{OTHER})[ -]\d{{3}}", r"\d{4}(?:[ -]\d{4}){3}",
+         r"\d{4}[ -]\d{6}[ -]\d{5}", r"\d{13,19}",
+         *[rf"\d(?:[ -]?\d){{{n - 1}}}(?:(?![ ./-]?\d)|(?={NEXT}))" for n in range(19, 12, -1)],
+         *[rf"\d(?:(?!{NEXT})[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]]
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 ROUNDS = 4
 # Days in 400 years, after which the calendar repeats: 189 * 773.
@@ -162,10 +181,50 @@ def pseudonym(found: Column, key: str) -> Column:
             .otherwise(found))
 
 
+def first_value(text: Column) -> Column:
+    """The value that ``text`` starts with; empty if there is none."""
+    def start(pattern: str) -> Column:
+        return F.regexp_extract(text, rf"^(?:{pattern})(?![A-Za-z0-9])", 0)
+
+    # A telephone number before another value must not take digits from it.
+    plain = start(rf"{ADDRESS}|{DATE}|{SOCIAL}|(?:{NATIONAL}|{ABROAD}?)(?={NEXT})")
+    cards = F.filter(F.array(*[start(c) for c in CARDS]),
+                     lambda c: F.call_function("luhn_check", F.regexp_replace(c, r"\D", "")))
+    card = F.when(text.rlike(rf"^{CARD}"), F.get(cards, F.lit(0)))
+    return (F.when(text.contains("@"), text)
+            .otherwise(F.coalesce(F.nullif(plain, F.lit("")), card, start(PHONE))))
+
+
+def replaced(found: Column, key: str) -> Column:
+    """A match with all values in it replaced, from left to right."""
+    def joined(parts: Column, first: Column, count: Column | int) -> Column:
+        return F.array_join(F.slice(parts, first, count), "")
+
+    def scan(parts: Column) -> Column:
+        def step(s: Column, k: Column) -> Column:
+            def take(value: Column) -> Column:
+                count = F.when(value.contains("@"), 1).otherwise(F.size(F.split(value, START)))
+                after = F.substr(joined(parts, k, count), F.length(value) + 1)
+                piece = F.struct(joined(parts, s["next"], k - s["next"]).alias("before"),
+                                 value.alias("value"), after.alias("after"))
+                return F.when(value == "", s).otherwise(F.struct(
+                    (k + count).alias("next"), F.concat(s["done"], F.array(piece)).alias("done")))
+            return F.when(k < s["next"], s).otherwise(let(first_value(joined(parts, k, REACH)), take))
+
+        none = F.array().cast("array<struct<before:string,value:string,after:string>>")
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(parts)), F.struct(F.lit(1).alias("next"), none.alias("done")), step,
+            lambda s: F.concat(F.array_join(F.transform(s["done"], lambda p: F.concat(
+                p["before"], pseudonym(p["value"], key), p["after"])), ""),
+                joined(parts, s["next"], F.size(parts))))
+
+    return let(F.when(found.contains("@"), F.array(found)).otherwise(F.split(found, START)), scan)
+
+
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with every valid personal value in ``column`` replaced by its pseudonym."""
     text = F.col(column)
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key))
+    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: replaced(m, key))
     # The texts between the matches are one more than the matches.
     between = F.split(text, ANY, -1)
     new = F.array_join(F.zip_with(between, found, lambda t, m: F.concat(t, F.coalesce(m, F.lit("")))), "")

@@ -186,6 +186,23 @@ def test_pseudonyms(spark):
     assert len({"".join(re.findall(r"\d", n))[-10:] for n in got[3].split(" or ")}) == 1
 
 
+def test_pseudonyms_of_neighbours(spark):
+    # Made-up values; each must get the pseudonym that it gets when it stands alone.
+    card, amex, phone, other = "4111 1111 1111 1111", "378282246310005", "555-123-4567", "555-987-6543"
+    cases = [[card, "123"], [card, "12/27"], [phone, other], [phone, "2024-01-05"], [card, "123-45-6789"],
+             [card, "01.02.2024"], [phone, card], [amex, card], [card, card, phone], ["12", card],
+             ["+49 30 1234 5678", "2024-01-05"], [phone, "12@mail.example.com"], [card, "a.b1@mail.example.com"],
+             [phone, "10.0.0.1"], ["1234567", phone, other], ["(386) 555-3733", "+1 (386) 555-3733", "x"]]
+    alone = sorted({v for c in cases for v in c})
+    texts = alone + [" ".join(c) for c in cases] + [phone + "x", " ".join(["7"] * 20_000)]
+    got = [r["text"] for r in pseudonyms.pseudonymise(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").orderBy("doc_id").collect()]
+    new = dict(zip(alone, got))
+    assert {v for v in alone if new[v] == v} == {"123", "12/27", "12", "1234567", "x"}
+    assert got[len(alone):-2] == [" ".join(new[v] for v in c) for c in cases]
+    assert got[-2] == phone + "x" and len(got[-1]) == len(texts[-1])
+
+
 def test_pseudonyms_are_one_to_one(spark):
     n = pseudonyms.permute_number(F.col("id"), (189, 773), "k", "date")
     got = spark.range(189 * 773).select(n.alias("n")).agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()
