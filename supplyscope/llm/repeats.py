@@ -16,6 +16,8 @@ possible start belongs to one anchor, and equal starts meet at equal suffixes.
    merged by a loser tree that never compares known prefixes again. Suffixes that
    agree on the shared stretch come out next to each other; among them the starts
    are found whose whole string occurs in more than one context.
+   A stretch shared by more than ``BATCH_BYTES`` of contexts, such as a common footer,
+   isn't sorted: hashes of its strings are counted, so no task holds all its contexts.
 4. Documents drop the bytes that the repeated strings cover.
 
 Null counts as the empty text. Texts shorter than ``length`` keep everything.
@@ -42,6 +44,7 @@ from supplyscope.session import new_work_dir
 GRAM = 16
 RUN_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
+PIECE = 1_000
 
 
 def anchors(text: bytes, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -98,6 +101,37 @@ def packed(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, packed binary"))
 
 
+def counted_starts(docs: DataFrame, length: int, path: str) -> DataFrame:
+    """``context``, ``from``, ``to`` like ``repeated_starts``, by counting hashes of single strings.
+
+    ``docs`` has ``packed`` texts and their ``wanted`` anchors.
+    """
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+        for batch in batches:
+            for row in batch.select(["packed", "wanted"]).to_pylist():
+                sums = prefix_sums(np.frombuffer(unpack.decompress(row["packed"]), np.uint8))
+                for k in range(0, len(row["wanted"]), PIECE):
+                    some = row["wanted"][k:k + PIECE]
+                    starts = np.array([a["starts"] for a in some])
+                    at = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
+                    first = np.repeat([a["first"] for a in some], starts) + at
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(np.array([a["context"] for a in some], np.int64), starts)),
+                         pa.array(at, pa.int64()),
+                         pa.array(span_hashes(sums, first, first + length).view(np.int64))],
+                        names=["context", "at", "string"])
+
+    made = docs.mapInArrow(strings, "context long, at long, string long")
+    made.write.parquet(path)
+    made = docs.sparkSession.read.schema(made.schema).parquet(path)
+    again = made.groupBy("string").count().filter("count > 1")
+    # Successive places have the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("context").orderBy("at"))
+    return (made.join(again, "string", "left_semi").withColumn("run", F.col("at") - rank)
+            .groupBy("context", "run").agg(F.min("at").alias("from"), F.max("at").alias("to")).drop("run"))
+
+
 def repeated_strings(docs: DataFrame, length: int, path: str) -> DataFrame:
     """``doc_id``, ``first``, ``last``: runs of places where a repeated string starts."""
     spark = docs.sparkSession
@@ -121,6 +155,8 @@ def repeated_strings(docs: DataFrame, length: int, path: str) -> DataFrame:
              .withColumn("copies", F.count(F.lit(1)).over(same))
              .withColumn("turn", F.row_number().over(same.orderBy("doc_id", "first")))
              .withColumn("mixed", F.min("context").over(by_key) != F.max("context").over(by_key))
+             .withColumn("common", F.sum(F.when(F.col("turn") == 1, F.col("starts") + length - 1))
+                         .over(by_key) > BATCH_BYTES)
              .filter("copies > 1 or mixed"))
     found.write.parquet(f"{path}/anchors")
     found = spark.read.schema(found.schema).parquet(f"{path}/anchors")
@@ -162,11 +198,16 @@ def repeated_strings(docs: DataFrame, length: int, path: str) -> DataFrame:
         out += repeated_starts(batch, length) if batch else []
         return pd.DataFrame(out, columns=["context", "from", "to"]).astype("int64")
 
-    wanted = (found.filter("mixed and turn = 1").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("first", "starts", "offset", "key", "context"))
-                   .alias("wanted")))
-    compared = (packed(docs).join(wanted, "doc_id").mapInArrow(runs, "part int, run binary")
+    def with_wanted(rows: DataFrame) -> DataFrame:
+        return packed(docs).join(rows.groupBy("doc_id").agg(
+            F.collect_list(F.struct("first", "starts", "offset", "key", "context")).alias("wanted")), "doc_id")
+
+    wanted = found.filter("mixed and turn = 1")
+    compared = (with_wanted(wanted.filter("not common")).mapInArrow(runs, "part int, run binary")
                 .groupBy("part").applyInPandas(merge, "context long, `from` long, `to` long"))
+    common = wanted.filter("common")
+    if not common.isEmpty():
+        compared = compared.unionByName(counted_starts(with_wanted(common), length, f"{path}/strings"))
     single = (found.filter("copies = 1").join(compared, "context")
               .select("doc_id", (F.col("first") + F.col("from")).cast("int").alias("first"),
                       (F.col("first") + F.col("to")).cast("int").alias("last")))

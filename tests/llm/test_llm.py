@@ -76,7 +76,9 @@ def test_near_groups(docs, rows, width, num, den):
         {k: (len(sets[k]), want[k]) for k in sets}
 
 
-def test_repeats(docs, rows):
+@pytest.mark.parametrize("most", [repeats.BATCH_BYTES, 1000])
+def test_repeats(docs, rows, monkeypatch, most):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", most)
     length, texts = 100, {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[k:k + length] for t in texts.values() for k in range(len(t) - length + 1))
     want = {}
@@ -91,6 +93,19 @@ def test_repeats(docs, rows):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 
+def test_common_footer_is_not_held_in_one_task(spark, monkeypatch):
+    def most(contexts, length, whole=repeats.repeated_starts):
+        assert sum(len(c[0]) for c in contexts) < 20_000
+        return whole(contexts, length)
+
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "repeated_starts", most)
+    footer = " ".join(words(5, 60))
+    made = spark.createDataFrame([(k, " ".join(words(k + 100, 60)) + footer) for k in range(300)], "doc_id long, text string")
+    got = repeats.remove_repeats(made, 100).collect()
+    assert len(got) == 300 and all(r["n_spans"] == 1 and r["n_removed"] >= len(footer.encode()) for r in got)
+
+
 def test_merge_of_suffix_runs():
     pick = random.Random(3)
     entries = [("".join(pick.choices("ab", k=pick.randint(0, 12))).encode(), b"l", k) for k in range(300)]
