@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.llm.byte_bpe import default_vocabulary
 from supplyscope.llm.exact_dedup import exact_groups
-from supplyscope.llm.mixing import mix_sources
+from supplyscope.llm.mixing import mix_sources, with_quality
 from supplyscope.llm.near_duplicates import near_groups
 from supplyscope.llm.quality import CUT_SCORE, is_held_out, learn_quality, score_documents
 from supplyscope.llm.tokens import encode_documents
@@ -37,12 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Whole documents as often as the mix of sources takes them.
+    """Whole documents as often as the mix of sources takes them, better ones first.
 
     The document at the end of a source's budget is taken whole. Texts without
     words cost nothing and stay.
     """
-    taken = mix_sources(docs)
+    taken = mix_sources(with_quality(spark, docs, data_dir), quality="score")
     times = (taken.withColumn("times", F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
                               .otherwise(1)).filter("times > 0").select("doc_id", "times"))
     return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))

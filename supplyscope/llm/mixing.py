@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyscope.llm.quality import is_held_out, learn_quality, score_documents
+
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 2_000
 
@@ -105,7 +107,13 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), total_sha
                     .cast("long").alias("taken")))
 
 
+def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with the ``score`` of a quality model learned from all labelled documents of a folder."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~is_held_out())
+    return score_documents(docs, learn_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), labels))
+
+
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the training mix takes."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words of every document the training mix takes, better documents first."""
+    docs = with_quality(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    return mix_sources(docs, quality="score").select("doc_id", "size", "source_size", "target", "taken")

@@ -156,6 +156,14 @@ def test_mixture(docs):
     assert abs(sums["target"].sum() - 1.5 * sums["size"].sum()) < 1e-6 * sums["size"].sum()
 
 
+def test_mixture_prefers_good_documents(spark, sf001):
+    scores = quality.document_quality(spark, sf001).select("doc_id", "score")
+    got = mixing.mixture(spark, sf001).join(scores, "doc_id").filter("size > 0").toPandas()
+    part = got[got["target"] % got["source_size"] > 0]
+    more = part["taken"] > part["target"] // part["source_size"] * part["size"]
+    assert part["score"][more].mean() > part["score"][~more].mean() + 0.1
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scored = quality.document_quality(spark, sf001).join(labels, "doc_id").filter("held_out")
