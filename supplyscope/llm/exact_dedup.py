@@ -10,10 +10,12 @@ A digest seen twice is only a hit. The full texts of all hits are then compared
 with the text of the document that stays; texts that differ in spite of equal
 digests are grouped by their text instead.
 
-Of equal texts the one with the most code points in its original form stays,
-then the smallest id. Null counts as the empty text, so all null, empty and
-blank texts are equal. Repeated rows count each time. ``doc_id`` must not be
-null. Extra columns are ignored. An empty table gives an empty result.
+Of equal texts one with an id stays before one without, then the one with the most
+code points in its original form, then the smallest id. Null counts as the empty
+text, so all null, empty and blank texts are equal. Repeated rows count each time, and
+only one of them stays. Rows without an id are grouped like others; ``keep_id`` is
+null if no row of the group has one. Extra columns are ignored. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -64,46 +66,61 @@ def update_groups(spark: SparkSession, arrivals: str, path: str) -> DataFrame:
             .select("digest", "g.group_size", "g.rank"))
 
 
-def exact_groups(docs: DataFrame, path: str | None = None) -> DataFrame:
+def exact_groups(docs: DataFrame, path: str | None = None, row: str | None = None) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` per row of ``docs``.
 
+    ``row`` optionally names a column of whole numbers that tell rows apart, which is
+    then returned as ``row``.
+
     ``path`` holds state and arrivals; a later run with the same path adds its
     rows to the earlier ones.
     """
     spark = docs.sparkSession
     path = path or new_work_dir(spark, "exact_dedup")
-    texts = docs.select("doc_id", "text").withColumn("bare", bare_text())
-    rank = F.struct(F.length(F.coalesce("text", F.lit(""))).alias("length"),
-                    (-F.col("doc_id")).alias("minus_id"), F.input_file_name().alias("file"))
-    prints = texts.select("doc_id", F.unhex(F.sha2("bare", 256)).alias("digest"),
-                          rank.alias("rank"))
+    texts = (docs.select("doc_id", "text", *([F.col(row).alias("row")] if row else []))
+             .withColumn("bare", bare_text()).withColumn("digest", F.unhex(F.sha2("bare", 256))))
+    # Random numbers are drawn once, as later steps read them from the arrivals.
+    numbered = texts if row else texts.withColumn("row", F.xxhash64(F.uuid()))
+    rank = F.struct(F.col("doc_id").isNotNull().alias("has_id"),
+                    F.length(F.coalesce("text", F.lit(""))).alias("length"),
+                    (-F.col("doc_id")).alias("minus_id"), "row", F.input_file_name().alias("file"))
+    prints = numbered.select("doc_id", "digest", rank.alias("rank"))
     prints.write.mode("append").parquet(f"{path}/arrivals")
     groups = update_groups(spark, f"{path}/arrivals", path)
     members = (spark.read.schema(prints.schema).parquet(f"{path}/arrivals")
-               .select("doc_id", "digest", F.col("rank.length").alias("length"))
+               .select("doc_id", "digest", F.col("rank.length").alias("length"), "rank.row")
                .join(groups, "digest")
-               .withColumn("keep_id", -F.col("rank.minus_id")).drop("rank"))
+               .withColumn("keep_id", -F.col("rank.minus_id"))
+               .withColumn("keep_row", F.col("rank.row")).drop("rank"))
     hits = members.filter("group_size > 1").select("doc_id", "digest", "keep_id").distinct()
-    hit_texts = texts.select("doc_id", "bare").join(hits, "doc_id")
-    full = hit_texts.filter("doc_id = keep_id").select("digest", F.col("bare").alias("kept_text"))
+    hit_texts = (texts.select(F.col("doc_id").alias("_id"), "bare", F.col("digest").alias("_digest"))
+                 .join(hits, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_digest") == F.col("digest")))
+                 .drop("_id", "_digest"))
+    full = hit_texts.filter("doc_id <=> keep_id").select("digest", F.col("bare").alias("kept_text"))
     strays = (hit_texts.join(full.dropDuplicates(["digest"]), "digest")
               .filter("bare != kept_text").select("digest", "doc_id", "bare").checkpoint())
     if not strays.isEmpty():
         members = regroup(members, strays)
     return members.select("doc_id", "keep_id", "group_size",
-                          (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                          F.lower(F.hex("digest")).alias("text_sha256"))
+                          (F.col("row") == F.col("keep_row")).alias("kept"),
+                          F.lower(F.hex("digest")).alias("text_sha256"), *(["row"] if row else []))
 
 
 def regroup(members: DataFrame, strays: DataFrame) -> DataFrame:
     """Groups by digest and text where texts with equal digests differ."""
     same = ["digest", F.coalesce("bare", F.lit("")).alias("bare")]
-    parted = members.join(strays.dropDuplicates(["doc_id"]), ["digest", "doc_id"], "left")
-    by_text = (parted.withColumn("rank", F.struct("length", -F.col("doc_id")))
+    row = F.col("row") if "row" in members.columns else F.lit(None).cast("long")
+    other = strays.dropDuplicates(["digest", "doc_id"]).select(
+        F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"), "bare")
+    parted = members.join(other, (F.col("digest") == F.col("_digest"))
+                          & F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_digest", "_id")
+    by_text = (parted.withColumn("rank", F.struct(F.col("doc_id").isNotNull().alias("has_id"), "length",
+                                                  (-F.col("doc_id")).alias("minus_id"), row.alias("row")))
                .groupBy(*same).agg(*best()))
-    return (parted.drop("keep_id", "group_size").withColumn("bare", same[1])
+    return (parted.drop("keep_id", "keep_row", "group_size").withColumn("bare", same[1])
             .join(by_text, ["digest", "bare"])
-            .withColumn("keep_id", -F.col("rank.col2")).drop("rank"))
+            .withColumn("keep_id", -F.col("rank.minus_id"))
+            .withColumn("keep_row", F.col("rank.row")).drop("rank"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

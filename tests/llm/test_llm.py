@@ -126,6 +126,14 @@ def test_exact_groups(docs, rows):
     assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in got} == want
 
 
+def test_exact_groups_of_rows_without_id_and_repeated_rows(spark):
+    rows = [(None, "a  b"), (1, "ab"), (2, "a b"), (2, "a b"), (None, "c"), (None, "c"), (3, "d"), (3, "e"), (4, "e")]
+    got = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got) == Counter(
+        [(None, 2, 4, False), (1, 2, 4, False), (2, 2, 4, True), (2, 2, 4, False), (None, None, 2, True),
+         (None, None, 2, False), (3, 3, 1, True), (3, 3, 2, True), (4, 3, 2, False)])
+
+
 def test_equal_digests_with_different_texts(spark):
     members = spark.createDataFrame([(1, b"d", 3, 1, 3), (2, b"d", 3, 1, 3), (3, b"d", 3, 1, 3)],
                                     "doc_id long, digest binary, length int, keep_id long, group_size long")
