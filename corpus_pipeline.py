@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the stage before has kept, as written to
 Parquet, and all but the last return them with the columns of ``documents``.
+Ids may repeat or be missing: stages tell rows apart by their place in the files.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from supplyscope.llm.tokens import encode_documents
 from supplyscope.session import new_work_dir
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet, with a 64-bit hash of each row's place as ``_row``."""
+    return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches the cut."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~is_held_out())
@@ -27,13 +33,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return docs.join(exact_groups(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = with_rows(docs)
+    kept = exact_groups(rows, row="_row").filter("kept").select(F.col("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    first = near_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    rows = with_rows(docs)
+    groups = near_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    # The smallest id stays; rows without one come last.
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+             .select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +55,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     The document at the end of a source's budget is taken whole. Texts without
     words cost nothing and stay.
     """
-    taken = mix_sources(with_quality(spark, docs, data_dir), quality="score")
+    rows = with_rows(docs)
+    taken = mix_sources(with_quality(spark, rows, data_dir), quality="score", row="_row")
     times = (taken.withColumn("times", F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size")))
-                              .otherwise(1)).filter("times > 0").select("doc_id", "times"))
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
+                              .otherwise(1)).filter("times > 0").select("_row", "times"))
+    return (rows.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times")))
             .select(docs.columns))
 
 

@@ -12,7 +12,8 @@ first, and each range then adds the total of the ranges before it.
 
 Defined cases: a null text has size 0; null, negative or non-finite quality
 weights count as 0 and are taken last; null sources form one source, ordered
-last; an empty table gives an empty result. Extra columns are ignored.
+last; an empty table gives an empty result. Repeated rows are documents of their
+own; rows without an id draw their key from the text. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -62,23 +63,27 @@ def source_targets(sizes: DataFrame, cycle: tuple[float, ...], total_share: floa
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5,
-                max_epochs: float = 2, quality: str | None = None, seed: int = 17) -> DataFrame:
+                max_epochs: float = 2, quality: str | None = None, seed: int = 17,
+                row: str | None = None) -> DataFrame:
     """Words taken from each document so that sources meet their targets.
 
     ``docs`` needs ``doc_id``, ``text``, ``source``; ``quality`` optionally
-    names a column of weights (default: all 1). Returns ``doc_id``, ``source``,
+    names a column of weights (default: all 1), ``row`` one to return as well. Returns ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target`` and ``taken``. ``taken`` counts
     repeats: whole epochs of the document plus, in the fractional epoch, its
     size, 0, or for the one document on the boundary the words up to the target.
     """
     weight = F.lit(1.0) if quality is None else F.coalesce(F.col(quality).cast("double"), F.lit(0.0))
+    extra = [row] if row else []
     # Sizes are read three times below and are small: count the words once.
     sized = docs.select(
-        "doc_id", "source",
+        "doc_id", "source", *extra,
+        F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text"))
+        .otherwise(F.xxhash64(F.lit(seed), "doc_id")).alias("_hash"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.when((weight > 0) & (weight < float("inf")), weight).otherwise(1e-12).alias("_w")).checkpoint()
     # Uniform in (0, 1) from the id alone.
-    u = ((F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52))
+    u = ((F.col("_hash").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52))
     keyed = sized.withColumn("_key", -F.log(u) / F.col("_w"))
     stats = keyed.groupBy("source").agg(F.sum("size").alias("source_size"),
                                         F.count(F.lit(1)).alias("_n"), F.avg("_w").alias("_mean"))
@@ -100,7 +105,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), total_sha
     part = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     return (ranged.withColumn("_inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(starts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", *extra, "size", "source_size", "target",
                     (epochs * F.col("size")
                      + F.greatest(F.lit(0), F.least(F.col("size"),
                                                     part - F.col("_start") - F.col("_inside"))))
