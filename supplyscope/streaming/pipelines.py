@@ -112,7 +112,7 @@ def stream_shipment_scores(spark, data_dir: str, root: str | None = None) -> Dat
     """Shipments scored continuously as their records arrive and change."""
     root = root or new_work_dir(spark, "stream_scores")
     h = run_shipment_scoring(spark, data_dir, _current_orders(spark, data_dir), root,
-                             glob="shipments.parquet")
+                             glob="shipments.parque[t]")
     return h.scores()
 
 
@@ -120,7 +120,7 @@ def stream_monthly_otif(spark, data_dir: str, root: str | None = None) -> DataFr
     """Monthly ERP OTIF per supplier kept current from the shipment stream."""
     root = root or new_work_dir(spark, "stream_monthly")
     h = run_shipment_scoring(spark, data_dir, _current_orders(spark, data_dir), root,
-                             glob="shipments.parquet")
+                             glob="shipments.parque[t]")
     return h.monthly_otif()
 
 
@@ -155,4 +155,4 @@ def run_question_routing(spark: SparkSession, source_dir: str, root: str,
 def stream_question_routing(spark, data_dir: str, root: str | None = None) -> DataFrame:
     """Questions routed to metric intents as they are asked, one row per question."""
     root = root or new_work_dir(spark, "stream_questions")
-    return run_question_routing(spark, data_dir, root, glob="questions.parquet").result()
+    return run_question_routing(spark, data_dir, root, glob="questions.parque[t]").result()
