@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyscope.operators.joins import join_dimension
 from supplyscope.session import new_work_dir
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -75,9 +76,9 @@ def build_index(docs: DataFrame, path: str, phrases: DataFrame | None = None) ->
     if phrases is not None:
         end = docs.sparkSession.range(1).select(end_mark().alias("term"))
         wanted = phrases.select(F.explode("terms").alias("term")).unionByName(end).distinct()
-        # Written first, so that Spark knows its size and sends it to all tasks only if it is small.
         wanted.write.parquet(f"{path}/terms")
-        postings = postings.join(docs.sparkSession.read.parquet(f"{path}/terms"), "term", "left_semi")
+        wanted = docs.sparkSession.read.parquet(f"{path}/terms")
+        postings = join_dimension(postings, wanted, "term", wanted.count(), "left_semi")
     postings.sortWithinPartitions("term", "doc", "at").write.parquet(f"{path}/postings")
     return docs.sparkSession.read.schema(postings.schema).parquet(f"{path}/postings")
 
@@ -99,7 +100,7 @@ def by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
 def rarest_places(index: DataFrame, ranked: DataFrame) -> DataFrame:
     """``doc``, ``phrase``, ``at``, ``offset``: the postings of each phrase's rarest term."""
     first = ranked.select("phrase", F.col("slots")[0]["term"].alias("term"), F.col("slots")[0]["offset"].alias("offset"))
-    return index.select("doc", "at", "term").join(first, "term").drop("term")
+    return join_dimension(index.select("doc", "at", "term"), first, "term", ranked.count(), "inner").drop("term")
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame, path: str) -> DataFrame:
@@ -118,7 +119,8 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, path: str) -> DataFrame
               .filter("start >= 0"))
     # A phrase of one word meets its only list again.
     second = ranked.select("phrase", F.col("slots")[F.least(F.lit(1), F.size("slots") - 1)].alias("slot"))
-    lists = index.select("doc", "at", "term").join(second.select("slot.term").distinct(), "term", "left_semi")
+    lists = join_dimension(index.select("doc", "at", "term"), second.select("slot.term").distinct(), "term",
+                           ranked.count(), "left_semi")
     places = stored(places.join(second, "phrase")
                     .select("doc", "phrase", "start", (F.col("start") + F.col("slot.offset")).alias("at"), "slot.term")
                     .join(lists, ["doc", "at", "term"]).select("doc", "phrase", "start"), "places")
@@ -127,14 +129,15 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, path: str) -> DataFrame
               .select("doc", "phrase", "start", "size", (F.col("start") + F.col("slot.offset")).alias("at"), "slot.term"))
     # Overlapping phrases need the same postings.
     single = stored(needed.select("doc", "at", "term").distinct(), "needed")
-    present = stored(index.select("doc", "at", "term").join(single, ["doc", "at", "term"]), "present")
+    present = stored(join_dimension(index.select("doc", "at", "term"), single, ["doc", "at", "term"],
+                                    single.count(), "inner"), "present")
     return (needed.join(present, ["doc", "at", "term"]).groupBy("doc", "phrase", "start", "size")
             .agg(F.count(F.lit(1)).alias("_found")).filter("_found = size").drop("_found"))
 
 
 def proximity_matches(index: DataFrame, phrases: DataFrame, reach: int) -> DataFrame:
     """``doc``, ``phrase``, ``at``: places of the rarest term with all others at most ``reach`` words away."""
-    ranked = by_rarity(index, phrases)
+    ranked = by_rarity(index, phrases).checkpoint()
     terms = ranked.select("phrase", F.array_distinct(F.transform("slots", lambda s: s["term"])).alias("terms"))
     cell = F.floor(F.col("at") / reach)
     near = (rarest_places(index, ranked).select("doc", "phrase", "at").distinct().join(terms, "phrase")
