@@ -23,6 +23,9 @@ ORDER_COLUMNS = ["order_id", "supplier_id", "plant_id", "customer_id", "order_da
                  "promised_delivery_date", "supplier_commitment_date",
                  "quantity_ordered", "unit_price", "order_status"]
 
+SHIPMENT_COLUMNS = ["shipment_id", "order_id", "ship_date", "carrier_eta", "delivery_date",
+                    "quantity_shipped", "carrier"]
+
 SCORE_COLUMNS = ["shipment_id", "order_id", "supplier_id", "plant_id", "customer_id",
                  "order_month", "order_status", "on_time_erp", "on_time_logistics",
                  "on_time_supplier", "in_full", "otif_erp", "otif_logistics",
@@ -54,14 +57,16 @@ def score_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     ``orders`` carries the order columns (plus any extra keys to keep);
     ``shipments`` the current shipment rows.
     """
-    s = shipments.select("shipment_id", "order_id", "ship_date", "carrier_eta",
-                         "delivery_date", "quantity_shipped", "carrier")
-    j = s.join(orders, "order_id", "inner")
+    return with_scores(shipments.select(*SHIPMENT_COLUMNS).join(orders, "order_id", "inner"))
+
+
+def with_scores(joined: DataFrame) -> DataFrame:
+    """Joined orders and shipments with every per-shipment flag, lead days and order month."""
     erp = _true(F.col("delivery_date") <= F.col("promised_delivery_date"))
     log = _true(F.col("delivery_date") <= F.col("carrier_eta"))
     sup = _true(F.col("ship_date") <= F.col("supplier_commitment_date"))
     full = _true(F.col("quantity_shipped") >= F.col("quantity_ordered"))
-    return j.select(
+    return joined.select(
         "*", erp.alias("on_time_erp"), log.alias("on_time_logistics"),
         sup.alias("on_time_supplier"), full.alias("in_full"),
         (erp & full).alias("otif_erp"), (log & full).alias("otif_logistics"),
@@ -83,8 +88,10 @@ def shipment_scores_from(inputs: Inputs) -> DataFrame:
 def write_shipment_scores(inputs: Inputs, out_dir: str) -> DataFrame:
     """Write the scored shipments as a table partitioned by order month and
     return it read back (month filters then prune whole folders)."""
-    shipment_scores_from(inputs).write.partitionBy("order_month").parquet(out_dir)
-    return inputs.spark.read.parquet(out_dir).select(*SCORE_COLUMNS)
+    scores = shipment_scores_from(inputs)
+    # Rebalancing gives each month a few files of full size instead of one per task.
+    scores.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(out_dir)
+    return inputs.spark.read.schema(scores.schema).parquet(out_dir).select(*SCORE_COLUMNS)
 
 
 def shipment_scores(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,22 +142,31 @@ def order_fill(spark, data_dir: str) -> DataFrame:
     return order_fill_from(inp.orders, inp.shipments).select(*ORDER_FILL_COLUMNS)
 
 
+def order_value() -> Column:
+    return (F.col("quantity_ordered") * F.col("unit_price")).cast("decimal(38,2)")
+
+
+def risk_flags(shipped: Column, as_of: dt.date) -> tuple[Column, Column, Column]:
+    """Late, short and overdue, of an order with ``latest_delivery_date`` and ``shipped`` units."""
+    status = F.col("order_status")
+    return (_true((status == "DELIVERED")
+                  & (F.col("latest_delivery_date") > F.col("promised_delivery_date"))),
+            _true(status.isin("SHIPPED", "DELIVERED") & (shipped < F.col("quantity_ordered"))),
+            _true((status == "OPEN") & (F.lit(as_of) > F.col("promised_delivery_date"))))
+
+
 def order_risk_from(orders: DataFrame, shipments: DataFrame,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Order-grain risk flags; each order keeps its row even without shipments."""
     per_order = _shipments_per_order(shipments)
     o = orders.filter(F.col("order_status").isin("OPEN", "SHIPPED", "DELIVERED"))
     j = o.join(per_order, "order_id", "left")
-    status = F.col("order_status")
     shipped = F.coalesce(F.col("total_shipped"), F.lit(0).cast("bigint"))
-    late = _true((status == "DELIVERED")
-                 & (F.col("latest_delivery_date") > F.col("promised_delivery_date")))
-    short = _true(status.isin("SHIPPED", "DELIVERED") & (shipped < F.col("quantity_ordered")))
-    overdue = _true((status == "OPEN") & (F.lit(as_of) > F.col("promised_delivery_date")))
+    late, short, overdue = risk_flags(shipped, as_of)
     rest = [c for c in j.columns if c not in ("shipment_count", "total_shipped")]
     return j.select(
         *rest, month_of("order_date").alias("order_month"),
-        (F.col("quantity_ordered") * F.col("unit_price")).cast("decimal(38,2)").alias("order_value"),
+        order_value().alias("order_value"),
         F.coalesce(F.col("shipment_count"), F.lit(0).cast("bigint")).alias("shipment_count"),
         shipped.alias("total_shipped"), late.alias("is_late_delivery"),
         short.alias("is_short_shipped"), overdue.alias("is_overdue_open"),

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions.rates import label_case, ratio
+from supplyscope.operators.numbering import number_rows
 from supplyscope.plans.facts import DEFAULT_AS_OF
 from supplyscope.plans.marts import MART_NAMES, MartSet
 from supplyscope.sources.inputs import Inputs
@@ -70,20 +73,21 @@ def formula_to_spark(text: str, as_of: dt.date) -> str:
                   flags=re.IGNORECASE)
 
 
-def null_on_zero(text: str) -> str:
-    """Formula text whose divisors are null instead of zero."""
-    parts = re.split(r"('[^']*')|(/)", text)
-    parts = [x for x in parts if x]
-    for k in range(len(parts) - 2, -1, -1):
-        if parts[k] == "/":
-            rest = "".join(parts[k + 1:])
-            end = re.match(r"\s*[\w.]*", rest).end()
-            depth = 0
-            while end < len(rest) and (depth or rest[end] == "("):
-                depth += {"(": 1, ")": -1}.get(rest[end], 0)
-                end += 1
-            parts[k + 1:] = [f" NULLIF({rest[:end].strip()}, 0)", rest[end:]]
-    return "".join(parts)
+@contextmanager
+def lenient(spark: SparkSession) -> Iterator[None]:
+    """Expressions analysed inside give null on division by zero instead of stopping the job."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def aggregates(rows: DataFrame, formulas: list[str]) -> DataFrame:
+    """One row with the value of each formula text over all ``rows``, as ``_0``, ``_1``, ..."""
+    with lenient(rows.sparkSession):
+        return rows.agg(*[F.expr(text).cast("double").alias(f"_{k}") for k, text in enumerate(formulas)])
 
 
 def formula_rows(inputs: Inputs) -> DataFrame:
@@ -102,13 +106,13 @@ def metric_eval_of(inputs: Inputs, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """
     reg = inputs.registry.select("metric_id", "metric_name", "metric_sql").collect()
     rows = formula_rows(inputs)
-    valid: list[tuple[str, str, str]] = []
+    valid: list[tuple[str, str]] = []
     status: dict[str, str] = {}
     for r in reg:
-        expr_text = null_on_zero(formula_to_spark(r["metric_sql"] or "", as_of))
+        text = formula_to_spark(r["metric_sql"] or "", as_of)
         try:
-            rows.agg(F.expr(expr_text).cast("double")).schema
-            valid.append((r["metric_id"], f"_m{len(valid)}", expr_text))
+            aggregates(rows, [text])
+            valid.append((r["metric_id"], text))
             status[r["metric_id"]] = "ok"
         except (AnalysisException, ParseException):
             status[r["metric_id"]] = "invalid"
@@ -118,10 +122,10 @@ def metric_eval_of(inputs: Inputs, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         "metric_id string, metric_name string, status string")
     if not valid:
         return meta.withColumn("value", F.lit(None).cast("double"))
-    values = rows.agg(*[F.expr(t).cast("double").alias(a) for _, a, t in valid])
-    long = values.select(F.explode(F.array(*[
-        F.struct(F.lit(mid).alias("metric_id"), F.col(a).alias("value"))
-        for mid, a, _ in valid])).alias("v")).select("v.*")
+    values = aggregates(rows, [text for _, text in valid])
+    long = values.select(F.inline(F.array(*[
+        F.struct(F.lit(metric).alias("metric_id"), F.col(f"_{k}").alias("value"))
+        for k, (metric, _) in enumerate(valid)])))
     return meta.join(F.broadcast(long), "metric_id", "left").select(
         "metric_id", "metric_name", "status", "value")
 
@@ -181,11 +185,11 @@ def _resolve(inputs: Inputs, table: str | None, column: str | None):
     if table is None or column is None:
         return None
     names = {t.lower(): t for t in ENTITY_TABLES}
-    t = names.get(table.strip().lower())
+    t = names.get(table.lower())
     if t is None:
         return None
     cols = {c.lower(): c for c in inputs.raw(t).columns}
-    c = cols.get(column.strip().lower())
+    c = cols.get(column.lower())
     return None if c is None else (t, c)
 
 
@@ -230,18 +234,22 @@ def key_checks(spark, data_dir: str) -> DataFrame:
     return key_checks_of(Inputs(spark, data_dir))
 
 
-def _relationship_sides(inputs: Inputs):
-    """Each relationship row with its resolved (table, column) on both sides."""
-    # An entity id listed twice resolves to its smallest table name, so the
-    # choice does not depend on row order.
-    ents = {r["entity_type_id"]: r["t"] for r in inputs.raw("entity_types")
-            .groupBy("entity_type_id").agg(F.min("source_table").alias("t")).collect()}
-    for r in inputs.raw("relationship_types").collect():
-        f_table = ents.get(r["from_entity_type_id"])
-        t_table = ents.get(r["to_entity_type_id"])
-        src = _resolve(inputs, f_table, r["join_column_from"])
-        dst = _resolve(inputs, t_table, r["join_column_to"])
-        yield r, src, dst
+def relationships(inputs: Inputs) -> list[tuple]:
+    """Each relationship row with the (table, column) it means on both sides, None where there is none.
+
+    An entity id may name several tables. The join column decides which is meant: the
+    alphabetically first table that has it.
+    """
+    tables: dict[str, list[str]] = {}
+    for e in inputs.raw("entity_types").select("entity_type_id", "source_table").distinct().collect():
+        tables.setdefault(e["entity_type_id"], []).append(e["source_table"] or "")
+
+    def side(entity: str, column: str) -> tuple[str, str] | None:
+        found = [_resolve(inputs, t, column) for t in tables.get(entity, [])]
+        return min((f for f in found if f), default=None)
+
+    return [(r, side(r["from_entity_type_id"], r["join_column_from"]), side(r["to_entity_type_id"], r["join_column_to"]))
+            for r in inputs.raw("relationship_types").collect()]
 
 
 def ref_checks_of(inputs: Inputs) -> DataFrame:
@@ -249,7 +257,7 @@ def ref_checks_of(inputs: Inputs) -> DataFrame:
     schema = ("relationship_id string, status string, child_rows bigint, orphan_rows bigint, "
               "orphan_keys bigint")
     parts = []
-    for r, src, dst in _relationship_sides(inputs):
+    for r, src, dst in relationships(inputs):
         if src is None or dst is None:
             parts.append(spark.createDataFrame(
                 [(r["relationship_id"], "invalid", None, None, None)], schema))
@@ -290,7 +298,7 @@ def cardinality_checks_of(inputs: Inputs) -> DataFrame:
     schema = ("relationship_id string, declared string, observed string, max_from bigint, "
               "max_to bigint, joined_rows bigint, status string")
     parts = []
-    for r, src, dst in _relationship_sides(inputs):
+    for r, src, dst in relationships(inputs):
         if src is None or dst is None:
             parts.append(spark.createDataFrame(
                 [(r["relationship_id"], r["cardinality"], None, None, None, None, "invalid")],
@@ -394,14 +402,12 @@ def approx_column_profile(spark, data_dir: str) -> DataFrame:
 
 
 def filter_options_of(marts) -> DataFrame:
-    cols = ["supplier_name", "supplier_region", "customer_segment", "plant_name"]
-    erp = marts.erp_otif
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              F.coalesce(F.col(c), F.lit("Unknown")).alias("option"))
-                     for c in cols])
-    opts = erp.select(F.explode(rows).alias("o")).select("o.*").distinct()
-    w = Window.partitionBy("column_name").orderBy("option")
-    return opts.select("column_name", "option", F.row_number().over(w).alias("position"))
+    """The distinct names that ``marts`` offers per column, numbered over all tasks."""
+    options = number_rows(marts.filter_values.select("column_name", F.coalesce("value", F.lit("Unknown")).alias("option"))
+                          .distinct(), "column_name", "option")
+    first = options.groupBy("column_name").agg(F.min("number").alias("_first"))
+    return options.join(F.broadcast(first), "column_name").select(
+        "column_name", "option", (F.col("number") - F.col("_first") + 1).cast("int").alias("position"))
 
 
 def filter_options(spark, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Portfolio KPIs, trends, rankings and drill-downs over the marts.
 
 Every report reads mart rows only, so it runs unchanged on marts computed on
-the fly (``MartSet``) or on a stored build (``StoredMarts``). Portfolio KPIs
-are one global aggregate per mart: one-row results that are cross-joined,
-which is safe because a global aggregate has exactly one row. Rankings use
+the fly (``MartSet``) or on a stored build (``StoredMarts``). Headline KPIs are one
+aggregate over the counts and amounts of all marts (``kpi_rows``). Rankings use
 ``orderBy(...).limit(k)`` (a distributed top-k) and number the few kept rows
 afterwards; a window over a whole result is only used on results with one
 row per supplier region or supplier name.
@@ -12,7 +11,6 @@ row per supplier region or supplier name.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from supplyscope.functions.rates import (pct, pct_or_zero, ratio, round_half_up,
                                          weighted_mean)
 from supplyscope.operators.joins import join_dimension
+from supplyscope.operators.numbering import number_rows
 from supplyscope.plans.facts import DEFAULT_AS_OF
 from supplyscope.plans.marts import MartSet
 
@@ -40,11 +39,6 @@ def _sum_of(c: str) -> F.Column:
     return (_sum_dec(c) if money else _sum_long(c)).alias(c)
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Cross join of one-row frames (global aggregates)."""
-    return reduce(lambda a, b: a.crossJoin(b), frames)
-
-
 def slice_marts(marts, supplier_ids=(), supplier_regions=(), customer_segments=(),
                 plant_ids=()) -> "SlicedMarts":
     return SlicedMarts(marts, list(supplier_ids), list(supplier_regions),
@@ -85,31 +79,26 @@ def _otif_total(df: DataFrame, label: str, digits: int, zero: bool) -> DataFrame
                       F.col("t").alias("total"), rate.alias("otif_rate")))
 
 
+def _mean_lead_time() -> F.Column:
+    return round_half_up(ratio(F.sum("lead_days"), F.sum("delivered"), 1.0), 1)
+
+
 def headline_of(marts) -> DataFrame:
     """The one-row executive KPI set; empty inputs and zero denominators give 0."""
-    def otif(df, name):
-        return df.agg(pct_or_zero(F.sum("otif_count"), F.sum("total_shipments"), 1).alias(name))
-
-    conflict = marts.canonical_otif.agg(
-        pct_or_zero(F.sum("conflicted_shipments"), F.sum("total_shipments"), 1)
-        .alias("conflict_rate"))
-    fill = marts.fill_rate.agg(
-        pct_or_zero(F.sum("total_qty_shipped"), F.sum("total_qty_ordered"), 1)
-        .alias("fill_rate"))
-    lead = marts.lead_time.agg(F.coalesce(
-        round_half_up(weighted_mean("avg_lead_time_days", "total_shipments"), 1),
-        F.lit(0.0)).alias("avg_lead_time"))
-    risk = marts.revenue_at_risk.agg(
+    def rate(part: str, whole: str, name: str) -> F.Column:
+        return pct_or_zero(F.sum(part), F.sum(whole), 1).alias(name)
+
+    sums = marts.kpi_rows.agg(
+        rate("erp_passed", "delivered", "erp_otif"), rate("logistics_passed", "delivered", "logistics_otif"),
+        rate("supplier_passed", "sent", "supplier_otif"), rate("conflicted", "governed", "conflict_rate"),
+        rate("qty_shipped", "qty_ordered", "fill_rate"),
+        F.coalesce(_mean_lead_time(), F.lit(0.0)).alias("avg_lead_time"),
         _sum_dec("revenue_at_risk").alias("revenue_at_risk"),
         _sum_dec("total_order_value").alias("total_order_value"),
-        F.countDistinct("supplier_id").alias("active_suppliers"))
-    risk = risk.select(
-        "revenue_at_risk", "total_order_value",
-        F.coalesce(ratio("revenue_at_risk", "total_order_value"), F.lit(0.0)).alias("risk_pct"),
+        F.countDistinct(F.when(F.col("orders") > 0, F.col("supplier_id"))).alias("active_suppliers"))
+    return sums.select(
+        *sums.columns[:-1], F.coalesce(ratio("revenue_at_risk", "total_order_value"), F.lit(0.0)).alias("risk_pct"),
         "active_suppliers")
-    return _one_row(otif(marts.erp_otif, "erp_otif"),
-                    otif(marts.logistics_otif, "logistics_otif"),
-                    otif(marts.supplier_otif, "supplier_otif"), conflict, fill, lead, risk)
 
 
 def kpi_headline(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -157,46 +146,24 @@ def otif_detail(spark, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- long KPI frame
 
-def _metric_rows(df: DataFrame, metric: str, num: F.Column, den: F.Column,
-                 scale: float = 100.0) -> DataFrame:
-    """Mart rows as (metric, supplier, region, numerator, denominator, scale)."""
-    return df.select(F.lit(metric).alias("metric"), "supplier_id", "supplier_region",
-                     num.cast("double").alias("_n"), den.cast("double").alias("_d"),
-                     F.lit(scale).alias("_k"))
-
-
 def kpi_long_of(marts) -> DataFrame:
-    """All metrics of all scopes in one grouping-sets aggregate over the
-    marts' numerator and denominator rows (one aggregation stage, not one
-    per metric)."""
-    rows = reduce(DataFrame.unionByName, [
-        _metric_rows(marts.erp_otif, "erp_otif", F.col("otif_count"), F.col("total_shipments")),
-        _metric_rows(marts.logistics_otif, "logistics_otif", F.col("otif_count"),
-                     F.col("total_shipments")),
-        _metric_rows(marts.supplier_otif, "supplier_otif", F.col("otif_count"),
-                     F.col("total_shipments")),
-        _metric_rows(marts.canonical_otif, "conflict_rate", F.col("conflicted_shipments"),
-                     F.col("total_shipments")),
-        _metric_rows(marts.fill_rate, "fill_rate", F.col("total_qty_shipped"),
-                     F.col("total_qty_ordered")),
-        _metric_rows(marts.lead_time, "lead_time",
-                     F.col("avg_lead_time_days") * F.col("total_shipments"),
-                     F.col("total_shipments"), scale=1.0),
-        _metric_rows(marts.revenue_at_risk, "risk_pct", F.col("revenue_at_risk"),
-                     F.col("total_order_value")),
-    ])
-    g = rows.groupingSets([["metric", "supplier_id"], ["metric", "supplier_region"], ["metric"]],
-                          "metric", "supplier_id", "supplier_region")
-    agg = g.agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"), F.max("_k").alias("_k"),
-                F.grouping_id("metric", "supplier_id", "supplier_region").alias("_g"))
-    scope = (F.when(F.col("_g") == 1, "supplier").when(F.col("_g") == 2, "region")
-             .otherwise("overall"))
+    """All metrics of all scopes in one grouping-sets aggregate over the KPI rows."""
+    def rate(part: str, whole: str) -> F.Column:
+        return pct(F.sum(part), F.sum(whole), 1)
+
+    values = {"erp_otif": rate("erp_passed", "delivered"), "logistics_otif": rate("logistics_passed", "delivered"),
+              "supplier_otif": rate("supplier_passed", "sent"), "conflict_rate": rate("conflicted", "governed"),
+              "fill_rate": rate("qty_shipped", "qty_ordered"), "lead_time": _mean_lead_time(),
+              "risk_pct": rate("revenue_at_risk", "total_order_value")}
+    scopes = marts.kpi_rows.groupingSets([["supplier_id"], ["supplier_region"], []], "supplier_id", "supplier_region")
+    agg = scopes.agg(*[v.alias(name) for name, v in values.items()],
+                     F.grouping_id("supplier_id", "supplier_region").alias("_g"))
+    scope = F.when(F.col("_g") == 1, "supplier").when(F.col("_g") == 2, "region").otherwise("overall")
     entity = (F.when(F.col("_g") == 1, F.col("supplier_id"))
               .when(F.col("_g") == 2, F.col("supplier_region")).otherwise(F.lit("ALL")))
-    value = round_half_up(F.when(F.col("_d") != 0, F.col("_k") * F.col("_n") / F.col("_d")), 1)
-    return (agg.select(scope.alias("scope"), entity.alias("entity"), "metric",
-                       value.alias("value"))
-               .filter(F.col("entity").isNotNull() & F.col("value").isNotNull()))
+    return (agg.select(scope.alias("scope"), entity.alias("entity"), *values)
+            .unpivot(["scope", "entity"], list(values), "metric", "value")
+            .filter(F.col("entity").isNotNull() & F.col("value").isNotNull()))
 
 
 def kpi_long(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -575,11 +542,11 @@ def supplier_otif_of(marts) -> DataFrame:
 
 
 def supplier_otif_league_of(marts) -> DataFrame:
-    agg = supplier_otif_of(marts)
-    w = Window.orderBy(F.col("otif").asc_nulls_last(), F.col("supplier_name").asc_nulls_last(),
-                       F.col("supplier_region").asc_nulls_last())
-    return agg.select(F.row_number().over(w).alias("rank"), "supplier_name", "supplier_region",
-                      "shipments", "otif")
+    """Suppliers numbered by OTIF over all tasks: there may be too many for one."""
+    placed = number_rows(supplier_otif_of(marts), F.col("otif").asc_nulls_last(),
+                         F.col("supplier_name").asc_nulls_last(), F.col("supplier_region").asc_nulls_last())
+    return placed.select((F.col("number") + 1).cast("int").alias("rank"), "supplier_name", "supplier_region",
+                         "shipments", "otif")
 
 
 def supplier_otif_league(spark, data_dir: str) -> DataFrame:

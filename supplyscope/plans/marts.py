@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplyscope.functions.rates import pct, round_half_up
+from supplyscope.functions.rates import pct, ratio, round_half_up
 from supplyscope.operators.joins import join_dimension
-from supplyscope.plans.facts import (DEFAULT_AS_OF, order_fill_from, order_risk_from,
-                                     orders_with_customer, scored_for_marts)
+from supplyscope.plans.facts import (DEFAULT_AS_OF, SHIPMENT_COLUMNS, order_fill_from, order_risk_from,
+                                     order_value, orders_with_customer, risk_flags, scored_for_marts, with_scores)
+from supplyscope.session import checkpoint_root
 from supplyscope.sources.inputs import Inputs
 
 KEYS = ["order_month", "supplier_id", "plant_id", "customer_segment", "customer_country"]
@@ -73,6 +74,71 @@ def _otif_measures(scored: DataFrame, keys: list[str], on_time: str, otif: str)
         pct("otif_count", "total_shipments", 2).alias("otif_rate"))
 
 
+def lead_time_counts(scored: DataFrame) -> DataFrame:
+    """Delivered shipments per mart group and lead day: small counts from which the lead-time
+    figures of any coarser grain follow exactly.
+
+    ``orders`` counts each order once, at its shortest lead time, so it can be summed too.
+    """
+    per_order = _delivered(scored).groupBy("order_id", *KEYS, "lead_time_days").agg(
+        F.count(F.lit(1)).alias("shipments"))
+    shortest = F.min("lead_time_days").over(Window.partitionBy("order_id"))
+    return (per_order.withColumn("_first", F.col("lead_time_days") == shortest)
+            .groupBy(*KEYS, "lead_time_days")
+            .agg(F.sum("shipments").alias("shipments"), F.count_if("_first").alias("orders")))
+
+
+def lead_time_figures(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean, median, 95th percentile, range and spread of lead days per ``keys`` from the counts."""
+    lead, n = F.col("lead_time_days"), F.col("shipments")
+    exact = lead.cast("decimal(10,0)") * n
+    agg = counts.groupBy(*keys).agg(
+        F.sum("orders").alias("total_orders"), F.sum(n).alias("total_shipments"),
+        F.sum(exact).cast("decimal(38,0)").alias("_sum"),
+        F.sum(exact * lead).cast("decimal(38,0)").alias("_squares"),
+        F.percentile(lead, 0.5, n).alias("_median"), F.percentile(lead, 0.95, n).alias("_p95"),
+        F.min(lead).alias("min_lead_time_days"), F.max(lead).alias("max_lead_time_days"))
+    total = F.col("total_shipments")
+    apart = (total * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("double")
+    deviation = F.when(total > 1, F.sqrt(apart / (total.cast("double") * (total - 1))))
+    return agg.select(
+        *keys, "total_orders", "total_shipments",
+        round_half_up(ratio("_sum", total, 1.0), 1).alias("avg_lead_time_days"),
+        round_half_up("_median", 1).alias("median_lead_time_days"),
+        "min_lead_time_days", "max_lead_time_days",
+        round_half_up("_p95", 1).alias("p95_lead_time_days"),
+        round_half_up(deviation, 1).alias("stddev_lead_time_days"))
+
+
+# What the headline KPIs divide and sum, and the mart columns that hold it.
+KPI_SOURCES = {
+    "mart_erp_otif": {"erp_passed": "otif_count", "delivered": "total_shipments"},
+    "mart_logistics_otif": {"logistics_passed": "otif_count"},
+    "mart_supplier_otif": {"supplier_passed": "otif_count", "sent": "total_shipments"},
+    "mart_canonical_otif": {"conflicted": "conflicted_shipments", "governed": "total_shipments"},
+    "mart_lead_time": {"lead_days": "avg_lead_time_days * total_shipments"},
+    "mart_fill_rate": {"qty_ordered": "total_qty_ordered", "qty_shipped": "total_qty_shipped"},
+    "mart_revenue_at_risk": {"orders": "total_orders", "revenue_at_risk": "revenue_at_risk",
+                             "total_order_value": "total_order_value"},
+}
+
+
+def named_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """``column_name`` and ``value`` of the distinct values of one column from each table."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("column_name"), F.col(name).alias("value")).distinct()
+        for name, df in tables.items()])
+
+
+def kpi_rows_of(marts) -> DataFrame:
+    """Rows of all seven marts with what the headline KPIs sum, each under its own name."""
+    keys = ["order_month", "supplier_id", "supplier_name", "supplier_region", "plant_id", "plant_name",
+            "customer_segment", "customer_country"]
+    rows = [marts.by_name(mart).select(*keys, *[F.expr(text).alias(name) for name, text in wanted.items()])
+            for mart, wanted in KPI_SOURCES.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+
 def canonical_otif_row(registry: DataFrame) -> DataFrame:
     """The one canonical OTIF definition: smallest metric_id among canonical rows.
 
@@ -116,6 +182,70 @@ class MartSet:
         return order_risk_from(orders_with_customer(self.inputs), self.inputs.shipments,
                                self.as_of)
 
+    @cached_property
+    def lead_days(self) -> DataFrame:
+        return lead_time_counts(self.scored)
+
+    @cached_property
+    def filter_values(self) -> DataFrame:
+        """Names of the suppliers, plants and customers with deliveries, without computing a mart."""
+        arrived = self.inputs.shipments.filter("delivery_date is not null").select("order_id")
+        checkpoint_root(self.inputs.spark)
+        ids = (self.inputs.orders.filter("order_status = 'DELIVERED'").join(arrived, "order_id", "left_semi")
+               .select("supplier_id", "plant_id", "customer_id").distinct().checkpoint())
+
+        def known(table: str, key: str, *columns: Column) -> DataFrame:
+            return join_dimension(ids.select(key).distinct(), self.inputs.current(table).select(key, *columns), key,
+                                  self.inputs.stored_rows(table))
+
+        suppliers = known("suppliers", "supplier_id", F.col("supplier_name"), F.col("region").alias("supplier_region"))
+        return named_values({
+            "supplier_name": suppliers, "supplier_region": suppliers,
+            "customer_segment": known("customers", "customer_id", F.col("segment").alias("customer_segment")),
+            "plant_name": known("plants", "plant_id", F.col("plant_name"))})
+
+    @cached_property
+    def kpi_rows(self) -> DataFrame:
+        """What the headline KPIs divide and sum, per mart group, as ``kpi_rows_of`` gives it.
+
+        Orders and shipments are joined once for all seven marts. The first aggregate
+        is by order, which keeps the join's partitioning and yields the order-level facts.
+        """
+        status, shipped = F.col("order_status"), F.col("shipment_id").isNotNull()
+        orders = orders_with_customer(self.inputs).filter(status.isin("OPEN", "SHIPPED", "DELIVERED"))
+        rows = with_scores(orders.join(self.inputs.shipments.select(*SHIPMENT_COLUMNS), "order_id", "left"))
+        delivered = (status == "DELIVERED") & F.col("delivery_date").isNotNull()
+        sent = status.isin("SHIPPED", "DELIVERED") & shipped
+        per_order = rows.groupBy("order_id", *KEYS, "order_status", "promised_delivery_date",
+                                 "quantity_ordered", "unit_price").agg(
+            F.count_if(delivered).alias("delivered"), F.count_if(sent).alias("sent"),
+            F.count_if(delivered & F.col("otif_erp")).alias("erp_passed"),
+            F.count_if(delivered & F.col("otif_logistics")).alias("logistics_passed"),
+            F.count_if(sent & F.col("otif_supplier")).alias("supplier_passed"),
+            F.count_if(delivered & F.col("conflicted")).alias("conflicted"),
+            F.sum(F.when(delivered, F.col("lead_time_days"))).alias("lead"),
+            F.coalesce(F.sum("quantity_shipped"), F.lit(0)).alias("shipped"),
+            F.max("delivery_date").alias("latest_delivery_date"))
+        late, short, overdue = risk_flags(F.col("shipped"), self.as_of)
+        filled = F.col("sent") > 0
+        sums = ["delivered", "sent", "erp_passed", "logistics_passed", "supplier_passed", "conflicted", "lead"]
+        agg = per_order.groupBy(*KEYS).agg(
+            *[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("orders"),
+            F.sum(F.when(filled, F.col("quantity_ordered"))).alias("qty_ordered"),
+            F.sum(F.when(filled, F.col("shipped"))).alias("qty_shipped"),
+            F.sum(F.when(late | short | overdue, order_value()).otherwise(0)).cast("decimal(38,2)")
+             .alias("revenue_at_risk"),
+            F.sum(order_value()).cast("decimal(38,2)").alias("total_order_value"))
+        # Marts publish the mean lead time rounded, and reports weigh these means.
+        mean = round_half_up(ratio("lead", "delivered", 1.0), 1)
+        canon = canonical_otif_row(self.inputs.registry).select(
+            F.col("canonical_metric_id").isNotNull().alias("_governed"))
+        rows = agg.crossJoin(F.broadcast(canon)).select(
+            "*", (mean * F.col("delivered")).alias("lead_days"),
+            F.when(F.col("_governed"), F.col("delivered")).alias("governed")).withColumn(
+            "conflicted", F.when(F.col("_governed"), F.col("conflicted"))).drop("_governed", "lead")
+        return attach_names(self.inputs, rows, with_reliability=False)
+
     def measures(self, name: str, keys: list[str]) -> DataFrame:
         """The measures of a mart over any grain: ``keys``, then its own columns."""
         return getattr(self, "_" + name.removeprefix("mart_"))(keys)
@@ -164,25 +294,7 @@ class MartSet:
             pct("conflicted_shipments", n, 2).alias("conflict_rate"))
 
     def _lead_time(self, keys: list[str]) -> DataFrame:
-        lead = F.col("lead_time_days")
-        # Exact percentiles: the aggregation buffer keeps a count per distinct
-        # day value, which stays small because lead days are bounded integers.
-        agg = _delivered(self.scored).groupBy(*keys).agg(
-            F.countDistinct("order_id").alias("total_orders"),
-            F.count(F.lit(1)).alias("total_shipments"),
-            F.avg(lead).alias("_avg"),
-            F.percentile(lead, 0.5).alias("_median"),
-            F.min(lead).alias("min_lead_time_days"),
-            F.max(lead).alias("max_lead_time_days"),
-            F.percentile(lead, 0.95).alias("_p95"),
-            F.stddev_samp(lead).alias("_sd"))
-        return agg.select(
-            *keys, "total_orders", "total_shipments",
-            round_half_up("_avg", 1).alias("avg_lead_time_days"),
-            round_half_up("_median", 1).alias("median_lead_time_days"),
-            "min_lead_time_days", "max_lead_time_days",
-            round_half_up("_p95", 1).alias("p95_lead_time_days"),
-            round_half_up("_sd", 1).alias("stddev_lead_time_days"))
+        return lead_time_figures(self.lead_days, keys)
 
     def _fill_rate(self, keys: list[str]) -> DataFrame:
         agg = self.order_fill.groupBy(*keys).agg(
@@ -283,6 +395,10 @@ class StoredMarts:
         return df.select("order_month", *[c for c in df.columns if c != "order_month"])
 
     scored = property(lambda self: self.by_name("_facts/shipment_scores"))
+    lead_days = property(lambda self: self.by_name("_facts/lead_days"))
+    kpi_rows = property(kpi_rows_of)
+    filter_values = property(lambda self: named_values({
+        name: self.erp_otif for name in ("supplier_name", "supplier_region", "customer_segment", "plant_name")}))
     order_fill = property(lambda self: self.by_name("_facts/order_fill"))
     order_risk = property(lambda self: self.by_name("_facts/order_risk"))
     erp_otif = property(lambda self: self.by_name("mart_erp_otif"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyscope.functions.rates import pct, pct_or_zero, ratio, round_half_up
 from supplyscope.plans import kpi
 from supplyscope.plans.facts import DEFAULT_AS_OF
 from supplyscope.plans.marts import MartSet
@@ -239,29 +240,24 @@ def question_intents(spark, data_dir: str) -> DataFrame:
 
 
 def answer_facts_of(marts) -> DataFrame:
-    """One fact per intent, from the KPI tables (a handful of rows)."""
-    h = kpi.headline_of(marts)
-    top = kpi.top_suppliers_risk_of(marts).filter(F.col("rank") == 1).select(
-        F.lit("revenue_at_risk_top").alias("intent"),
-        F.lit("top_supplier_revenue_at_risk").alias("fact"),
-        F.col("revenue_at_risk").cast("double").alias("value"))
-    head = h.select(F.explode(F.array(
-        F.struct(F.lit("revenue_at_risk_total").alias("intent"),
-                 F.lit("revenue_at_risk").alias("fact"),
-                 F.col("revenue_at_risk").cast("double").alias("value")),
-        F.struct(F.lit("otif_compare").alias("intent"), F.lit("conflict_rate").alias("fact"),
-                 F.col("conflict_rate").alias("value")),
-    )).alias("f")).select("f.*")
-    detail = kpi.otif_detail_of(marts).select(
-        F.concat(F.lower("definition"), F.lit("_otif")).alias("intent"),
-        F.lit("otif_rate").alias("fact"), F.col("otif_rate").alias("value"))
-    fill = kpi.fill_detail_of(marts).select(F.lit("fill_rate").alias("intent"),
-                                            F.lit("fill_rate").alias("fact"),
-                                            F.col("fill_rate").alias("value"))
-    lead = kpi.lead_time_range_of(marts).select(F.lit("lead_time").alias("intent"),
-                                                F.lit("avg_lead_time").alias("fact"),
-                                                F.col("avg_lead_time").alias("value"))
-    return reduce(DataFrame.unionByName, [top, head, detail, fill, lead])
+    """One fact per intent, all from one aggregate of the KPI rows."""
+    parts = ["erp_passed", "logistics_passed", "delivered", "supplier_passed", "sent", "conflicted", "governed",
+             "qty_ordered", "qty_shipped", "lead_days", "revenue_at_risk"]
+    by_name = marts.kpi_rows.groupBy("supplier_name").agg(*[F.sum(c).alias(c) for c in parts])
+    total = by_name.agg(*[F.sum(c).alias(c) for c in parts], F.max("revenue_at_risk").alias("top"))
+    facts = [
+        ("revenue_at_risk_top", "top_supplier_revenue_at_risk", F.col("top").cast("double")),
+        ("revenue_at_risk_total", "revenue_at_risk", F.coalesce(F.col("revenue_at_risk").cast("double"), F.lit(0.0))),
+        ("otif_compare", "conflict_rate", pct_or_zero("conflicted", "governed", 1)),
+        ("erp_otif", "otif_rate", pct("erp_passed", "delivered", 2)),
+        ("logistics_otif", "otif_rate", pct("logistics_passed", "delivered", 2)),
+        ("supplier_otif", "otif_rate", pct("supplier_passed", "sent", 2)),
+        ("fill_rate", "fill_rate", pct("qty_shipped", "qty_ordered", 2)),
+        ("lead_time", "avg_lead_time", round_half_up(ratio("lead_days", "delivered", 1.0), 1)),
+    ]
+    return total.select(F.inline(F.array(*[
+        F.struct(F.lit(intent).alias("intent"), F.lit(fact).alias("fact"), value.alias("value"))
+        for intent, fact, value in facts])))
 
 
 def question_answers_of(marts, questions: DataFrame) -> DataFrame:

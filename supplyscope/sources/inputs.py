@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.operators.versions import latest_version
-from supplyscope.sources.tables import VERSIONED, read_table
+from supplyscope.sources.buckets import BUCKETED, read_buckets
+from supplyscope.sources.tables import RAW_TABLES, SCHEMAS, VERSIONED, read_table
 
 
 # Dimension tables whose size decides whether a join broadcasts them.
@@ -98,14 +99,18 @@ class Inputs:
         """Inputs whose current tables are the ones ``ingest_raw_tables`` published.
 
         Reports then skip the per-report version resolution (a shuffle of
-        every fact row keyed by id): it ran once per load instead. Metadata
+        every fact row keyed by id): it ran once per load instead. Orders and shipments
+        lie in the same buckets by order, so their join moves neither. Metadata
         tables are still read from ``data_dir``.
         """
         from supplyscope.sources.store import PartitionedTable
-        run = PartitionedTable(spark, f"{store_dir}/published").read().collect()[0]["run"]
-        names = ["purchase_orders", "shipments", "suppliers", "parts", "customers", "plants",
-                 "questions"]
-        current = {n: spark.read.schema(read_table(spark, data_dir, n).schema)
-                   .parquet(f"{run}/current/{n}") for n in names}
-        return cls(spark, data_dir, current=current)
+        run = PartitionedTable(spark, f"{store_dir}/published").read().first()
+
+        def current(name: str) -> DataFrame:
+            path = f"{run['run']}/current/{name}"
+            if name in BUCKETED:
+                return read_buckets(spark, path, BUCKETED[name], run["buckets"], SCHEMAS[name])
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+        return cls(spark, data_dir, current={name: current(name) for name in RAW_TABLES})
 

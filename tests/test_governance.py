@@ -82,8 +82,13 @@ def test_key_checks_match_duckdb(spark, folder):
 
 def test_ref_and_cardinality_checks_match_duckdb(spark, folder):
     con = duck_for(folder)
-    ents = dict(con.execute("SELECT entity_type_id, MIN(source_table) FROM entity_types "
-                            "GROUP BY 1").fetchall())
+    ents = con.execute("SELECT DISTINCT entity_type_id, source_table FROM entity_types").fetchall()
+
+    def named(entity, column):
+        """The first table of an entity that has the join column."""
+        return min((t for e, t in ents if e == entity
+                    and column in {c[0] for c in con.execute(f"DESCRIBE {t}").fetchall()}), default=None)
+
     rels = con.execute(
         "SELECT relationship_id, from_entity_type_id, to_entity_type_id, join_column_from, "
         "join_column_to, cardinality FROM relationship_types").fetchall()
@@ -98,10 +103,8 @@ def test_ref_and_cardinality_checks_match_duckdb(spark, folder):
     # Rows of an id with two definitions can't be told apart in the result.
     for rid, fe, te, fc, tc, card in (r for r in rels if r[0] not in twice):
         refs, cards = ({rid: found[kind, rid][0]} for kind in ("refs", "cards"))
-        ft, tt = ents.get(fe), ents.get(te)
-        cols_f = {c[0] for c in con.execute(f"DESCRIBE {ft}").fetchall()} if ft else set()
-        cols_t = {c[0] for c in con.execute(f"DESCRIBE {tt}").fetchall()} if tt else set()
-        if fc not in cols_f or tc not in cols_t:
+        ft, tt = named(fe, fc), named(te, tc)
+        if not ft or not tt:
             assert refs[rid]["status"] == "invalid" and cards[rid]["status"] == "invalid"
             continue
         child, orphan_rows, orphan_keys = con.execute(

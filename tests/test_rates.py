@@ -2,10 +2,8 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from supplyscope.functions.rates import pct
-from supplyscope.plans.governance import null_on_zero
+from supplyscope.plans.governance import aggregates
 
 
 def test_percentages_round_once(spark):
@@ -19,6 +17,6 @@ def test_percentages_round_once(spark):
 def test_division_by_zero_is_null(spark):
     df = spark.createDataFrame([(6, 0, 2)], "a int, b int, c int")
     texts = ["SUM(a) / SUM(b)", "SUM(a)/SUM(c)", "100.0 * SUM(a) / (SUM(b) + 0) / 2", "SUM(a / c / b)",
-             "SUM(CASE WHEN 'x/y' = 'x/y' THEN a END) / 3"]
-    got = df.agg(*[F.expr(null_on_zero(t)).cast("double") for t in texts]).first()
-    assert list(got) == [None, 3.0, None, None, 2.0]
+             "SUM(CASE WHEN 'x/y' = 'x/y' THEN a END) / 3", "SUM(a) / CASE WHEN SUM(c) > 1 THEN 4 END",
+             "SUM(a) / COUNT (b)", "SUM(a) / -SUM(c)", "SUM(a) / CASE WHEN SUM(c) > 1 THEN 0 END"]
+    assert list(aggregates(df, texts).first()) == [None, 3.0, None, None, 2.0, 1.5, 6.0, -3.0, None]
