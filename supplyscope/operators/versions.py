@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: str, version: str = "updated_at",
+def latest_version(df: DataFrame, key: str | list[str], version: str = "updated_at",
                    partitioned: bool = True) -> DataFrame:
-    """One row per ``key``: the newest version, ties to the largest row."""
+    """One row per ``key`` (a column or several): the newest version, ties to the largest row."""
+    keys = [key] if isinstance(key, str) else key
     cols = df.columns
     ordering = [version] + cols
     packed = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(ordering)])
-    best = df.repartition(key).groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(key) if partitioned and c == key else F.col(f"_best._{i + 1}").alias(c)
+    best = df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*[F.col(c) if partitioned and c in keys else F.col(f"_best._{i + 1}").alias(c)
                          for i, c in enumerate(cols)])
-

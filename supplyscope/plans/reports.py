@@ -73,5 +73,5 @@ def publish_reports(spark, data_dir: str, out_dir: str | None = None) -> DataFra
         df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/{name}")
         counts.append((name, seen.get["n"]))
     PartitionedTable(spark, f"{out_dir}/published").commit(
-        spark.createDataFrame([(folder,)], "folder string"), F.lit("reports"))
+        spark.createDataFrame([(folder,)], "folder string"), "reports")
     return spark.createDataFrame(counts, "report_name string, row_count bigint")

@@ -8,7 +8,7 @@ runs one of them.
 from __future__ import annotations
 
 from supplyscope.plans import (facts, governance, history, jobs, kpi, lineage, marts, model,
-                               network, reports, rules, suppliers)
+                               network, operations, reports, rules, suppliers)
 from supplyscope.streaming import pipelines
 
 QUERIES = {
@@ -89,6 +89,7 @@ QUERIES = {
     "stream_shipment_scores": pipelines.stream_shipment_scores,
     "stream_monthly_otif": pipelines.stream_monthly_otif,
     "stream_question_routing": pipelines.stream_question_routing,
+    "stream_late_warnings": pipelines.stream_late_warnings,
     "late_delivery_model": model.late_delivery_model,
     "network_edges": network.network_edges,
     "network_slice": network.network_slice,
@@ -106,4 +107,8 @@ QUERIES = {
     "registry_overview": governance.registry_overview,
     "extract_roundtrip": jobs.extract_roundtrip,
     "publish_reports": reports.publish_reports,
+    "delay_causes": operations.delay_causes,
+    "expedite_list": operations.expedite_list,
+    "part_shortages": operations.part_shortages,
+    "plant_overload": operations.plant_overload,
 }

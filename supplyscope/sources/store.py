@@ -1,7 +1,7 @@
 """Tables kept as parquet folders per partition value, replaced partition by
 partition through commit records.
 
-A job that rewrites part of a table (the buckets an upsert touches, the
+A job that adds to a table or rewrites part of it (the batch of an upsert, the
 months a late batch changes) writes the new partitions to a fresh folder and
 then appends one commit record naming, for each replaced partition value, the
 folder that now holds it (or none, when the partition became empty). Readers
@@ -16,7 +16,6 @@ any file system the cluster reads (HDFS, object stores, a shared mount).
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ class PartitionedTable:
             return None
 
     def state(self) -> dict[str, str]:
-        """Current folder of every live partition (a few entries per month or bucket)."""
+        """Current folder of every live partition (one entry per month or batch)."""
         rec = self._records()
         if rec is None:
             return {}
@@ -87,73 +86,62 @@ class PartitionedTable:
 
     # ------------------------------------------------------------ write
 
-    def commit(self, df: DataFrame, part_col: F.Column, replaced: list[str] | None = None) -> list[str]:
-        """Write ``df`` split by ``part_col`` and make it the content of those partitions.
+    def commit(self, df: DataFrame, part: F.Column | str, replaced: list[str] | None = None) -> None:
+        """Write ``df`` and make it the content of its partitions.
 
-        ``replaced`` lists partition values this commit covers; values in it
-        that ``df`` has no rows for become empty. Returns the written values.
+        ``part`` is the column to split by, or the name of the one partition that
+        takes all rows. ``replaced`` lists partition values this commit covers; values in it
+        that ``df`` has no rows for become empty.
         """
         if self.schema is None:
             self.schema = df.schema
         txn = f"{self.root}/data/{uuid.uuid4().hex}"
-        (df.withColumn(PART, part_col.cast("string")).hint("rebalance", PART)
-           .write.mode("errorifexists").partitionBy(PART).parquet(txn))
-        try:
-            files = self.spark.read.parquet(txn).inputFiles()
-        except AnalysisException:
-            files = []
-        written = sorted({f.split(f"/{PART}=")[1].split("/")[0] for f in files if f"/{PART}=" in f})
-        records = [(v, f"{txn}/{PART}={v}") for v in written]
-        records += [(v, None) for v in sorted(set(replaced or []) - set(written))]
+        if isinstance(part, str):
+            df.write.mode("errorifexists").parquet(txn)
+            records = [(part, txn)]
+        else:
+            (df.withColumn(PART, part.cast("string")).hint("rebalance", PART)
+               .write.mode("errorifexists").partitionBy(PART).parquet(txn))
+            # Answered from the folder names; rows aren't read.
+            written = self.spark.read.schema(f"{PART} string").parquet(txn).distinct().collect()
+            records = [(r[PART], f"{txn}/{PART}={r[PART]}") for r in written]
+        records += [(v, None) for v in sorted(set(replaced or []) - {part for part, _ in records})]
         if records:
             seq = self._next_seq()
             rows = [(part, path, seq) for part, path in records]
             (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
                  .write.mode("errorifexists").json(f"{self.root}/_commits/{seq:010d}"))
-        return written
 
 
 class VersionedTable:
     """Current state per id, merged batch by batch: newest version wins.
 
-    Rows are bucketed by a hash of the id, and a merge rewrites only the
-    buckets its batch touches. Merging is the same max-version rule as
-    ``latest_version``, so replaying a batch or merging batches in another
-    order gives the same table.
+    A merge only appends the newest rows of its batch, however large the table is. Readers
+    take the newest version over all batches. Once more than ``MOST_BATCHES`` have
+    gathered, they are merged into one. Since the newest version wins whatever the
+    order, replaying a batch or merging batches in another order gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 buckets: int = 64, version: str = "updated_at"):
+    MOST_BATCHES = 12
+
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: T.StructType,
+                 version: str = "updated_at"):
         self.key = key
         self.version = version
-        self.buckets = buckets
         self.table = PartitionedTable(spark, root, schema)
 
-    def bucket_of(self, col: str | F.Column | None = None) -> F.Column:
-        c = F.col(col) if isinstance(col, str) else (col if col is not None else F.col(self.key))
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets))
-
-    def touched(self, batch: DataFrame) -> list[str]:
-        """Bucket values a batch falls into (at most ``buckets`` small values)."""
-        rows = batch.select(self.bucket_of().cast("string").alias("b")).distinct().collect()
-        return sorted(r["b"] for r in rows)
-
-    def merge(self, batch: DataFrame) -> list[str]:
-        """Merge one batch; returns the buckets it rewrote."""
-        batch = batch.select(*self.table.schema.fieldNames())
-        touched = self.touched(batch)
-        if not touched:
-            return []
-        current = self.table.read(touched) if self.table.exists() else batch.limit(0)
-        merged = latest_version(current.unionByName(batch), self.key, self.version)
-        self.table.commit(merged, self.bucket_of(), replaced=touched)
-        return touched
-
-    def read(self, buckets: list[str] | None = None) -> DataFrame:
-        if not self.table.exists():
-            return self.table.spark.createDataFrame([], self.table.schema)
-        return self.table.read(buckets)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_version(rows, self.key, self.version)
+
+    def merge(self, batch: DataFrame) -> None:
+        self._append(batch.select(*self.table.schema.fieldNames()), [])
+        batches = sorted(self.table.state())
+        if len(batches) > self.MOST_BATCHES:
+            self._append(self.table.read(batches), batches)
+
+    def _append(self, rows: DataFrame, replaced: list[str]) -> None:
+        self.table.commit(self._newest(rows), uuid.uuid4().hex, replaced)
+
+    def read(self) -> DataFrame:
+        batches = self.table.state()
+        return self._newest(self.table.read()) if len(batches) > 1 else self.table.read()
