@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplyscope.functions.rates import label_case, ratio
+from supplyscope.functions.rates import label_case, pct, ratio
 from supplyscope.operators.numbering import number_rows
 from supplyscope.plans.facts import DEFAULT_AS_OF
 from supplyscope.plans.marts import MART_NAMES, MartSet
@@ -329,6 +329,55 @@ def cardinality_checks(spark, data_dir: str) -> DataFrame:
     return cardinality_checks_of(Inputs(spark, data_dir))
 
 
+def join_coverage_of(inputs: Inputs) -> DataFrame:
+    """What each table depends on, and the share of its rows that really connect all the way.
+
+    The declared links are few, so the ways between tables are found first; per pair
+    of tables, the rows are then followed along the shortest ways only.
+    """
+    links = {(*src, *dst) for r, src, dst in relationships(inputs)
+             if r["cardinality"] == "MANY_TO_ONE" and src and dst and src[0] != dst[0]}
+
+    def hops_to(target: str) -> dict[str, int]:
+        """Fewest links from each table that leads to ``target``; cycles end by themselves."""
+        found, hops = {target: 0}, 0
+        while new := {src for src, _, dst, _ in links if found.get(dst) == hops and src not in found}:
+            hops += 1
+            found |= dict.fromkeys(new, hops)
+        return found
+
+    def connected(table: str, hops: dict[str, int]) -> DataFrame:
+        """Rows of ``table`` from which a shortest way reaches a row of the target."""
+        rows, reached = inputs.raw(table), F.lit(False)
+        if hops[table] == 0:
+            return rows
+        ways = sorted(link for link in links if link[0] == table and hops.get(link[2]) == hops[table] - 1)
+        for k, (_, column, other, key) in enumerate(ways):
+            ends = connected(other, hops).select(F.col(key).cast("string").alias(f"_k{k}")).distinct()
+            rows = rows.join(ends, F.col(column).cast("string") == F.col(f"_k{k}"), "left")
+            reached = reached | F.col(f"_k{k}").isNotNull()
+        return rows.filter(reached)
+
+    parts = []
+    for target in sorted({link[2] for link in links}):
+        hops = hops_to(target)
+        for table in sorted(hops.keys() - {target}):
+            total = inputs.raw(table).agg(F.count(F.lit(1)).alias("row_count"))
+            found = connected(table, hops).agg(F.count(F.lit(1)).alias("connected_rows"))
+            parts.append(total.crossJoin(found).select(
+                F.lit(table).alias("source_table"), F.lit(target).alias("depends_on"), F.lit(hops[table]).alias("hops"),
+                "row_count", "connected_rows", pct("connected_rows", "row_count", 2).alias("connected_pct")))
+    if not parts:
+        return inputs.spark.createDataFrame([], "source_table string, depends_on string, hops int, row_count bigint, "
+                                                "connected_rows bigint, connected_pct double")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def join_coverage(spark, data_dir: str) -> DataFrame:
+    """How many rows of each table connect to the tables that it depends on."""
+    return join_coverage_of(Inputs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- catalogue
 
 def table_counts_of(inputs: Inputs, marts: MartSet, layers=(), kinds=()) -> DataFrame:
@@ -353,30 +402,25 @@ def table_counts(spark, data_dir: str, layers=(), kinds=()) -> DataFrame:
     return table_counts_of(marts.inputs, marts, layers, kinds)
 
 
-def _profile_table(df: DataFrame, name: str, exact: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_n{i}"))
-        if exact:
-            aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(F.col(c), 0.01).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    fields = df.schema.fields
-    rows = [F.struct(F.lit(f.name).alias("column_name"),
-                     F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.lit(i + 1).alias("ordinal"),
-                     F.col(f"_n{i}").alias("null_count"), F.col(f"_d{i}").alias("distinct"))
-            for i, f in enumerate(fields)]
-    return one.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"),
-                      F.explode(F.array(*rows)).alias("p")).select("table_name", "row_count", "p.*")
+def _profile_column(df: DataFrame, table: str, ordinal: int) -> DataFrame:
+    """Row, null and exact distinct count of one column, reading only that column.
+
+    Equal values are counted before they are moved, and no row is repeated per column.
+    """
+    field = df.schema.fields[ordinal]
+    values = df.groupBy(F.col(field.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("v").alias("distinct_count")).select(
+        F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"), F.lit(ordinal + 1).alias("ordinal"),
+        "row_count", "null_count", "distinct_count")
 
 
 def column_profile_of(inputs: Inputs) -> DataFrame:
-    parts = [_profile_table(inputs.raw(t), t, exact=True) for t in INPUT_TABLES]
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "column_name", "data_type", "ordinal", "row_count", "null_count",
-        F.col("distinct").alias("distinct_count"))
+    return reduce(DataFrame.unionByName, [
+        _profile_column(inputs.raw(t), t, k) for t in INPUT_TABLES for k in range(len(inputs.raw(t).columns))])
 
 
 def column_profile(spark, data_dir: str) -> DataFrame:
@@ -390,10 +434,15 @@ def approx_column_profile_of(inputs: Inputs) -> DataFrame:
     Each table is one pass with one small sketch per column, merged across
     partitions; no value set is ever materialised.
     """
-    parts = [_profile_table(inputs.raw(t), t, exact=False) for t in INPUT_TABLES]
+    parts = []
+    for table in INPUT_TABLES:
+        df = inputs.raw(table)
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
+                     F.approx_count_distinct(c, 0.01).alias("approx_distinct")).alias(c) for c in df.columns])
+        parts.append(counts.select(F.lit(table).alias("table_name"), "row_count", F.inline(F.array(*df.columns))))
     return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "column_name", "row_count", "null_count",
-        F.col("distinct").alias("approx_distinct"))
+        "table_name", "column_name", "row_count", "null_count", "approx_distinct")
 
 
 def approx_column_profile(spark, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions.rates import pct
@@ -14,6 +14,8 @@ from supplyscope.plans.jobs import write_facts
 from supplyscope.plans.marts import MART_NAMES, MartSet
 from supplyscope.session import new_work_dir
 from supplyscope.sources.inputs import Inputs
+from supplyscope.sources.store import VersionedTable
+from supplyscope.sources.tables import SCHEMAS
 
 
 def mart_history_of(marts: MartSet) -> DataFrame:
@@ -40,6 +42,79 @@ def mart_history(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     return mart_history_of(marts)
 
 
+# Alerts per supplier: the mart measure, its threshold, and whether values above it are bad.
+ALERTS = {
+    "conflict": ("mart_canonical_otif", "conflict_rate", 50.0, True),
+    "revenue_risk": ("mart_revenue_at_risk", "revenue_at_risk_pct", 70.0, True),
+    "erp_otif": ("mart_erp_otif", "otif_rate", 40.0, False),
+    "lead_time": ("mart_lead_time", "avg_lead_time_days", 15.0, True),
+    "fill_rate": ("mart_fill_rate", "fill_rate", 95.0, False),
+}
+
+
+def alert_history_of(measures: DataFrame, alerts: dict = ALERTS) -> DataFrame:
+    """Unbroken runs of months in which a supplier's measure is beyond its threshold."""
+    rules = measures.sparkSession.createDataFrame(
+        [(alert, *rule) for alert, rule in alerts.items()],
+        "alert string, mart string, measure string, threshold double, high_is_bad boolean")
+    rows = measures.filter("value is not null").join(F.broadcast(rules), ["mart", "measure"])
+    latest = rows.groupBy("alert").agg(F.max("order_month").alias("latest"))
+    bad = F.when(F.col("high_is_bad"), F.col("value") > F.col("threshold")).otherwise(F.col("value") < F.col("threshold"))
+    # Months in a row keep their distance to their number among the bad months.
+    month = F.year("order_month") * 12 + F.month("order_month")
+    number = F.row_number().over(Window.partitionBy("alert", "supplier_id").orderBy("order_month"))
+    runs = (rows.filter(bad).withColumn("run", month - number)
+            .groupBy("supplier_id", "alert", "high_is_bad", "run").agg(
+                F.min("order_month").alias("first_month"), F.max("order_month").alias("last_month"),
+                F.count(F.lit(1)).cast("int").alias("months"), F.min("value").alias("_low"), F.max("value").alias("_high")))
+    return runs.join(F.broadcast(latest), "alert").select(
+        "supplier_id", "alert", "first_month", "last_month", "months",
+        F.when(F.col("high_is_bad"), F.col("_high")).otherwise(F.col("_low")).alias("worst_value"),
+        (F.col("last_month") == F.col("latest")).alias("is_open"))
+
+
+def alert_history(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, alerts: dict = ALERTS) -> DataFrame:
+    """When each supplier's alerts began and ended, and how bad they got."""
+    return alert_history_of(mart_history(spark, data_dir, as_of), alerts)
+
+
+class OrderVersions:
+    """Every version of every order, kept as a table that later rows are added to.
+
+    A version is known by its order and change stamp, so adding rows again, or in
+    another order, neither doubles nor loses one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, root, ["order_id", "updated_at"], SCHEMAS["purchase_orders"])
+
+    def add(self, rows: DataFrame) -> None:
+        self.table.merge(rows)
+
+    def history(self) -> DataFrame:
+        """Each version with the time until which it was valid and the columns that it changed."""
+        rows = self.table.read()
+        order = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc_nulls_first())
+        before = F.lag(F.struct(*rows.columns)).over(order)
+        changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c))
+                                     for c in rows.columns if c != "updated_at"])
+        return (rows.withColumn("valid_to", F.lead("updated_at").over(order)).withColumn("_before", before)
+                .withColumn("changed_columns", F.when(F.col("_before").isNotNull(), changed)).drop("_before"))
+
+    def as_known_at(self, moment: dt.datetime) -> DataFrame:
+        """The orders as they were known at a point in time."""
+        since, until, now = F.col("updated_at"), F.col("valid_to"), F.lit(moment).cast("timestamp_ntz")
+        return self.history().filter((since.isNull() | (since <= now)) & (until.isNull() | (until > now))) \
+                             .drop("valid_to", "changed_columns")
+
+
+def order_history(spark, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every version of each order with its validity and what changed."""
+    versions = OrderVersions(spark, f"{store_dir or new_work_dir(spark, 'order_history')}/versions")
+    versions.add(Inputs(spark, data_dir).raw("purchase_orders"))
+    return versions.history()
+
+
 def version_spans(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Which version of each ``key`` was current on which first days of months.
 

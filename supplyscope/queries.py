@@ -8,7 +8,7 @@ runs one of them.
 from __future__ import annotations
 
 from supplyscope.plans import (facts, governance, history, jobs, kpi, lineage, marts, model,
-                               network, operations, reports, rules, suppliers)
+                               network, operations, reports, rules, suppliers, views)
 from supplyscope.streaming import pipelines
 
 QUERIES = {
@@ -107,6 +107,10 @@ QUERIES = {
     "registry_overview": governance.registry_overview,
     "extract_roundtrip": jobs.extract_roundtrip,
     "publish_reports": reports.publish_reports,
+    "alert_history": history.alert_history,
+    "order_history": history.order_history,
+    "join_coverage": governance.join_coverage,
+    "sql_views": views.sql_views,
     "delay_causes": operations.delay_causes,
     "expedite_list": operations.expedite_list,
     "part_shortages": operations.part_shortages,

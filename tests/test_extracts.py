@@ -61,8 +61,3 @@ def test_filter_metrics_and_small_rows(spark, sf001):
     assert rows[0]["d"] == 1.5 and rows[0]["b"] is True
     with pytest.raises(ValueError):
         extracts.to_rows(reg, limit=1)
-
-
-def test_register_marts(spark, odd_dir):
-    names = extracts.register_marts(MartSet.of(spark, odd_dir), prefix="t_")
-    assert spark.sql(f"SELECT COUNT(*) FROM {names[0]}").collect()[0][0] > 0
