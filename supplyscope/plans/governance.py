@@ -402,25 +402,25 @@ def table_counts(spark, data_dir: str, layers=(), kinds=()) -> DataFrame:
     return table_counts_of(marts.inputs, marts, layers, kinds)
 
 
-def _profile_column(df: DataFrame, table: str, ordinal: int) -> DataFrame:
-    """Row, null and exact distinct count of one column, reading only that column.
+def column_profile_of(inputs: Inputs) -> DataFrame:
+    """Row, null and exact distinct counts per column.
 
-    Equal values are counted before they are moved, and no row is repeated per column.
+    Each column is read alone and its equal values are counted before they are moved, so no
+    row is repeated per column.
     """
-    field = df.schema.fields[ordinal]
-    values = df.groupBy(F.col(field.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    return values.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("v").alias("distinct_count")).select(
-        F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
-        F.lit(field.dataType.simpleString()).alias("data_type"), F.lit(ordinal + 1).alias("ordinal"),
-        "row_count", "null_count", "distinct_count")
-
-
-def column_profile_of(inputs: Inputs) -> DataFrame:
-    return reduce(DataFrame.unionByName, [
-        _profile_column(inputs.raw(t), t, k) for t in INPUT_TABLES for k in range(len(inputs.raw(t).columns))])
+    columns = [(t, f.name, f.dataType.simpleString(), k + 1)
+               for t in INPUT_TABLES for k, f in enumerate(inputs.raw(t).schema)]
+    values = reduce(DataFrame.unionByName, [
+        inputs.raw(t).groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col("v").isNull().alias("missing"), "n")
+        for t, c, _, _ in columns])
+    counts = values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("missing"), F.col("n"))).alias("null_count"),
+        F.count_if(~F.col("missing")).alias("distinct_count"))
+    catalogue = inputs.spark.createDataFrame(columns, "table_name string, column_name string, data_type string, ordinal int")
+    # Columns of empty tables have no values, but a row.
+    return catalogue.join(counts, ["table_name", "column_name"], "left").select(
+        *catalogue.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[2:]])
 
 
 def column_profile(spark, data_dir: str) -> DataFrame:
@@ -429,7 +429,7 @@ def column_profile(spark, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile_of(inputs: Inputs) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches (1 % standard error).
+    """Distinct counts from HyperLogLog sketches (standard error below 1 %).
 
     Each table is one pass with one small sketch per column, merged across
     partitions; no value set is ever materialised.
@@ -439,7 +439,8 @@ def approx_column_profile_of(inputs: Inputs) -> DataFrame:
         df = inputs.raw(table)
         counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[
             F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
-                     F.approx_count_distinct(c, 0.01).alias("approx_distinct")).alias(c) for c in df.columns])
+                     F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), 14)), F.lit(0))
+                     .alias("approx_distinct")).alias(c) for c in df.columns])
         parts.append(counts.select(F.lit(table).alias("table_name"), "row_count", F.inline(F.array(*df.columns))))
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "column_name", "row_count", "null_count", "approx_distinct")
