@@ -11,14 +11,15 @@ is at least ``num / den``. Equal sets are merged first. For the others:
    differing words: of more than ``d`` words at least one is equal in both. Documents
    meet on (band, position, word). A document whose partners may lie in the band
    below is entered there too.
-3. **Verify.** A bucket never emits its pairs. Its smallest member is the pivot
-   and each member is compared with the pivot only, which yields the shingles
+3. **Verify.** A bucket never emits its pairs. The member that meets most others is the
+   pivot and each member is compared with the pivot only, which yields the shingles
    in which the two differ. By the triangle inequality, links between members
    close to the pivot are decided by these differences alone, and members far
    from it can only link with others that aren't close either.
 4. **Split.** These are few: documents that met by chance. Their sketches are
-   compared within the bucket and each set is entered with every leader that it
-   or a partner could be close to; leaders then serve as pivots.
+   compared within the bucket. Members far from the pivot are led by one of them that is
+   similar, and every possible partner is entered with that leader, which then serves as
+   pivot. Members closer to the pivot need no leader: links among them are decided already.
 
 No link is lost and no bucket, document or candidate is capped. Links go to the
 component search, which needs only enough of them to connect each group.
@@ -45,6 +46,8 @@ from supplyscope.llm.hashing import mix, prefix_sums, span_hashes
 from supplyscope.session import new_work_dir
 
 FAMILY_ROWS = 20_000
+# Rows from which the middle of a bucket is taken; it decides the order of work, not the links.
+MIDDLE_ROWS = 256
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -188,19 +191,22 @@ def differences(members: DataFrame, width: int, sizes: Sizes, keep_far: bool) ->
 
 
 def leaders(members: DataFrame, sizes: Sizes) -> DataFrame:
-    """Split buckets (``key``, ``node``, ``n``, ``sketch``) into families (``pivot``, ``node``).
+    """Split buckets (``key``, ``node``, ``n``, ``sketch``, ``far``) into families (``pivot``, ``node``).
 
-    Any two linked sets of a bucket share a family. Only the sketches of one
-    bucket are held at a time.
+    Any two linked sets of a bucket share a family if one of them is ``far``. Only the
+    sketches of one bucket are held at a time.
     """
-    def families(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+    def families(rows: list[tuple[int, int, bytes, bool]]) -> list[tuple[int, int]]:
         nodes, n = [r[0] for r in rows], np.array([r[1] for r in rows])
         words = min(len(r[2]) for r in rows) // 8
         sketches = np.stack([folded(np.frombuffer(r[2], np.uint64), words) for r in rows])
         # Most differing shingles between a set and any partner.
         reach = sizes.allowed(n + n * sizes.den / sizes.num)
-        led, out = np.zeros(len(n), bool), []
-        for k in range(len(n)):
+        led, out = np.array([not r[3] for r in rows]), []
+        # Copies of one text resemble it more than each other, so members near the middle lead first.
+        bits = np.unpackbits(sketches[:MIDDLE_ROWS].view(np.uint8), axis=1)
+        middle = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)
+        for k in np.argsort(np.bitwise_count(sketches ^ middle).sum(axis=1, dtype=np.int64), kind="stable"):
             if not led[k]:
                 apart = np.bitwise_count(sketches ^ sketches[k]).sum(axis=1, dtype=np.int64)
                 led |= apart <= reach
@@ -209,14 +215,14 @@ def leaders(members: DataFrame, sizes: Sizes) -> DataFrame:
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        def found(rows: list[tuple[int, int, bytes, bool]]) -> pa.RecordBatch:
             pairs = families(rows)
             return pa.RecordBatch.from_arrays(
                 [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["pivot", "node"])
 
         key, rows = None, []
         for batch in batches:
-            for k, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "n", "sketch"))):
+            for k, *row in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "n", "sketch", "far"))):
                 if k != key and rows:
                     yield found(rows)
                     rows = []
@@ -225,7 +231,7 @@ def leaders(members: DataFrame, sizes: Sizes) -> DataFrame:
         if rows:
             yield found(rows)
 
-    return (members.select("key", "node", "n", "sketch").repartition("key")
+    return (members.select("key", "node", "n", "sketch", "far").repartition("key")
             .sortWithinPartitions("key", "node").mapInArrow(run, "pivot long, node long").distinct())
 
 
@@ -287,10 +293,15 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
             .agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")))
 
     key = Window.partitionBy("key")
-    buckets = stored(sketches.select("node", F.explode("keys").alias("key"))
-                     .withColumn("pivot", F.min("node").over(key))
-                     .withColumn("last", F.max("node").over(key)).filter("last > pivot").drop("last"),
-                     "buckets")
+    met = stored(sketches.select("node", F.explode("keys").alias("key"))
+                 .withColumn("first", F.min("node").over(key)).withColumn("last", F.max("node").over(key))
+                 .withColumn("met", F.count(F.lit(1)).over(key)).filter("last > first").select("node", "key", "met"),
+                 "met")
+    # A set that meets many others is the likeliest original of its copies.
+    central = met.groupBy("node").agg(F.sum("met").alias("meetings"))
+    buckets = stored(met.join(central, "node")
+                     .withColumn("pivot", F.max(F.struct("meetings", "node")).over(key)["node"])
+                     .select("node", "key", "pivot"), "buckets")
     wanted = buckets.select("node").distinct().join(sets, "node").select("node", "doc_id")
     texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                    .join(wanted, "doc_id").select("node", "text"), "texts")

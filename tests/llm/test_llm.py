@@ -258,3 +258,19 @@ def test_empty_tables(spark, docs):
                  quality.score_documents(none, {"constant": 0.5}), pseudonyms.pseudonymise(none, "k"),
                  embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int"))):
         assert made.count() == 0
+
+
+def test_crowded_buckets_stay_linear(spark, tmp_path):
+    """Copies that resemble one text but not each other are compared with it, not in pairs."""
+    pick, base, rows = random.Random(7), words(21, 150), []
+    for k in range(400):
+        text = list(base)
+        for at in pick.sample(range(5, 145), 3):
+            text[at] = f"own{k}x{at}"
+        rows.append((k, " ".join(text)))
+    made = spark.createDataFrame([*rows, (400, " ".join(base))], "doc_id long, text string").repartition(4)
+    groups_ = near_duplicates.near_groups(made, 5, 8, 10, str(tmp_path / "n"))
+    assert groups_.groupBy("component_id").count().collect() == [(0, 401)]
+    compared = sum(spark.read.parquet(str(tmp_path / "n" / t)).count() for t in ("near", "far"))
+    # A tenth of all pairs.
+    assert compared < 401 * 400 / 2 / 10
