@@ -8,7 +8,8 @@ often as it fits (complete epochs) before the rest is selected by key.
 
 Running totals inside a source never need the source in one task: keys are cut
 into ranges of about ``ROWS_PER_RANGE`` documents, range totals are summed
-first, and each range then adds the total of the ranges before it.
+first, and each range then adds the total of the ranges before it. Weights say how
+keys are spread, so ranges stay even however much documents differ in quality.
 
 Defined cases: a null text has size 0; null, negative or non-finite quality
 weights count as 0 and are taken last; null sources form one source, ordered
@@ -18,13 +19,15 @@ own; rows without an id draw their key from the text. Extra columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyscope.llm.quality import is_held_out, learn_quality, score_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 2_000
+# Weights are counted in classes, so many to a doubling.
+CLASSES = 4
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[float, ...], total_share: float,
@@ -62,6 +65,21 @@ def source_targets(sizes: DataFrame, cycle: tuple[float, ...], total_share: floa
                     .alias("target")))
 
 
+def weight_class(weight: Column) -> Column:
+    return F.floor(CLASSES * F.log2(weight))
+
+
+def key_range(key: Column, classes: Column) -> Column:
+    """Number of the range that a key falls into, from the keys expected to be smaller.
+
+    ``classes`` holds the documents (``n``) of a source per ``class`` of weights. A
+    document of weight w has a key below k with probability ``1 - exp(-k * w)``.
+    """
+    middle = lambda c: F.pow(F.lit(2.0), (c["class"] + 0.5) / CLASSES)
+    ahead = F.aggregate(classes, F.lit(0.0), lambda s, c: s - c["n"] * F.expm1(-key * middle(c)))
+    return F.floor(ahead / ROWS_PER_RANGE)
+
+
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5,
                 max_epochs: float = 2, quality: str | None = None, seed: int = 17,
                 row: str | None = None) -> DataFrame:
@@ -85,16 +103,17 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), total_sha
     # Uniform in (0, 1) from the id alone.
     u = ((F.col("_hash").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52))
     keyed = sized.withColumn("_key", -F.log(u) / F.col("_w"))
-    stats = keyed.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                        F.count(F.lit(1)).alias("_n"), F.avg("_w").alias("_mean"))
+    # Sorted, as the same key must fall into the same range each time that it is computed.
+    stats = (keyed.groupBy("source", weight_class(F.col("_w")).alias("class"))
+             .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).groupBy("source")
+             .agg(F.sum("size").alias("source_size"),
+                  F.array_sort(F.collect_list(F.struct("class", "n"))).alias("_classes")))
     targets = (source_targets(stats.select("source", "source_size"), cycle, total_share, max_epochs)
-               .join(stats.select(F.col("source").alias("_s"), "_n", "_mean"),
+               .join(stats.select(F.col("source").alias("_s"), "_classes"),
                      F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
                .withColumnRenamed("source", "_source"))
-    # 1 - exp(-key * mean weight) spreads the keys over (0, 1) in key order.
     ranged = (keyed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("_range", F.floor((1 - F.exp(-F.col("_key") * F.col("_mean")))
-                                            * F.ceil(F.col("_n") / ROWS_PER_RANGE))))
+              .withColumn("_range", key_range(F.col("_key"), F.col("_classes"))).drop("_classes"))
     ahead = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranged.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
               .select(F.col("source").alias("_s"), F.col("_range").alias("_r"),
