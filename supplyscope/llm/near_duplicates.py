@@ -26,8 +26,9 @@ component search, which needs only enough of them to connect each group.
 
 Sets of documents without words are empty and link with nothing. With fewer
 words than a shingle has, the whole sequence is the one shingle. Null counts as
-the empty text. Extra columns are ignored. ``doc_id`` must be unique and not null.
-Shingles and sets are compared by 64-bit hashes.
+the empty text. Extra columns are ignored. Rows that repeat an id are documents of
+their own. Rows without an id link like others; ``component_id`` is null if no row of
+their group has one. Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def folded(sketch: np.ndarray, words: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int, sizes: Sizes) -> DataFrame:
-    """``doc_id``, ``n``, ``node`` (hash of the set) and ``keys`` of each document.
+    """``doc_id``, ``code`` (hash of the text), ``n``, ``node`` (hash of the set) and ``keys`` of each document.
 
     Within a task, only the first of equal sets carries keys: copies would only
     meet in the same buckets again.
@@ -149,11 +150,12 @@ def sketch_documents(docs: DataFrame, width: int, sizes: Sizes) -> DataFrame:
                 keys.append(sketch_keys(found, sizes.bands(len(found))).view(np.int64)
                             if new else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n", "node", "keys"])
+                [batch.column("doc_id"), batch.column("code"), pa.array(n, pa.int64()),
+                 pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "code", "n", "node", "keys"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id long, n long, node long, keys array<long>"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("code"), F.col("text").cast("binary").alias("text"))
+            .mapInArrow(run, "doc_id long, code long, n long, node long, keys array<long>"))
 
 
 def differences(members: DataFrame, width: int, sizes: Sizes, keep_far: bool) -> DataFrame:
@@ -290,7 +292,8 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
 
     sketches = stored(sketch_documents(docs, width, sizes), "sketches")
     sets = (sketches.filter("n > 0").groupBy("node")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")))
+            .agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"),
+                 F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "code")).alias("first")))
 
     key = Window.partitionBy("key")
     met = stored(sketches.select("node", F.explode("keys").alias("key"))
@@ -302,9 +305,13 @@ def near_groups(docs: DataFrame, width: int = 5, num: int = 8, den: int = 10,
     buckets = stored(met.join(central, "node")
                      .withColumn("pivot", F.max(F.struct("meetings", "node")).over(key)["node"])
                      .select("node", "key", "pivot"), "buckets")
-    wanted = buckets.select("node").distinct().join(sets, "node").select("node", "doc_id")
-    texts = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                   .join(wanted, "doc_id").select("node", "text"), "texts")
+    # The text is part of the key, as ids may repeat or be missing.
+    wanted = (buckets.select("node").distinct().join(sets, "node")
+              .select("node", F.col("first.doc_id").alias("id"), F.col("first.code").alias("code")))
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("code"), F.col("text").cast("binary").alias("text"))
+                   .join(wanted.withColumnRenamed("code", "wanted"),
+                         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("code") == F.col("wanted")))
+                   .select("node", "text"), "texts")
 
     def compared(pairs: DataFrame, name: str, keep_far: bool) -> DataFrame:
         found = stored(differences(pairs.distinct().join(texts, "node"), width, sizes, keep_far), name)
