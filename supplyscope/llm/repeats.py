@@ -21,8 +21,8 @@ possible start belongs to one anchor, and equal starts meet at equal suffixes.
 4. Documents drop the bytes that the repeated strings cover.
 
 Null counts as the empty text. Texts shorter than ``length`` keep everything.
-Repeated rows with different ids repeat each other. ``doc_id`` must be unique and not
-null. Extra columns are ignored. Strings count as equal when their 64-bit hashes are.
+Repeated rows repeat each other, whether their ids differ, are equal or missing. Extra
+columns are ignored. Strings count as equal when their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -88,17 +88,17 @@ def repeated_starts(contexts: list[tuple[bytes, int]], length: int) -> list[tupl
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed text, as texts are shuffled twice."""
+    """``docs`` with the compressed text in ``packed``, as texts are shuffled twice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([pack.compress(t or b"") for t in
-                                                   batch.column("text").to_pylist()], pa.binary())],
-                names=["doc_id", "packed"])
+            small = [pack.compress(t or b"") for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ids), pa.array(small, pa.binary())],
+                                             names=[*ids, "packed"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id long, packed binary"))
+    ids = [c for c in docs.columns if c != "text"]
+    return (docs.select(*ids, F.col("text").cast("binary").alias("text"))
+            .mapInArrow(run, "".join(f"{c} long, " for c in ids) + "packed binary"))
 
 
 def counted_starts(docs: DataFrame, length: int, path: str) -> DataFrame:
@@ -133,7 +133,10 @@ def counted_starts(docs: DataFrame, length: int, path: str) -> DataFrame:
 
 
 def repeated_strings(docs: DataFrame, length: int, path: str) -> DataFrame:
-    """``doc_id``, ``first``, ``last``: runs of places where a repeated string starts."""
+    """``doc_id``, ``first``, ``last``: runs of places where a repeated string starts.
+
+    ``doc_id`` must not be null, and rows that share one must have the same text.
+    """
     spark = docs.sparkSession
     # The largest power of two that leaves a shared stretch of a third of the length.
     window = 1 << (length * 2 // 3).bit_length() - 1
@@ -199,7 +202,8 @@ def repeated_strings(docs: DataFrame, length: int, path: str) -> DataFrame:
         return pd.DataFrame(out, columns=["context", "from", "to"]).astype("int64")
 
     def with_wanted(rows: DataFrame) -> DataFrame:
-        return packed(docs).join(rows.groupBy("doc_id").agg(
+        # Rows with the same id and text have one key; one of them is enough here.
+        return packed(docs).dropDuplicates(["doc_id"]).join(rows.groupBy("doc_id").agg(
             F.collect_list(F.struct("first", "starts", "offset", "key", "context")).alias("wanted")), "doc_id")
 
     wanted = found.filter("mixed and turn = 1")
@@ -242,9 +246,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, path: str | None = None)
                     [pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    starts = (repeated_strings(docs, length, path).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("first", "last")).alias("starts")))
-    return (packed(docs).join(starts, "doc_id", "left")
+    key = F.xxhash64("doc_id", "text")
+    starts = (repeated_strings(docs.select(key.alias("doc_id"), "text"), length, path)
+              .groupBy(F.col("doc_id").alias("key"))
+              .agg(F.collect_set(F.struct("first", "last")).alias("starts")))
+    return (packed(docs.select("doc_id", "text", key.alias("key"))).join(starts, "key", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
