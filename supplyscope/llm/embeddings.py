@@ -19,7 +19,9 @@ many links as connect its groups. All vectors take part, without caps.
 
 Vectors that are null, zero, or hold null or non-finite components, and those
 without a label, link with nothing. Vectors of different lengths never link.
-``vec_id`` must be unique and not null. Extra columns are ignored.
+Rows that repeat a ``vec_id`` are vectors of their own. Rows without an id link like
+others; ``component_id`` is null, and such rows are kept, if no row of their group has
+an id. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -41,8 +43,7 @@ BLOCK = ("label string, block long, size int, low array<double>, high array<doub
 
 def principal_directions(vectors: DataFrame) -> np.ndarray:
     """Leading principal directions of a bounded sample, one per row."""
-    rows = [r["unit"] for r in vectors.select("unit", "vec_id")
-            .orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
+    rows = [r["unit"] for r in vectors.select("unit", "node").orderBy("node").limit(SAMPLE_ROWS).collect()]
     width = max(map(len, rows), default=1)
     x = np.array([r for r in rows if len(r) == width]).reshape(-1, width)
     spread = np.cov(x, rowvar=False).reshape(width, width) if len(x) > 1 else np.eye(width)
@@ -87,11 +88,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, path: str | None = Non
     wide = vectors.select("vec_id", F.col("label").cast("string").alias("label"),
                           F.col("embedding").cast("array<double>").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    valid = (wide.withColumn("norm", norm)
-             .filter("label is not null and norm > 0 and norm < double('infinity')")
-             .select("vec_id", "label", F.transform("v", lambda x: x / F.col("norm")).alias("unit")))
-    merged = (valid.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"),
-                                                 F.count(F.lit(1)).alias("copies")).checkpoint())
+    unit = F.when(F.expr("label is not null and norm > 0 and norm < double('infinity')"),
+                  F.transform("v", lambda x: x / F.col("norm")))
+    # Equal vectors of a label are one node, named by their hash.
+    rows = (wide.withColumn("norm", norm).select("vec_id", "label", unit.alias("unit"))
+            .withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("label", "unit"))))
+    merged = (rows.filter("node is not null").groupBy("node", "label", "unit")
+              .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint())
     directions = principal_directions(merged)
     epsilon = float(np.sqrt(2 - 2 * least))
 
@@ -112,7 +115,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, path: str | None = Non
             return pa.RecordBatch.from_pylist([{
                 "label": rows[0]["label"], "block": number, "size": len(rows),
                 "low": at.min(0).tolist(), "high": at.max(0).tolist(), "vectors": units.tobytes(),
-                "ids": np.array([r["vec_id"] for r in rows], np.int64).tobytes(),
+                "ids": np.array([r["node"] for r in rows], np.int64).tobytes(),
                 "copies": np.array([r["copies"] for r in rows], np.int64).tobytes()}], layout)
 
         for batch in batches:
@@ -128,9 +131,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, path: str | None = Non
     layout = pa.schema([("label", pa.string()), ("block", pa.int64()), ("size", pa.int32()),
                         ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())),
                         ("ids", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary())])
-    order = ["label", F.size("unit"), "cells", "vec_id"]
-    (merged.mapInArrow(cells, "label string, unit array<double>, vec_id long, copies long, "
-                              "cells array<long>")
+    order = ["label", F.size("unit"), "cells", "node"]
+    (merged.select("label", "unit", "node", "copies")
+     .mapInArrow(cells, "label string, unit array<double>, node long, copies long, cells array<long>")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(blocks, BLOCK).write.parquet(f"{path}/blocks"))
     stored = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
@@ -181,15 +184,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, path: str | None = Non
     found = spark.read.schema("a long, b long, n long").parquet(f"{path}/links")
     groups = components(found.filter("b is not null").select("a", "b"))
     counts = found.filter("b is null").groupBy("a").agg(F.sum("n").alias("others"))
-    classes = (merged.join(groups, F.col("vec_id") == F.col("node"), "left")
-               .join(counts, F.col("vec_id") == F.col("a"), "left")
-               .select("label", "unit", F.coalesce("component", "vec_id").alias("component_id"),
+    classes = (merged.join(groups, "node", "left").join(counts, F.col("node") == F.col("a"), "left")
+               .select("node", "vec_id", F.coalesce("component", "node").alias("component"),
                        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
-    linked = valid.join(classes, ["label", "unit"]).select("vec_id", "n_links", "component_id")
-    return (vectors.select("vec_id").join(linked, "vec_id", "left")
+    first = classes.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    linked = classes.join(first, "component").select("node", "n_links", "component_id")
+    component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return (rows.select("vec_id", "node").join(linked, "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+                    component.alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
