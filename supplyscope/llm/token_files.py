@@ -10,14 +10,16 @@ Layout of a written folder (Parquet, so any storage Spark can write works and a
 lost task leaves no partial file):
 
 * ``blocks``: ``shard``, ``block``, ``planes`` (array of compressed planes) and
-  the directory of the documents in the block: ``doc_ids`` and ``doc_ends``
-  (position after each document's last id inside the block).
+  the directory of the documents in the block: ``doc_ids``, ``doc_ends``
+  (position after each document's last id inside the block) and ``begun`` (where in
+  the shard the block's first document starts, maybe in an earlier block).
 * ``index``: ``doc_id``, ``shard``, ``start`` (ids before the document in its
   shard), ``n_tokens``.
 
 Shards hold ascending, disjoint ranges of ``doc_id``. A document may run over
 several blocks. Null and empty texts consist of the end id alone; an empty
-table gives empty folders. ``doc_id`` must not be null.
+table gives empty folders. Shard and start tell documents apart, so rows that repeat an
+id each have their own entry. Rows without an id come first.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from supplyscope.llm.byte_bpe import default_vocabulary, encoder
 from supplyscope.session import new_work_dir
 
 BLOCK_IDS = 1 << 17
-BLOCKS = "shard int, block long, planes array<binary>, doc_ids array<long>, doc_ends array<int>"
+BLOCKS = "shard int, block long, begun long, planes array<binary>, doc_ids array<long>, doc_ends array<int>"
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -59,42 +61,45 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()
-        block, held, names, ends = 0, bytearray(), [], []
+        block, held, names, ends, begun, start = 0, bytearray(), [], [], 0, 0
 
         def full(size: int) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
-                [{"shard": shard, "block": block, "doc_ids": names, "doc_ends": ends,
+                [{"shard": shard, "block": block, "begun": begun, "doc_ids": names, "doc_ends": ends,
                   "planes": to_planes(np.frombuffer(bytes(held[:4 * size]), "<u4"))}], layout)
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(),
                                  batch.column("text").to_pylist()):
+                start = block * BLOCK_IDS + len(held) // 4
                 held += bpe.encode(text) + end
                 names.append(doc)
                 while len(held) > 4 * BLOCK_IDS:
                     ends.append(BLOCK_IDS)
                     yield full(BLOCK_IDS)
                     del held[:4 * BLOCK_IDS]
-                    block, names, ends = block + 1, [doc], []
+                    block, names, ends, begun = block + 1, [doc], [], start
                 ends.append(len(held) // 4)
         if names:
             yield full(len(held) // 4)
 
-    layout = pa.schema([("shard", pa.int32()), ("block", pa.int64()),
+    layout = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("begun", pa.int64()),
                         ("planes", pa.list_(pa.binary())), ("doc_ids", pa.list_(pa.int64())),
                         ("doc_ends", pa.list_(pa.int32()))])
     spark = docs.sparkSession
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The hash orders and spreads rows that share an id.
+    order = ["doc_id", "code"]
+    (docs.select("doc_id", "text", F.xxhash64("text").alias("code"))
+     .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(run, BLOCKS).write.parquet(f"{path}/blocks"))
     parts = (spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-             .select("shard", "block", F.posexplode(F.arrays_zip("doc_ids", "doc_ends")),
+             .select("shard", "block", "begun", F.posexplode(F.arrays_zip("doc_ids", "doc_ends")),
                      F.col("doc_ends").alias("all"))
              .select("shard", F.col("col.doc_ids").alias("doc_id"),
-                     (F.col("block") * BLOCK_IDS
-                      + F.when(F.col("pos") == 0, 0).otherwise(F.get("all", F.col("pos") - 1)))
-                     .alias("from"),
+                     F.when(F.col("pos") == 0, F.col("begun"))
+                     .otherwise(F.col("block") * BLOCK_IDS + F.get("all", F.col("pos") - 1)).alias("start"),
                      (F.col("block") * BLOCK_IDS + F.col("col.doc_ends")).alias("to")))
-    (parts.groupBy("shard", "doc_id").agg(F.min("from").alias("start"), F.max("to").alias("_to"))
+    (parts.groupBy("shard", "start").agg(F.max("doc_id").alias("doc_id"), F.max("to").alias("_to"))
      .select("doc_id", "shard", "start", (F.col("_to") - F.col("start")).alias("n_tokens"))
      .write.parquet(f"{path}/index"))
 
@@ -110,30 +115,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, at, out = from_planes(row["planes"]), 0, []
-                last = len(row["doc_ids"]) - 1
-                for k, (doc, to) in enumerate(zip(row["doc_ids"], row["doc_ends"])):
+                last = len(row["doc_ends"]) - 1
+                for k, to in enumerate(row["doc_ends"]):
                     part = ids[at:to].tobytes()
                     split = k == 0 and row["block"] > 0 or k == last and to == BLOCK_IDS
-                    out.append((doc, row["block"], len(part) // 4,
+                    out.append((row["shard"], row["block"] * BLOCK_IDS + at if k else row["begun"], row["block"],
                                 None if split else zlib.crc32(part), part if split else None))
                     at = to
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int64(), pa.int64(),
+                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), pa.int64(),
                                                                 pa.int64(), pa.binary()])],
-                    names=["doc_id", "block", "n", "crc", "part"])
+                    names=["shard", "start", "block", "crc", "part"])
 
     pieces = (spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-              .mapInArrow(run, "doc_id long, block long, n long, crc long, part binary"))
+              .mapInArrow(run, "shard int, start long, block long, crc long, part binary"))
     joined = F.array_sort(F.collect_list(F.when(F.col("part").isNotNull(), F.struct("block", "part"))))
-    sums = (pieces.groupBy("doc_id").agg(F.max("crc").alias("crc"), joined.alias("parts"))
-            .select("doc_id", F.coalesce("crc", F.crc32(F.aggregate(
+    sums = (pieces.groupBy("shard", "start").agg(F.max("crc").alias("crc"), joined.alias("parts"))
+            .select("shard", "start", F.coalesce("crc", F.crc32(F.aggregate(
                 "parts", F.lit(b""), lambda all_, x: F.concat(all_, x["part"])))).alias("ids_crc32")))
     index = spark.read.schema("doc_id long, shard int, start long, n_tokens long").parquet(
         f"{path}/index")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
               .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before")))
-    return (index.join(shards, "shard").join(sums, "doc_id")
+    return (index.join(sums, ["shard", "start"]).join(shards, "shard")
             .select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens",
                     "ids_crc32"))
 
