@@ -8,7 +8,7 @@ without the key can undo it.
 Replaced are, if they are valid:
 
 * card numbers (13 to 19 digits, check digit right; the new one is right too),
-* dates (``2024-02-29``, ``29.02.2024``, ``02/29/2024``; stay dates),
+* dates from 1800 to 2199 (``2024-02-29``, ``29.02.2024``, ``02/29/2024``; stay such dates),
 * social security numbers (assignable area, group and serial number),
 * telephone numbers (the country code stays),
 * IPv4 addresses,
@@ -25,6 +25,7 @@ Repeated rows are treated alike. Other columns are kept.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,8 @@ CARDS = [rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?!{OTHER})[ -]\d{{3}}", r"\d{4}(?:[ -]\d
          *[rf"\d(?:(?!{NEXT})[ -]?\d){{{n - 1}}}" for n in range(19, 12, -1)]]
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 ROUNDS = 4
-# Days in 400 years, after which the calendar repeats: 189 * 773.
+KEY_SETTING = "spark.supplyscope.pseudonyms.secret"
+# Days from 1800 to 2199: 189 * 773. Dates of other years aren't personal.
 ERA = (189, 773)
 
 
@@ -162,7 +164,7 @@ def pseudonym(found: Column, key: str) -> Column:
     for shape, pattern in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "MM/dd/yyyy")):
         day = F.try_to_timestamp(found, F.lit(pattern)).cast("date")
         since = F.datediff(day, F.lit("1800-01-01").cast("date"))
-        moved = permute_number(F.pmod(since, F.lit(ERA[0] * ERA[1])), ERA, key, "date")
+        moved = F.when(since.between(0, ERA[0] * ERA[1] - 1), permute_number(since, ERA, key, "date"))
         new = F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int")), pattern)
         out = F.when(found.rlike(rf"^{DATE}$") & found.rlike(shape), F.coalesce(new, found)).otherwise(out)
     name = F.substring_index(found, "@", 1)
@@ -231,8 +233,13 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     return docs.withColumn(column, F.when(text.rlike(ANY), new).otherwise(text))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """All documents with personal values replaced; ``changed`` marks those that had any."""
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal values replaced; ``changed`` marks those that had any.
+
+    The key comes from ``key`` or the session's setting ``spark.supplyscope.pseudonyms.secret``.
+    Without either a fresh random one is drawn, so values are linked within this call only.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return (pseudonymise(docs.withColumn("before", F.xxhash64("text")), key)
             .select("doc_id", "text", (F.xxhash64("text") != F.col("before")).alias("changed")))
