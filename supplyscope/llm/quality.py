@@ -101,7 +101,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
 
 def score_documents(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` with a ``score``: (0, 1), higher for better documents."""
+    """``docs`` with a ``score``: (0, 1), higher for better documents. It replaces a column of that name."""
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(score(model, rows_of(texts)))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -35,3 +36,16 @@ def test_mix_takes_each_row_for_itself(spark, docs, sf001):
     got = Counter(r["text"] for r in corpus_pipeline.mix(spark, docs, sf001).collect())
     # One and a half epochs of nine rows, the last document whole.
     assert sum(got.values()) in (13, 14) and 3 <= got[text(1)] <= 6 and 1 <= got[text(2)] <= 2
+
+
+def test_columns_with_any_name_and_empty_tables(spark, docs, sf001, tmp_path):
+    names = ["score", "times", "row", "whole", "size", "target", "_row", "component_id"]
+    docs.select("*", *[F.lit(n).alias(n) for n in names]).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    wide.limit(0).write.parquet(str(tmp_path / "none"))
+    none = spark.read.schema(wide.schema).parquet(str(tmp_path / "none"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, wide, sf001)
+        assert got.columns == wide.columns and all(r["score"] == "score" and r["times"] == "times" for r in got.collect())
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, sf001).isEmpty()

@@ -164,6 +164,75 @@ def test_mixture(docs):
     assert abs(sums["target"].sum() - 1.5 * sums["size"].sum()) < 1e-6 * sums["size"].sum()
 
 
+def test_key_ranges_are_even_with_uneven_weights(spark):
+    rows = spark.range(200_000).select(F.pow(F.rand(1), F.lit(6)).alias("w"), F.rand(2).alias("u"))
+    counted = rows.groupBy(mixing.weight_class(F.col("w")).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    classes = counted.agg(F.array_sort(F.collect_list(F.struct("class", "n"))).alias("classes"))
+    got = (rows.crossJoin(classes).groupBy(mixing.key_range(-F.log("u") / F.col("w"), F.col("classes")).alias("r"))
+           .count().toPandas()["count"])
+    assert len(got) >= 90 and got.max() < 2 * mixing.ROWS_PER_RANGE
+
+
+def test_targets_share_the_excess(spark):
+    sizes = {"a": 100, "b": 5000, "c": 10, "d": 800, None: 3000}
+    weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1]))
+    # Share what is left by weight, fill sources at twice their size, and start again without them.
+    want, left, open_ = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while open_:
+        level = left / sum(weights[s] for s in open_)
+        full = {s for s in open_ if level * weights[s] > 2 * sizes[s]}
+        for s in full or open_:
+            want[s] = 2 * sizes[s] if full else level * weights[s]
+            left -= want[s] if full else 0
+        open_ = open_ - full if full else set()
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"),
+                                (3, 1, 2), 1.5, 2).collect()
+    assert {r["source"]: r["target"] for r in got} == pytest.approx(want)
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    one, two, three = (" ".join(words(k, 80)) for k in (31, 32, 33))
+    rows = [(1, one), (1, two), (None, one + " x"), (None, three), (None, three), (2, two), (3, None), (3, None)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = near_duplicates.near_groups(made).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter(
+        [(1, 1), (1, 1), (None, 1), (None, None), (None, None), (2, 1), (3, 3), (3, 3)])
+    got = repeats.remove_repeats(made, 100).collect()
+    sizes = {t: len(t.encode()) for t in (one, two, three)}
+    assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in got) == Counter(
+        [(1, sizes[one], sizes[one]), (1, sizes[two], sizes[two]), (None, sizes[one] + 2, sizes[one]),
+         (None, sizes[three], sizes[three]), (None, sizes[three], sizes[three]), (2, sizes[two], sizes[two]),
+         (3, 0, 0), (3, 0, 0)])
+
+
+def test_token_files_of_repeated_and_missing_ids(spark, tmp_path, monkeypatch):
+    texts = [(None, "a b"), (None, None), (1, "c d e"), (1, "c d e"), (1, "f"), (2, " ".join(words(5, 50)))]
+    token_files.write_token_files(spark.createDataFrame(texts, "doc_id long, text string"), str(tmp_path / "t"),
+                                  default_vocabulary(), 2)
+    whole = Tokenizer.from_file(default_vocabulary())
+    want = [np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for _, t in texts]
+    got = token_files.read_token_files(spark, str(tmp_path / "t")).toPandas().sort_values("start")
+    assert Counter(zip(got["n_tokens"], got["ids_crc32"])) == Counter((len(w) // 4, zlib.crc32(w)) for w in want)
+    assert got["start"].tolist() == [0, *got["n_tokens"].cumsum()[:-1]]
+    assert got["doc_id"].fillna(-1).tolist() == [-1, -1, 1, 1, 1, 2]
+
+
+def test_vectors_with_repeated_and_missing_ids(spark):
+    rows = [(None, [1.0, 0.0], 1), (1, [1.0, 0.01], 1), (1, [0.0, 1.0], 1), (None, [-1.0, 0.0], 1), (2, None, 1),
+            (None, None, 1)]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(
+        [(None, 1, 1, False), (1, 1, 1, True), (1, 0, 1, True), (None, 0, None, True), (2, 0, 2, True),
+         (None, 0, None, True)])
+
+
+def test_dates_of_all_years_stay_apart(spark):
+    days = [f"{year}-03-04" for year in range(1390, 3000, 100)]
+    got = [r["text"] for r in pseudonyms.pseudonymise(
+        spark.createDataFrame([(d,) for d in days], "text string"), "k").collect()]
+    assert len(set(got)) == len(days) and [d for d, g in zip(days, got) if d != g] == days[5:9] != got[5:9]
+
+
 def test_mixture_prefers_good_documents(spark, sf001):
     scores = quality.document_quality(spark, sf001).select("doc_id", "score")
     got = mixing.mixture(spark, sf001).join(scores, "doc_id").filter("size > 0").toPandas()
