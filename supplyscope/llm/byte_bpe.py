@@ -3,10 +3,13 @@
 A merge can only join two bytes that stand side by side inside some token of
 the vocabulary. Where a text has a byte pair that occurs in no token, no token
 can cross: the text may be cut there, the pieces encoded on their own and the
-ids concatenated. The cuts used are those before white space that follows other
-text. The tokenizer's own word splitting starts afresh there, so pieces also
-split into words as they do inside the whole text. If a vocabulary has a token
-that crosses such a place, texts of that vocabulary are encoded whole.
+ids concatenated.
+
+Texts are cut twice. First before white space that follows other text: the tokenizer's
+own word splitting starts afresh there, so pieces also split into words as they do
+inside the whole text. If a vocabulary has a token that crosses such a place, texts of
+that vocabulary are encoded whole. Then each word is cut at all its byte pairs that no
+token holds, which keeps long runs of scripts without blanks in short fragments.
 
 Pieces repeat far more often than texts, so each worker keeps the ids of the first
 ``KEPT_PIECES`` pieces that it meets, the frequent ones among them. The bound limits
@@ -18,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +44,7 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def inner_pairs(tokens) -> set[tuple[int, int]]:
+def inner_pairs(tokens: Iterable[bytes]) -> set[tuple[int, int]]:
     """Every pair of neighbouring bytes inside a token."""
     return {pair for token in tokens for pair in zip(token, token[1:])}
 
@@ -63,14 +67,19 @@ class PieceEncoder(dict):
         self.core = tiktoken.Encoding("pieces", pat_str=WORDS, mergeable_ranks=ranks,
                                       special_tokens={})
         # Tokens of white space alone can't reach into the text before a cut.
-        pairs = inner_pairs(t for t in ranks if not t.decode(errors="replace").isspace())
-        certain = not any(after in b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f " for _, after in pairs)
+        self.pairs = inner_pairs(ranks)
+        crossing = inner_pairs(t for t in ranks if not t.decode(errors="replace").isspace())
+        certain = not any(pair[1] in b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f " for pair in crossing)
+        self.encode_word = self.core._core_bpe.encode_single_piece
         self.pieces = re.compile(r"\s*\S+|\s+" if certain else r"(?s).+").findall
 
     def __missing__(self, piece: str) -> bytes:
         word = piece[1:] if piece[0] == " " else piece
         if word.isalpha():
-            ids = self.core._core_bpe.encode_single_piece(piece.encode())
+            raw = piece.encode()
+            # Most words have no such place.
+            ids = (self.encode_word(raw) if self.pairs.issuperset(zip(raw, raw[1:]))
+                   else [i for part in self.fragments(raw) for i in self.encode_word(part)])
         elif word[:-1].isalpha() and not word[-1].isalnum():
             return self._keep(piece, self[piece[:-1]] + self[piece[-1]])  # a word and its comma
         elif piece[0] == "\n" and piece[1:].isalpha():
@@ -79,6 +88,11 @@ class PieceEncoder(dict):
             ids = self.core.encode_ordinary(piece)
         return self._keep(piece, struct.pack(f"<{len(ids)}I", *ids))
 
+    def fragments(self, word: bytes) -> list[bytes]:
+        """A word cut at every byte pair that no token holds."""
+        cuts = [k for k, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.pairs]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
     def _keep(self, piece: str, packed: bytes) -> bytes:
         if len(self) < KEPT_PIECES:
             self[piece] = packed

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from supplyscope.llm import (embeddings, exact_dedup, mixing, near_duplicates, preferences, pseudonyms,
                              quality, repeats, suffix_runs, token_files, tokens)
-from supplyscope.llm.byte_bpe import default_vocabulary
+from supplyscope.llm.byte_bpe import default_vocabulary, encoder
 from supplyscope.llm.components import components
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -155,6 +155,16 @@ def test_tokens_and_token_files(spark, docs, rows, tmp_path):
         at += len(ids) // 4
 
 
+def test_words_are_cut_where_no_token_reaches_across():
+    bpe, whole = encoder(default_vocabulary()), Tokenizer.from_file(default_vocabulary())
+    pick = random.Random(8)
+    made = ["".join(pick.choices("qxzjкщъéß語漢字かな한글ไทย", k=pick.randint(1, 40))) for _ in range(2_000)]
+    assert any(len(bpe.fragments(w.encode())) > 2 for w in made)
+    for word in made:
+        assert b"".join(bpe.fragments(word.encode())) == word.encode()
+        assert np.frombuffer(bpe.encode(word), "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids
+
+
 def test_mixture(docs):
     got = mixing.mix_sources(docs).toPandas()
     again = mixing.mix_sources(docs.repartition(3)).toPandas()
