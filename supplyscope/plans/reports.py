@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from supplyscope.plans.marts import StoredMarts
 from supplyscope.session import new_work_dir
 from supplyscope.sources.store import PartitionedTable
 
+AT_ONCE = 6
+
 
 def dashboard_reports(marts: StoredMarts) -> dict[str, DataFrame]:
     """Every dashboard report over one stored build, with default parameters."""
@@ -67,11 +70,17 @@ def publish_reports(spark, data_dir: str, out_dir: str | None = None) -> DataFra
     """
     out_dir = out_dir or new_work_dir(spark, "reports")
     marts = build_marts(spark, data_dir, f"{out_dir}/marts")
-    folder, counts = f"{out_dir}/reports/{uuid.uuid4().hex}", []
-    for name, df in dashboard_reports(marts).items():
+    folder = f"{out_dir}/reports/{uuid.uuid4().hex}"
+
+    def write(report: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = report
         seen = Observation(name)
         df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/{name}")
-        counts.append((name, seen.get["n"]))
+        return name, seen.get["n"]
+
+    # Reports are small beside the build; several at a time keep the executors busy.
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        counts = list(pool.map(write, dashboard_reports(marts).items()))
     PartitionedTable(spark, f"{out_dir}/published").commit(
         spark.createDataFrame([(folder,)], "folder string"), "reports")
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
