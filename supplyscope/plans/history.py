@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.rates import pct
 from supplyscope.plans.facts import DEFAULT_AS_OF
-from supplyscope.plans.jobs import write_facts
 from supplyscope.plans.marts import MART_NAMES, MartSet
 from supplyscope.session import new_work_dir
 from supplyscope.sources.inputs import Inputs
@@ -36,10 +35,8 @@ def mart_history_of(marts: MartSet) -> DataFrame:
 
 def mart_history(spark, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Month-over-month change of every mart measure per supplier."""
-    marts = MartSet.of(spark, data_dir, as_of)
-    # Seven aggregates read the facts, so the shipment join is written once.
-    write_facts(marts, new_work_dir(spark, "mart_history"))
-    return mart_history_of(marts)
+    # Seven aggregates read the same rows, so the shipment join is written once.
+    return mart_history_of(MartSet.of(spark, data_dir, as_of).gathered(f"{new_work_dir(spark, 'mart_history')}/orders"))
 
 
 # Alerts per supplier: the mart measure, its threshold, and whether values above it are bad.
