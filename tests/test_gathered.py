@@ -27,6 +27,12 @@ def test_measures_need_no_exchange(gathered, name, keys):
     assert dealt_by(found) == [] and found.columns[:len(keys)] == keys
 
 
+@pytest.mark.parametrize("name", ["mart_erp_otif", "mart_supplier_otif", "mart_canonical_otif", "mart_lead_time"])
+def test_orders_are_counted_without_grouping_by_order(gathered, name):
+    plan = gathered.measures(name, KEYS)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(key" in line and "order_id" in line]
+
+
 def test_histories_move_measures_only(gathered):
     history = mart_history_of(gathered)
     assert all("hashpartitioning(mart" in line for line in dealt_by(history))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from supplyscope.functions.rates import pct
+from supplyscope.functions.rates import count_pct, pct
 from supplyscope.plans.governance import aggregates
 
 
@@ -20,3 +20,10 @@ def test_division_by_zero_is_null(spark):
              "SUM(CASE WHEN 'x/y' = 'x/y' THEN a END) / 3", "SUM(a) / CASE WHEN SUM(c) > 1 THEN 4 END",
              "SUM(a) / COUNT (b)", "SUM(a) / -SUM(c)", "SUM(a) / CASE WHEN SUM(c) > 1 THEN 0 END"]
     assert list(aggregates(df, texts).first()) == [None, 3.0, None, None, 2.0, 1.5, 6.0, -3.0, None]
+
+
+def test_counts_have_the_same_percentage_as_decimals(spark):
+    values = [None, 0, 1, -1, 3, 7, 8, 200, 10 ** 14, 2 ** 50, 10 ** 17, -(10 ** 17)]
+    df = spark.createDataFrame([(a, b) for a in values for b in values], "a long, b long")
+    for digits in (1, 2):
+        assert df.filter(~count_pct("a", "b", digits).eqNullSafe(pct("a", "b", digits))).isEmpty()

@@ -50,3 +50,12 @@ def test_difficult_text_survives_an_extract(spark, tmp_path):
     back = jobs.read_extract(spark, f"{export}/names", df.schema).collect()
     assert counts == [("names", 5)]
     assert sorted((r[0] or "", r[1]) for r in back) == sorted((a or "", b) for a, b in rows)
+
+
+def test_reports_read_the_marts_once_for_their_kpis(spark, odd_dir, tmp_path):
+    built = jobs.build_marts(spark, odd_dir, f"{tmp_path}/marts")
+    summed = built.summed(f"{tmp_path}/sums")
+    for report in (kpi.headline_of, kpi.kpi_long_of, rules.entity_status_of):
+        once, each = report(summed), report(built)
+        assert once.exceptAll(each).isEmpty() and each.exceptAll(once).isEmpty()
+        assert not any("mart_" in name for name in once.inputFiles())
