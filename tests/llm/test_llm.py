@@ -93,6 +93,14 @@ def test_repeats(docs, rows, monkeypatch, most):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 
+def test_texts_are_moved_once(spark):
+    shared = " ".join(words(5, 60))
+    made = spark.createDataFrame([(k, " ".join(words(k + 100, 60)) + shared) for k in range(30)], "doc_id long, text string")
+    got = repeats.remove_repeats(made, 100)
+    assert all(r["n_removed"] >= len(shared.encode()) for r in got.collect())
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_common_footer_is_not_held_in_one_task(spark, monkeypatch):
     def most(contexts, length, whole=repeats.repeated_starts):
         assert sum(len(c[0]) for c in contexts) < 20_000
