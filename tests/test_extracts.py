@@ -26,6 +26,15 @@ def test_export_reads_back_exactly(spark, odd_dir, tmp_path):
         _same(back, original)
 
 
+def test_links_come_from_the_build(spark, odd_dir, tmp_path):
+    frames = jobs.export_frames(jobs.build_marts(spark, odd_dir, str(tmp_path)))
+    orders = Inputs(spark, odd_dir).orders
+    for name, keys in {"supplier_plant_links": ["supplier_id", "plant_id"],
+                       "plant_customer_links": ["plant_id", "customer_id"]}.items():
+        assert not [f for f in frames[name].inputFiles() if "purchase_orders" in f]
+        _same(frames[name], orders.select(*keys).distinct())
+
+
 def test_read_extract_month_columns_are_lenient(spark, tmp_path):
     # Made-up extract rows for the test, one with a broken month.
     path = tmp_path / "x.csv"
